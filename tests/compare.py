@@ -23,9 +23,7 @@ def _norm(value):
     if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
         return _norm(value.tolist())
     if isinstance(value, dict):
-        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return _norm(value.asDict())
+        return tuple(_norm(v) for v in value.values())
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
     if isinstance(value, bool):
@@ -36,7 +34,7 @@ def _norm(value):
 
 
 def _sort_key(row):
-    return tuple((v is None, "" if v is None else (round(v, 6) if isinstance(v, float) else str(v)))
+    return tuple((v is None, "" if v is None else (f"{v:.9e}" if isinstance(v, float) else str(v)))
                  for v in row)
 
 

@@ -7,11 +7,17 @@ runs these statements in DuckDB and compares them with the Spark jobs.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def load(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """The statement for ``name``; ``{{other}}`` inside it stands for the
+    statement of job ``other`` as a subquery."""
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    for other in re.findall(r"\{\{(\w+)\}\}", text):
+        text = text.replace("{{%s}}" % other, "(\n" + load(other) + "\n)")
+    return text
 
 
 def available() -> list[str]:
