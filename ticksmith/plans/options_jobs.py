@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ticksmith import schemas
+from ticksmith.operators import chain_checks as cc
 from ticksmith.operators import quotes as q
 from ticksmith.sources import sinks, tables
 
@@ -84,3 +85,51 @@ def run_clean_options(spark: SparkSession, root: str, out: str,
 def read_clean_options(spark: SparkSession, out: str) -> DataFrame:
     return sinks.read_partitioned(spark, f"{out}/options", schemas.CLEAN_QUOTES,
                                   schemas.CLEAN_QUOTE_COLUMNS)
+
+
+def _clean(spark: SparkSession, root: str) -> DataFrame:
+    return clean_options_with_spot(spark, root)
+
+
+def call_put_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return cc.call_put_pairs(_clean(spark, root))
+
+
+def parity_residuals(spark: SparkSession, root: str) -> DataFrame:
+    return cc.parity_residuals(cc.call_put_pairs(_clean(spark, root)))
+
+
+def put_call_parity(spark: SparkSession, root: str) -> DataFrame:
+    return cc.put_call_parity(_clean(spark, root))
+
+
+def option_counts(spark: SparkSession, root: str) -> DataFrame:
+    return cc.option_counts(_clean(spark, root))
+
+
+def moneyness_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return cc.moneyness_histogram(_clean(spark, root))
+
+
+def top_expiries(spark: SparkSession, root: str) -> DataFrame:
+    return cc.top_expiries(_clean(spark, root))
+
+
+def strike_buckets(spark: SparkSession, root: str) -> DataFrame:
+    return cc.strike_buckets(_clean(spark, root))
+
+
+def missing_mid_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return cc.missing_mid_matrix(_clean(spark, root))
+
+
+def open_interest_by_expiry(spark: SparkSession, root: str) -> DataFrame:
+    return cc.open_interest_by_expiry(_clean(spark, root))
+
+
+def approx_spread_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return cc.approx_spread_quantiles(q.filter_bad_quotes(tables.option_quotes(spark, root)))
+
+
+def approx_distinct_contracts(spark: SparkSession, root: str) -> DataFrame:
+    return cc.approx_distinct_contracts(tables.option_quotes(spark, root))
