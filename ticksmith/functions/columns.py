@@ -58,7 +58,7 @@ def text_to_count(c: Column | str) -> Column:
 def text_to_date(c: Column | str) -> Column:
     """The calendar date written in the first ten characters (YYYY-MM-DD);
     a time or offset after it is ignored."""
-    return F.try_to_date(F.substring(_col(c), 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(_col(c), 1, 10), "yyyy-MM-dd")
 
 
 def normalize_side(c: Column | str) -> Column:
