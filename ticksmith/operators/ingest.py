@@ -48,19 +48,32 @@ def document_sequence(docs: DataFrame) -> DataFrame:
     return ranked.join(borrowed, ["underlying", "trade_date", "_arrival"]).select("doc_id", "seq_doc")
 
 
-def chain_quotes(chains: DataFrame) -> DataFrame:
-    """Every contract row of the current documents with its ``source_seq``."""
-    docs = current_documents(chains)
+def chain_rows(docs: DataFrame) -> DataFrame:
+    """Every contract row of the given documents with its arrival keys
+    (``captured_at``, ``doc_id``, ``side``, ``pos``) and typed fields."""
     flat = flatten_chains(docs)
     side = F.when(F.col("cp") == "C", F.lit(_SIDE_RANK["C"])).otherwise(F.lit(_SIDE_RANK["P"]))
+    return flat.select(
+        "doc_id", "captured_at", side.alias("side"), "pos", "underlying",
+        F.col("trade_date").alias("date"), "expiry", "strike", "cp", "bid", "ask",
+        mid_price("bid", "ask").alias("mid"), "volume", "open_interest", "implied_vol")
+
+
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Per contract (NULL strikes alike) the row that arrived first."""
+    first = (Window.partitionBy("underlying", "date", "expiry", "cp", "strike")
+             .orderBy("captured_at", "doc_id", "side", "pos"))
+    return rows.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
+
+
+def with_source_seq(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Raw quote columns with ``source_seq`` built from the snapshot's documents."""
     too_long = F.raise_error(F.lit(f"a chain side lists more than {2 ** POSITION_BITS} contracts"))
     position = F.when(F.col("pos") < 2 ** POSITION_BITS, F.col("pos")).otherwise(too_long.cast("int"))
-    seq = (F.col("seq_doc") * (2 ** (POSITION_BITS + 1)) + side * (2 ** POSITION_BITS)
+    seq = (F.col("seq_doc") * (2 ** (POSITION_BITS + 1)) + F.col("side") * (2 ** POSITION_BITS)
            + position.cast("long"))
-    return flat.join(document_sequence(docs), "doc_id").select(
-        seq.alias("source_seq"), "underlying", F.col("trade_date").alias("date"), "expiry",
-        "strike", "cp", "bid", "ask", mid_price("bid", "ask").alias("mid"), "volume",
-        "open_interest", "implied_vol")
+    return rows.join(document_sequence(docs), "doc_id").select(
+        seq.alias("source_seq"), *RAW_QUOTE_COLUMNS[1:])
 
 
 def ingest_options(chains: DataFrame) -> DataFrame:
@@ -70,10 +83,8 @@ def ingest_options(chains: DataFrame) -> DataFrame:
     ``mid`` the mean of the sides present, and per contract (NULL strikes
     alike) only the first arrival kept.
     """
-    rows = chain_quotes(chains)
-    first = Window.partitionBy("underlying", "date", "expiry", "cp", "strike").orderBy("source_seq")
-    return (rows.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
-            .select(*RAW_QUOTE_COLUMNS))
+    docs = current_documents(chains)
+    return with_source_seq(first_arrivals(chain_rows(docs)), docs)
 
 
 def chosen_bar_batches(feed: DataFrame, as_of: dt.date) -> DataFrame:

@@ -8,10 +8,12 @@ write the result with its manifest and report.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticksmith import schemas
 from ticksmith.operators import chain_checks as cc
 from ticksmith.operators import quotes as q
+from ticksmith.session import new_work_folder
 from ticksmith.sources import sinks, tables
 
 
@@ -82,6 +84,58 @@ def run_clean_options(spark: SparkSession, root: str, out: str,
     sinks.write_json_report(q.clean_summary(raw, requested), summary_path)
 
 
+def run_clean_options_resumable(spark: SparkSession, root: str, out: str,
+                                days_per_step: int = 20, max_steps: int | None = None) -> int:
+    """Clean every raw snapshot into ``out``, resuming an interrupted run.
+
+    The days still to do are those with a requested snapshot that has no
+    manifest entry; the manifest is written after each step's data, so a
+    step cut short is redone. Each step cleans ``days_per_step`` days:
+    clean snapshots (dynamic partition overwrite replaces anything an
+    interrupted attempt left in those partitions), then the summary rows of
+    those days (partitioned by date, replaced likewise), then the manifest.
+    ``max_steps`` stops early, as an interruption would. Returns the number
+    of steps run.
+    """
+    raw = tables.option_quotes(spark, root)
+    bars = tables.daily_bars(spark, root)
+    requested = q.snapshot_keys(raw)
+    manifest_path = f"{out}/manifest"
+    todo = requested
+    if sinks.path_exists(spark, manifest_path):
+        done = spark.read.parquet(manifest_path).select("date", "underlying")
+        todo = requested.join(done, schemas.SNAPSHOT_KEY, "left_anti")
+    # The list of pending days is bounded by the calendar, not by the data.
+    days = sorted(r["date"] for r in todo.select("date").distinct().collect())
+    steps = 0
+    for start in range(0, len(days), days_per_step):
+        if max_steps is not None and steps >= max_steps:
+            break
+        chunk = days[start:start + days_per_step]
+        step_raw = raw.where(F.col("date").isin(chunk))
+        step_requested = requested.where(F.col("date").isin(chunk))
+        clean = q.clean_options(step_raw, bars)
+        sinks.write_partitioned(clean, f"{out}/options", ["date", "underlying"],
+                                ["expiry", "cp", "strike"])
+        summary = q.clean_summary(step_raw, step_requested)
+        summary.repartition("date").write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(f"{out}/summary")
+        stored = read_clean_options(spark, out).where(F.col("date").isin(chunk))
+        sinks.merge_manifest(spark, manifest_path,
+                             q.clean_partition_manifest(stored, step_requested),
+                             ["date", "underlying"])
+        steps += 1
+    return steps
+
+
+def resume_clean_options(spark: SparkSession, root: str) -> DataFrame:
+    """Run the resumable multi-day clean to completion in a fresh folder below
+    the checkpoint root and return the stored clean snapshots."""
+    out = new_work_folder(spark, "resume-clean-options")
+    run_clean_options_resumable(spark, root, out)
+    return read_clean_options(spark, out)
+
+
 def read_clean_options(spark: SparkSession, out: str) -> DataFrame:
     return sinks.read_partitioned(spark, f"{out}/options", schemas.CLEAN_QUOTES,
                                   schemas.CLEAN_QUOTE_COLUMNS)
