@@ -52,7 +52,7 @@ def _bars(spark, closes: dict[str, float], symbol: str = "TST"):
 
 @pytest.fixture(scope="module")
 def calendar(spark):
-    return cal.session_calendar(tables.exchange_holidays(spark, sf_dir("sf0.001"))).cache()
+    return cal.day_calendar(tables.exchange_holidays(spark, sf_dir("sf0.001"))).cache()
 
 
 def test_clean_keeps_expected_winners(spark, quotes):

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticksmith.functions import nan_to_null, safe_ratio
-from ticksmith.operators.samples import first_n, or_empty
+from ticksmith.operators.calendar import sessions_of
+from ticksmith.operators.samples import first_in_series, or_empty
 from ticksmith.schemas import BAR_COLUMNS, BAR_VALUE_COLUMNS, PRICE_COLUMNS
 
 _BAR_DOUBLES = ["open", "high", "low", "close", "adj_close"]
@@ -53,39 +54,39 @@ def duplicate_key_report(bars: DataFrame) -> DataFrame:
         (F.col("_variants") == 1).alias("identical"))
 
 
-def session_grid(bars: DataFrame, calendar: DataFrame) -> DataFrame:
+def session_grid(bars: DataFrame, days: DataFrame) -> DataFrame:
     """(underlying, date, session_no): every session between each symbol's
     first and last bar date. Generated per symbol from its bounds and matched
     to the broadcast calendar by an equi-join (linear in the output)."""
     bounds = bars.groupBy("underlying").agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
-    days = bounds.select("underlying", F.explode(F.sequence("_lo", "_hi")).alias("date"))
-    return days.join(F.broadcast(calendar.select("date", "session_no")), "date")
+    grid = bounds.select("underlying", F.explode(F.sequence("_lo", "_hi")).alias("date"))
+    return grid.join(F.broadcast(sessions_of(days)), "date")
 
 
-def align_to_calendar(bars: DataFrame, calendar: DataFrame) -> DataFrame:
+def align_to_calendar(bars: DataFrame, days: DataFrame) -> DataFrame:
     """Raw bars re-indexed onto the sessions within each symbol's bounds.
 
     A session without a bar gives one row of NULL values; repeated bars stay
     repeated; off-session bars disappear. Nothing is filled.
     """
-    grid = session_grid(bars, calendar)
+    grid = session_grid(bars, days)
     return grid.join(scrub_bars(bars), ["underlying", "date"], "left").select(*BAR_COLUMNS)
 
 
-def _session_health(bars: DataFrame, calendar: DataFrame) -> DataFrame:
+def _session_health(bars: DataFrame, days: DataFrame) -> DataFrame:
     """Per symbol-session: whether it has a bar and whether any bar of it
     lacks a price (``_null_<field>`` per price field)."""
     marked = scrub_bars(bars).withColumn("_has_bar", F.lit(True))
-    aligned = session_grid(bars, calendar).join(marked, ["underlying", "date"], "left")
+    aligned = session_grid(bars, days).join(marked, ["underlying", "date"], "left")
     return aligned.groupBy("underlying", "date").agg(
         F.max(F.coalesce("_has_bar", F.lit(False))).alias("_has_bar"),
         *[F.max(F.col(c).isNull()).alias(f"_null_{c}") for c in PRICE_COLUMNS])
 
 
-def missing_price_report(bars: DataFrame, calendar: DataFrame) -> DataFrame:
+def missing_price_report(bars: DataFrame, days: DataFrame) -> DataFrame:
     """Per symbol and price field: sessions lacking that price after alignment,
     with the first 8 such dates."""
-    health = _session_health(bars, calendar)
+    health = _session_health(bars, days)
     long = health.unpivot(["underlying", "date"], [f"_null_{c}" for c in PRICE_COLUMNS],
                           "field", "missing").where(F.col("missing"))
     long = long.withColumn("field", F.regexp_replace("field", "^_null_", ""))
@@ -98,26 +99,42 @@ def missing_price_report(bars: DataFrame, calendar: DataFrame) -> DataFrame:
         "underlying", "field", "n_missing", "sample_dates")
 
 
-def gate_statistics(bars: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per symbol: repeated dates, missing sessions and sessions with a NULL price."""
-    duplicates = (bars.groupBy("underlying", "date").agg(F.count(F.lit(1)).alias("_n"))
-                  .groupBy("underlying").agg(F.count_if(F.col("_n") > 1).alias("n_duplicate_dates")))
-    null_price = F.greatest(*[F.col(f"_null_{c}") for c in PRICE_COLUMNS])
-    health = _session_health(bars, calendar).groupBy("underlying").agg(
-        F.count_if(~F.col("_has_bar")).alias("n_missing_sessions"),
-        F.count_if(F.col("_has_bar") & null_price).alias("n_null_price_sessions"))
-    stats = duplicates.join(health, "underlying", "left")
+def gate_statistics(bars: DataFrame, days: DataFrame) -> DataFrame:
+    """Per symbol: repeated dates, missing sessions and sessions with a NULL price.
+
+    Two hash aggregations (per symbol-day, then per symbol) and lookups in
+    the broadcast day calendar; no per-session grid is materialised. The
+    sessions within a symbol's bounds come from the calendar's running
+    session count, and those without a bar are the rest.
+    """
+    s = scrub_bars(bars)
+    null_price = F.greatest(*[F.col(c).isNull() for c in PRICE_COLUMNS])
+    per_day = s.groupBy("underlying", "date").agg(
+        F.count(F.lit(1)).alias("_n"), F.max(null_price).alias("_null_price"))
+    flags = days.select("date", "is_session", "sessions_to_date")
+    dated = per_day.join(F.broadcast(flags), "date", "left").withColumn(
+        "is_session", F.coalesce("is_session", F.lit(False)))
+    per_symbol = dated.groupBy("underlying").agg(
+        F.min("date").alias("_lo"), F.max("date").alias("_hi"),
+        F.count_if(F.col("_n") > 1).alias("n_duplicate_dates"),
+        F.count_if("is_session").alias("_session_days"),
+        F.count_if(F.col("is_session") & F.col("_null_price")).alias("n_null_price_sessions"))
+    lo = flags.select(F.col("date").alias("_lo"), F.col("is_session").alias("_lo_session"),
+                      F.col("sessions_to_date").alias("_lo_count"))
+    hi = flags.select(F.col("date").alias("_hi"), F.col("sessions_to_date").alias("_hi_count"))
+    bounded = per_symbol.join(F.broadcast(lo), "_lo", "left").join(F.broadcast(hi), "_hi", "left")
+    in_bounds = (F.col("_hi_count") - F.col("_lo_count")
+                 + F.col("_lo_session").cast("int"))
     zero = F.lit(0).cast("long")
-    return stats.select("underlying",
-                        F.col("n_duplicate_dates").cast("long").alias("n_duplicate_dates"),
-                        F.coalesce(F.col("n_missing_sessions").cast("long"), zero).alias("n_missing_sessions"),
-                        F.coalesce(F.col("n_null_price_sessions").cast("long"), zero)
-                        .alias("n_null_price_sessions"))
+    return bounded.select(
+        "underlying", F.col("n_duplicate_dates").cast("long").alias("n_duplicate_dates"),
+        F.coalesce((in_bounds - F.col("_session_days")).cast("long"), zero).alias("n_missing_sessions"),
+        F.col("n_null_price_sessions").cast("long").alias("n_null_price_sessions"))
 
 
-def bar_quarantine(bars: DataFrame, calendar: DataFrame) -> DataFrame:
+def bar_quarantine(bars: DataFrame, days: DataFrame) -> DataFrame:
     """Symbols failing the clean-bar gates, with the reason and defect sizes."""
-    stats = gate_statistics(bars, calendar)
+    stats = gate_statistics(bars, days)
     failing = stats.where((F.col("n_duplicate_dates") > 0) | (F.col("n_missing_sessions") > 0)
                           | (F.col("n_null_price_sessions") > 0))
     return failing.select(
@@ -138,23 +155,22 @@ def adj_close_audit(bars: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     s = scrub_bars(bars)
     mismatch = (F.col("close").isNotNull() & F.col("adj_close").isNotNull()
                 & (F.abs(F.col("adj_close") - F.col("close")) > tolerance))
-    counts = s.groupBy("underlying").agg(F.count_if(mismatch).alias("n_mismatches"))
-    examples = first_n(
-        s.where(mismatch), ["underlying"], ["date", "close", "adj_close"], 8,
+    audited = first_in_series(
+        s.withColumn("_hit", mismatch), ["underlying"], ["date", "close", "adj_close"], "_hit", 8,
         {"date": "date", "close": "close", "adj_close": "adj_close",
-         "diff": F.col("adj_close") - F.col("close")}, "sample_mismatches")
-    return counts.join(examples, "underlying", "left").select(
-        "underlying", F.lit(True).alias("present"), F.col("n_mismatches").cast("long"),
+         "diff": F.col("adj_close") - F.col("close")}, "sample_mismatches", "n_mismatches")
+    return audited.select(
+        "underlying", F.lit(True).alias("present"), "n_mismatches",
         or_empty("sample_mismatches", _SAMPLE_MISMATCH).alias("sample_mismatches"))
 
 
-def session_bar_dates(bars: DataFrame, calendar: DataFrame) -> DataFrame:
+def session_bar_dates(bars: DataFrame, days: DataFrame) -> DataFrame:
     """Distinct (underlying, date, session_no) of bars dated on a session."""
     return (bars.select("underlying", "date").distinct()
-            .join(F.broadcast(calendar.select("date", "session_no")), "date"))
+            .join(F.broadcast(sessions_of(days)), "date"))
 
 
-def align_splits(splits: DataFrame, bars: DataFrame, calendar: DataFrame) -> DataFrame:
+def align_splits(splits: DataFrame, bars: DataFrame, days: DataFrame) -> DataFrame:
     """Assign each distinct split to the bar it takes effect on.
 
     That is the symbol's first session bar on or after the split date, else
@@ -162,7 +178,7 @@ def align_splits(splits: DataFrame, bars: DataFrame, calendar: DataFrame) -> Dat
     per-symbol timeline of splits and candidate bars, ordered by date with
     splits before bars on the same date, so no range join is needed.
     """
-    candidates = session_bar_dates(bars, calendar).select("underlying", "date")
+    candidates = session_bar_dates(bars, days).select("underlying", "date")
     distinct_splits = splits.select("underlying", "date", "ratio").distinct()
     timeline = (distinct_splits.select("underlying", "date", F.lit(0).alias("_kind"), "ratio")
                 .unionByName(candidates.select("underlying", "date", F.lit(1).alias("_kind"),
@@ -180,42 +196,51 @@ def align_splits(splits: DataFrame, bars: DataFrame, calendar: DataFrame) -> Dat
         F.when(F.col("_last").isNotNull(), F.col("_next").isNull()).alias("clamped"))
 
 
-def adjust_for_splits(bars: DataFrame, aligned_splits: DataFrame,
-                      mode: str = "backward") -> DataFrame:
+def adjust_for_splits(bars: DataFrame, splits: DataFrame, mode: str = "backward") -> DataFrame:
     """Divide open, high, low and close by a running product of split ratios.
 
-    ``backward``: a bar's factor multiplies the splits taking effect on later
-    bars, including splits after the last bar, so history is restated in
-    today's share count. ``forward``: the splits taking effect on this bar or
-    earlier ones. A zero factor gives NULL prices; volume is untouched.
-    ``adj_close`` is the provider column when the symbol has any non-NULL
-    value, else the adjusted close when the symbol has a split, else NULL.
+    ``bars`` must hold one session bar per date and symbol. Each distinct
+    split takes effect on the first bar on or after its date, else (after the
+    last bar) it is clamped. ``backward``: a bar's factor multiplies the
+    splits taking effect on later bars, including clamped ones, so history
+    is restated in today's share count. ``forward``: the splits taking
+    effect on this bar or earlier ones, a clamped split on the last bar. A
+    zero factor gives NULL prices; volume is untouched. ``adj_close`` is the
+    provider column when the symbol has any non-NULL value, else the
+    adjusted close when the symbol has a split, else NULL.
+
+    Split alignment and the running product share one per-symbol timeline
+    of bars and splits: one shuffle on the symbol, then two sorts.
     """
     if mode not in ("backward", "forward"):
         raise ValueError("mode must be 'backward' or 'forward'")
-    if mode == "backward":
-        # Clamped splits lie after the last bar: keep their own date so they
-        # adjust every bar.
-        effective = F.when(F.col("clamped"), F.col("split_date")).otherwise(F.col("bar_date"))
-        split_kind, bar_kind, descending = 1, 0, True
-    else:
-        effective = F.col("bar_date")
-        split_kind, bar_kind, descending = 0, 1, False
-    split_rows = aligned_splits.select(
-        "underlying", effective.alias("date"), F.lit(split_kind).alias("_kind"), "ratio",
+    split_rows = splits.select("underlying", "date", "ratio").distinct().select(
+        "underlying", "date", F.lit(0).alias("_kind"), "ratio",
         *[F.lit(None).cast(bars.schema[c].dataType).alias(c) for c in BAR_VALUE_COLUMNS])
-    bar_rows = bars.select("underlying", "date", F.lit(bar_kind).alias("_kind"),
+    bar_rows = bars.select("underlying", "date", F.lit(1).alias("_kind"),
                            F.lit(None).cast("double").alias("ratio"), *BAR_VALUE_COLUMNS)
     timeline = bar_rows.unionByName(split_rows)
-    order = [F.col("date").desc() if descending else F.col("date").asc(), F.col("_kind").asc()]
+    is_bar = F.col("_kind") == 1
+    # A split on a bar's date sorts first, so that bar is the next one.
+    ahead = (Window.partitionBy("underlying").orderBy("date", "_kind")
+             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    located = timeline.select(
+        "*", F.first(F.when(is_bar, F.col("date")), ignorenulls=True).over(ahead).alias("_next"),
+        F.max(F.when(is_bar, F.col("date"))).over(_by_symbol()).alias("_last"),
+        (F.count("adj_close").over(_by_symbol()) > 0).alias("_has_adj"),
+        F.max(~is_bar).over(_by_symbol()).alias("_has_split"))
+    if mode == "backward":
+        effective = F.when(is_bar, F.col("date")).otherwise(F.coalesce("_next", "date"))
+        # Later dates first; on one date the bar precedes the split it must not see.
+        order = [F.col("_effective").desc(), F.col("_kind").desc()]
+    else:
+        effective = F.when(is_bar, F.col("date")).otherwise(F.coalesce("_next", "_last"))
+        order = [F.col("_effective").asc(), F.col("_kind").asc()]
     running = (Window.partitionBy("underlying").orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    factored = timeline.select(
-        "*",
-        F.coalesce(F.product("ratio").over(running), F.lit(1.0)).alias("_factor"),
-        (F.count("adj_close").over(_by_symbol()) > 0).alias("_has_adj"),
-        F.max(F.col("_kind") == split_kind).over(_by_symbol()).alias("_has_split"))
-    bars_only = factored.where(F.col("_kind") == bar_kind)
+    factored = located.withColumn("_effective", effective).withColumn(
+        "_factor", F.coalesce(F.product("ratio").over(running), F.lit(1.0)))
+    bars_only = factored.where(is_bar)
     adjusted = {c: safe_ratio(c, "_factor") for c in PRICE_COLUMNS}
     adj_close = (F.when(F.col("_has_adj"), F.col("adj_close"))
                  .when(F.col("_has_split"), adjusted["close"]))
@@ -223,15 +248,15 @@ def adjust_for_splits(bars: DataFrame, aligned_splits: DataFrame,
                             adj_close.alias("adj_close"), "volume")
 
 
-def accepted_session_bars(bars: DataFrame, calendar: DataFrame) -> DataFrame:
+def accepted_session_bars(bars: DataFrame, days: DataFrame) -> DataFrame:
     """Bars of symbols passing every gate, on session dates only."""
-    rejected = bar_quarantine(bars, calendar).select("underlying")
+    rejected = bar_quarantine(bars, days).select("underlying")
     return (scrub_bars(bars).join(rejected, "underlying", "left_anti")
-            .join(F.broadcast(calendar.select("date")), "date", "left_semi")
+            .join(F.broadcast(sessions_of(days)), "date", "left_semi")
             .select(*BAR_COLUMNS))
 
 
-def clean_bars(bars: DataFrame, splits: DataFrame, calendar: DataFrame,
+def clean_bars(bars: DataFrame, splits: DataFrame, days: DataFrame,
                mode: str = "backward") -> DataFrame:
     """Aligned, gated and split-adjusted bars of every accepted symbol.
 
@@ -240,9 +265,8 @@ def clean_bars(bars: DataFrame, splits: DataFrame, calendar: DataFrame,
     one bar per session within their bounds, so alignment reduces to keeping
     session-dated bars.
     """
-    accepted = accepted_session_bars(bars, calendar)
-    aligned = align_splits(splits, accepted, calendar)
-    return adjust_for_splits(accepted, aligned, mode).select(*BAR_COLUMNS)
+    accepted = accepted_session_bars(bars, days)
+    return adjust_for_splits(accepted, splits, mode).select(*BAR_COLUMNS)
 
 
 def bar_manifest(clean: DataFrame) -> DataFrame:
@@ -254,9 +278,9 @@ def bar_manifest(clean: DataFrame) -> DataFrame:
         "underlying", "rows", cols.alias("cols"), "min_date", "max_date")
 
 
-def session_gaps(bars: DataFrame, calendar: DataFrame) -> DataFrame:
+def session_gaps(bars: DataFrame, days: DataFrame) -> DataFrame:
     """Consecutive session-dated bars with exchange sessions missing between them."""
-    dated = session_bar_dates(bars, calendar)
+    dated = session_bar_dates(bars, days)
     window = Window.partitionBy("underlying").orderBy("date")
     paired = dated.select(
         "underlying", F.lag("date").over(window).alias("date_before"),

@@ -31,22 +31,40 @@ def full_closes(holidays: DataFrame, exchange: str = DEFAULT_EXCHANGE) -> DataFr
             .distinct())
 
 
-def session_calendar(holidays: DataFrame, exchange: str = DEFAULT_EXCHANGE) -> DataFrame:
-    """Every session of the years the holiday table covers: (exchange, date, session_no).
+def day_calendar(holidays: DataFrame, exchange: str = DEFAULT_EXCHANGE) -> DataFrame:
+    """Every calendar day of the covered years: (date, is_session, sessions_to_date).
 
-    ``session_no`` counts sessions from the first covered year, so the number
-    of sessions strictly between two sessions is the difference minus one.
+    ``sessions_to_date`` counts sessions on or before the day, so the
+    sessions within ``[lo, hi]`` number ``sessions_to_date(hi) -
+    sessions_to_date(lo) + is_session(lo)`` for any two days.
     """
     of_exchange = holidays.where(F.col("exchange") == exchange)
     span = of_exchange.agg(
         F.trunc(F.min("holiday"), "year").alias("lo"),
         F.last_day(F.add_months(F.trunc(F.max("holiday"), "year"), 11)).alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("date"))
-    weekdays = days.where(F.dayofweek("date").between(2, 6))
-    sessions = weekdays.join(F.broadcast(full_closes(holidays, exchange)), "date", "left_anti")
-    # A global ordering over a calendar of a few thousand rows.
-    numbered = sessions.withColumn("session_no", F.row_number().over(Window.orderBy("date")))
-    return numbered.select(F.lit(exchange).alias("exchange"), "date", "session_no")
+    closed = full_closes(holidays, exchange).withColumn("_closed", F.lit(True))
+    flagged = days.join(F.broadcast(closed), "date", "left").select(
+        "date", (F.dayofweek("date").between(2, 6) & F.col("_closed").isNull()).alias("is_session"))
+    # A global running count over a calendar of a few thousand days.
+    running = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return flagged.withColumn("sessions_to_date",
+                              F.sum(F.col("is_session").cast("int")).over(running).cast("int"))
+
+
+def session_calendar(holidays: DataFrame, exchange: str = DEFAULT_EXCHANGE) -> DataFrame:
+    """Every session of the years the holiday table covers: (exchange, date, session_no).
+
+    ``session_no`` counts sessions from the first covered year, so the number
+    of sessions strictly between two sessions is the difference minus one.
+    """
+    return sessions_of(day_calendar(holidays, exchange)).select(
+        F.lit(exchange).alias("exchange"), "date", "session_no")
+
+
+def sessions_of(days: DataFrame) -> DataFrame:
+    """(date, session_no) of the session days of a day calendar."""
+    return days.where("is_session").select("date", F.col("sessions_to_date").alias("session_no"))
 
 
 def covered_years(holidays: DataFrame, exchange: str = DEFAULT_EXCHANGE) -> tuple[int, int] | None:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticksmith.operators.bars import returns_frame, simple_return
-from ticksmith.operators.samples import first_n, or_empty
+from ticksmith.operators.calendar import sessions_of
+from ticksmith.operators.samples import or_empty, series_examples
 
 _HOLE = T.StructType([
     T.StructField("date_after", T.DateType()), T.StructField("gap_days", T.IntegerType()),
@@ -15,31 +16,32 @@ _HOLE = T.StructType([
 _EXTREME = T.StructType([T.StructField("date", T.DateType()), T.StructField("ret", T.DoubleType())])
 
 
-def spot_continuity(clean: DataFrame, calendar: DataFrame, max_daily_return: float = 0.2) -> DataFrame:
+def spot_continuity(clean: DataFrame, days: DataFrame, max_daily_return: float = 0.2) -> DataFrame:
     """Per symbol: bar count, calendar holes (gap > 1 day, so weekends count)
     with the sessions really missing, and extreme daily returns, each with
-    its first examples (5 holes, 6 returns)."""
-    sessions = F.broadcast(calendar.select("date", "session_no"))
-    framed = returns_frame(clean.select("underlying", "date", "close")).join(sessions, "date", "left")
+    its first examples (5 holes, 6 returns).
+
+    One shuffle on the symbol: the step window, the example numbering and
+    the final aggregation share that partitioning.
+    """
+    dated = clean.select("underlying", "date", "close").join(
+        F.broadcast(sessions_of(days)), "date", "left")
     window = Window.partitionBy("underlying").orderBy("date")
-    steps = framed.select(
+    steps = dated.select(
         "underlying", "date",
-        F.datediff("date", "prev_date").alias("gap_days"),
+        F.datediff("date", F.lag("date").over(window)).alias("gap_days"),
         (F.col("session_no") - F.lag("session_no").over(window) - 1).cast("int")
         .alias("missing_sessions"),
-        simple_return().alias("ret"))
-    is_hole = F.col("gap_days") > 1
-    is_extreme = F.abs(F.col("ret")) > max_daily_return
-    counts = steps.groupBy("underlying").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if(is_hole).alias("n_holes"),
-        F.count_if(is_extreme).alias("n_extreme_returns"))
-    holes = first_n(steps.where(is_hole), ["underlying"], ["date"], 5,
-                    {"date_after": "date", "gap_days": "gap_days",
-                     "missing_sessions": "missing_sessions"}, "holes_example")
-    extremes = first_n(steps.where(is_extreme), ["underlying"], ["date"], 6,
-                       {"date": "date", "ret": "ret"}, "extreme_examples")
-    joined = counts.join(holes, "underlying", "left").join(extremes, "underlying", "left")
-    return joined.select(
+        (F.try_divide(F.col("close"), F.lag("close").over(window)) - 1).alias("ret"))
+    flagged = steps.withColumns({
+        "_hole": F.coalesce(F.col("gap_days") > 1, F.lit(False)),
+        "_extreme": F.coalesce(F.abs(F.col("ret")) > max_daily_return, F.lit(False))})
+    summary = series_examples(flagged, ["underlying"], ["date"], [
+        ("_hole", 5, {"date_after": "date", "gap_days": "gap_days",
+                      "missing_sessions": "missing_sessions"}, "holes_example", "n_holes"),
+        ("_extreme", 6, {"date": "date", "ret": "ret"}, "extreme_examples", "n_extreme_returns")],
+        extra=[F.count(F.lit(1)).alias("n_rows")])
+    return summary.select(
         "underlying", "n_rows", "n_holes", or_empty("holes_example", _HOLE).alias("holes_example"),
         "n_extreme_returns", or_empty("extreme_examples", _EXTREME).alias("extreme_examples"))
 

@@ -11,7 +11,7 @@ from ticksmith.sources import sinks, tables
 
 
 def _calendar(spark: SparkSession, root: str) -> DataFrame:
-    return cal.session_calendar(tables.exchange_holidays(spark, root))
+    return cal.day_calendar(tables.exchange_holidays(spark, root))
 
 
 def date_bounds(spark: SparkSession, root: str) -> DataFrame:

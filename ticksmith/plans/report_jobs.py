@@ -16,7 +16,7 @@ from ticksmith.sources import sinks, tables
 def _inputs(spark: SparkSession, root: str):
     raw_quotes = tables.option_quotes(spark, root)
     raw_bars = tables.daily_bars(spark, root)
-    calendar = cal.session_calendar(tables.exchange_holidays(spark, root))
+    calendar = cal.day_calendar(tables.exchange_holidays(spark, root))
     clean_bars = b.clean_bars(raw_bars, tables.stock_splits(spark, root), calendar)
     quarantine = b.bar_quarantine(raw_bars, calendar)
     clean = q.clean_quotes_with_spot(raw_quotes, raw_bars)
