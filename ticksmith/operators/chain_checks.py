@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticksmith.functions import nan_to_null, normalize_side
-from ticksmith.operators.samples import first_n, or_empty
+from ticksmith.operators.samples import or_empty, series_examples
 from ticksmith.schemas import SNAPSHOT_KEY
 
 _EXPIRY_KEY = SNAPSHOT_KEY + ["expiry"]
@@ -66,23 +66,40 @@ _FLAG = T.StructType([
 def put_call_parity(clean: DataFrame, band: tuple[float, float] = (0.9, 1.1),
                     tolerance: float = 0.05, max_flags: int = 20) -> DataFrame:
     """Per clean snapshot: whether parity could be checked, the number of
-    flagged pairs and the first ``max_flags`` by expiry and strike."""
-    snapshots = clean.select(*SNAPSHOT_KEY).distinct()
-    pairs = call_put_pairs(clean)
-    n_pairs = pairs.groupBy(*SNAPSHOT_KEY).agg(F.count(F.lit(1)).alias("_pairs"))
-    checked = _with_residuals(pairs, band, tolerance)
-    n_flags = checked.groupBy(*SNAPSHOT_KEY).agg(F.count_if("flagged").alias("n_flags"))
-    flags = first_n(checked.where("flagged"), SNAPSHOT_KEY, ["expiry", "strike"], max_flags,
-                    {"expiry": "expiry", "strike": "strike", "call_mid": "call_mid",
-                     "put_mid": "put_mid", "atm": "atm", "residual": "residual"}, "flags")
-    joined = (snapshots.join(n_pairs, SNAPSHOT_KEY, "left").join(n_flags, SNAPSHOT_KEY, "left")
-              .join(flags, SNAPSHOT_KEY, "left"))
-    has_pairs = F.coalesce(F.col("_pairs") > 0, F.lit(False))
-    return joined.select(
+    flagged pairs and the first ``max_flags`` by expiry and strike.
+
+    One branch over the clean quotes: a hash aggregation to one row per
+    (snapshot, expiry, strike) - pairs and unpaired strikes alike, so every
+    snapshot stays present - then windows and one aggregation that all run
+    on a single shuffle of those strike rows by snapshot. The strike rows of
+    a snapshot are bounded by its listed contracts.
+    """
+    sided = F.col("cp").isin("C", "P") & F.col("mid").isNotNull()
+    strikes = clean.groupBy(*_EXPIRY_KEY, "strike").agg(
+        F.max(F.when(sided & (F.col("cp") == "C"), F.col("mid"))).alias("call_mid"),
+        F.max(F.when(sided & (F.col("cp") == "P"), F.col("mid"))).alias("put_mid"),
+        F.max("spot").alias("spot"))
+    paired = F.col("call_mid").isNotNull() & F.col("put_mid").isNotNull()
+    by_snapshot = strikes.repartition(*SNAPSHOT_KEY)
+    median_strike = F.median(F.when(paired, F.col("strike"))).over(Window.partitionBy(*_EXPIRY_KEY))
+    atm = F.coalesce(F.col("spot"), median_strike)
+    with_atm = by_snapshot.withColumns({"_paired": paired, "atm": atm})
+    near = (F.col("_paired")
+            & F.coalesce(F.try_divide(F.col("strike"), F.col("atm")).between(*band), F.lit(False)))
+    residual = F.col("call_mid") - F.col("put_mid") - (F.col("atm") - F.col("strike"))
+    scored = with_atm.withColumn("residual", F.when(near, residual)).withColumn(
+        "_flagged", F.coalesce(F.abs(F.col("residual")) > tolerance, F.lit(False)))
+    summary = series_examples(
+        scored, SNAPSHOT_KEY, ["expiry", "strike"],
+        [("_flagged", max_flags, {"expiry": "expiry", "strike": "strike", "call_mid": "call_mid",
+                                  "put_mid": "put_mid", "atm": "atm", "residual": "residual"},
+          "flags", "n_flags")],
+        extra=[F.count_if("_paired").alias("_pairs")])
+    has_pairs = F.col("_pairs") > 0
+    return summary.select(
         "underlying", "date", has_pairs.alias("checked"),
         F.when(~has_pairs, F.lit("no matching call-put pairs")).alias("reason"),
-        F.coalesce(F.col("n_flags"), F.lit(0).cast("long")).alias("n_flags"),
-        or_empty("flags", _FLAG).alias("flags"))
+        "n_flags", or_empty("flags", _FLAG).alias("flags"))
 
 
 def option_counts(clean: DataFrame) -> DataFrame:
@@ -102,27 +119,49 @@ def option_counts(clean: DataFrame) -> DataFrame:
     return rows.where(~((F.col("level") == "cp") & F.col("value").isNull()))
 
 
+def dense_counts(sparse: DataFrame, keys: list[str], slot: str, count: str, size: int) -> DataFrame:
+    """Expand per-group sparse counts to every slot 1..size, empty ones 0.
+
+    The group's counts (at most ``size``) become a map, and the full range
+    of slots is generated from it; no join back to a grid is needed.
+    """
+    grouped = sparse.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct(slot, count))).alias("_counts"))
+    expanded = grouped.select(*keys, "_counts",
+                              F.explode(F.sequence(F.lit(1), F.lit(size))).alias(slot))
+    return expanded.select(*keys, slot, F.coalesce(F.col("_counts")[F.col(slot)],
+                                                   F.lit(0).cast("long")).alias(count))
+
+
 def moneyness_histogram(clean: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Per snapshot with any moneyness: ``bins`` equal-width bins from its
     minimum to its maximum (widened by 0.5 each way when they are equal),
-    the maximum in the last bin, empty bins with n = 0."""
-    m = clean.where(F.col("moneyness").isNotNull()).select(*SNAPSHOT_KEY, "moneyness")
-    raw = m.groupBy(*SNAPSHOT_KEY).agg(F.min("moneyness").alias("_min"), F.max("moneyness").alias("_max"))
+    the maximum in the last bin, empty bins with n = 0.
+
+    Quotes are first counted per distinct moneyness (calls and puts of a
+    strike share one), so the per-snapshot window that finds the range runs
+    over distinct values, bounded by the listed strikes.
+    """
+    values = (clean.where(F.col("moneyness").isNotNull())
+              .groupBy(*SNAPSHOT_KEY, "moneyness").agg(F.count(F.lit(1)).alias("_n")))
+    snapshot = Window.partitionBy(*SNAPSHOT_KEY)
+    ranged = values.withColumns({"_min": F.min("moneyness").over(snapshot),
+                                 "_max": F.max("moneyness").over(snapshot)})
     same = F.col("_min") == F.col("_max")
-    stats = raw.select(*SNAPSHOT_KEY,
-                       F.when(same, F.col("_min") - 0.5).otherwise(F.col("_min")).alias("lo"),
-                       F.when(same, F.col("_max") + 0.5).otherwise(F.col("_max")).alias("hi"))
+    bounded = ranged.withColumns({
+        "lo": F.when(same, F.col("_min") - 0.5).otherwise(F.col("_min")),
+        "hi": F.when(same, F.col("_max") + 0.5).otherwise(F.col("_max"))})
     width = F.col("hi") - F.col("lo")
     position = F.floor(F.lit(float(bins)) * (F.col("moneyness") - F.col("lo")) / width) + 1
-    binned = m.join(stats, SNAPSHOT_KEY).select(
-        *SNAPSHOT_KEY, F.least(F.lit(bins).cast("long"), position).cast("int").alias("bin"))
-    counts = binned.groupBy(*SNAPSHOT_KEY, "bin").agg(F.count(F.lit(1)).alias("n"))
-    grid = stats.select(*SNAPSHOT_KEY, "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    return grid.join(counts, SNAPSHOT_KEY + ["bin"], "left").select(
+    binned = bounded.withColumn("bin", F.least(F.lit(bins).cast("long"), position).cast("int"))
+    counts = binned.groupBy(*SNAPSHOT_KEY, "lo", "hi", "bin").agg(F.sum("_n").alias("n"))
+    dense = dense_counts(counts, SNAPSHOT_KEY + ["lo", "hi"], "bin", "n", bins)
+    width = F.col("hi") - F.col("lo")
+    return dense.select(
         *SNAPSHOT_KEY, "bin",
         (F.col("lo") + (F.col("bin") - 1) * width / bins).alias("bin_lo"),
         (F.col("lo") + F.col("bin") * width / bins).alias("bin_hi"),
-        F.coalesce(F.col("n"), F.lit(0).cast("long")).alias("n"))
+        "n")
 
 
 def top_expiries(clean: DataFrame, k: int = TOP_EXPIRIES) -> DataFrame:
@@ -160,13 +199,16 @@ def missing_mid_matrix(clean: DataFrame, k: int = TOP_EXPIRIES,
     present, with a NULL share where it holds no rows."""
     bucketed = _bucketed(clean, k, buckets)
     agg = bucketed.groupBy(*_EXPIRY_KEY, "bucket").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.avg(F.col("mid").isNull().cast("double")).alias("null_mid_share"))
-    grid = top_expiries(clean, k).select(
-        *_EXPIRY_KEY, F.explode(F.sequence(F.lit(1), F.lit(buckets))).alias("bucket"))
-    return grid.join(agg, _EXPIRY_KEY + ["bucket"], "left").select(
-        *_EXPIRY_KEY, "bucket", F.coalesce(F.col("n_rows"), F.lit(0).cast("long")).alias("n_rows"),
-        "null_mid_share")
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("mid").isNull()).alias("_null_mids"))
+    packed = agg.groupBy(*_EXPIRY_KEY).agg(F.map_from_entries(F.collect_list(
+        F.struct("bucket", F.struct("n_rows", "_null_mids")))).alias("_cells"))
+    expanded = packed.select(*_EXPIRY_KEY, "_cells",
+                             F.explode(F.sequence(F.lit(1), F.lit(buckets))).alias("bucket"))
+    cell = F.col("_cells")[F.col("bucket")]
+    n_rows = F.coalesce(cell["n_rows"], F.lit(0).cast("long"))
+    return expanded.select(
+        *_EXPIRY_KEY, "bucket", n_rows.alias("n_rows"),
+        F.when(n_rows > 0, cell["_null_mids"] / n_rows).alias("null_mid_share"))
 
 
 def open_interest_by_expiry(clean: DataFrame) -> DataFrame:

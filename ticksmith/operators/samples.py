@@ -1,10 +1,8 @@
-"""Bounded example lists next to uncapped counts.
+"""Bounded example lists next to uncapped counts, and empty-array defaults.
 
-``first_n`` keeps the first ``n`` rows of each group with ``row_number() <=
-n``; Spark plans that filter as a window group limit that also runs before
-the shuffle, so at most ``n`` rows per group and input partition travel, and
-no group is ever collected whole. The kept rows are gathered into an array
-sorted by the order columns, which lead each element.
+Examples are gathered in the same pass as the counts: a running count
+numbers the flagged rows of each group, and the aggregation collects only
+rows numbered at most ``n``, so no group is ever collected whole.
 """
 
 from __future__ import annotations
@@ -14,20 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def first_n(df: DataFrame, group_cols: list[str], order_cols: list[str | Column],
-            n: int, fields: dict[str, Column | str], name: str) -> DataFrame:
-    """One row per group: ``group_cols`` and ``name``, an array of at most
-    ``n`` structs built from ``fields`` for the first rows in ``order_cols``.
-
-    The first fields of ``fields`` must be the order columns, so sorting
-    the array sorts it in that order.
-    """
-    window = Window.partitionBy(*group_cols).orderBy(*order_cols)
-    limited = df.withColumn("_pos", F.row_number().over(window)).where(F.col("_pos") <= n)
-    element = F.struct(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in fields.items()])
-    return limited.groupBy(*group_cols).agg(F.array_sort(F.collect_list(element)).alias(name))
-
-
 def empty_array(element_type: T.DataType) -> Column:
     return F.array().cast(T.ArrayType(element_type))
 
