@@ -3,7 +3,7 @@
 The calendar is a small dimension table derived from the holiday table. It
 spans the whole years the holiday table covers for the exchange, so its size
 is bounded by 366 rows per covered year no matter how much market data is
-processed; that bound is what makes broadcasting it safe.
+processed; that bound (checked) is what makes broadcasting it safe.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_EXCHANGE = "NYSE"
 FULL_CLOSE = "full_close"
@@ -31,25 +32,49 @@ def full_closes(holidays: DataFrame, exchange: str = DEFAULT_EXCHANGE) -> DataFr
             .distinct())
 
 
+_DAY_CALENDAR = T.StructType([
+    T.StructField("date", T.DateType()), T.StructField("is_session", T.BooleanType()),
+    T.StructField("sessions_to_date", T.IntegerType())])
+
+# Largest calendar accepted: 200 covered years of days.
+MAX_CALENDAR_DAYS = 366 * 200
+
+
 def day_calendar(holidays: DataFrame, exchange: str = DEFAULT_EXCHANGE) -> DataFrame:
     """Every calendar day of the covered years: (date, is_session, sessions_to_date).
 
     ``sessions_to_date`` counts sessions on or before the day, so the
     sessions within ``[lo, hi]`` number ``sessions_to_date(hi) -
     sessions_to_date(lo) + is_session(lo)`` for any two days.
+
+    The exchange's holiday list (a few rows per year) is read once and the
+    days are laid out into a small local relation. Its size depends only on
+    the years covered, is checked against ``MAX_CALENDAR_DAYS``, and it is
+    broadcast wherever it is joined, at no shuffle cost.
     """
-    of_exchange = holidays.where(F.col("exchange") == exchange)
-    span = of_exchange.agg(
-        F.trunc(F.min("holiday"), "year").alias("lo"),
-        F.last_day(F.add_months(F.trunc(F.max("holiday"), "year"), 11)).alias("hi"))
-    days = span.select(F.explode(F.sequence("lo", "hi")).alias("date"))
-    closed = full_closes(holidays, exchange).withColumn("_closed", F.lit(True))
-    flagged = days.join(F.broadcast(closed), "date", "left").select(
-        "date", (F.dayofweek("date").between(2, 6) & F.col("_closed").isNull()).alias("is_session"))
-    # A global running count over a calendar of a few thousand days.
-    running = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return flagged.withColumn("sessions_to_date",
-                              F.sum(F.col("is_session").cast("int")).over(running).cast("int"))
+    rows = (holidays.where(F.col("exchange") == exchange)
+            .select("holiday", "kind").distinct().collect())
+    spark = holidays.sparkSession
+    if not rows:
+        return spark.createDataFrame([], _DAY_CALENDAR)
+    first = dt.date(min(r["holiday"] for r in rows).year, 1, 1)
+    last = dt.date(max(r["holiday"] for r in rows).year, 12, 31)
+    n_days = (last - first).days + 1
+    if n_days > MAX_CALENDAR_DAYS:
+        raise ValueError(f"calendar of {n_days} days exceeds {MAX_CALENDAR_DAYS}")
+    closed = {r["holiday"] for r in rows if r["kind"] == FULL_CLOSE}
+    days, count = [], 0
+    for offset in range(n_days):
+        day = first + dt.timedelta(days=offset)
+        session = day.weekday() < 5 and day not in closed
+        count += session
+        days.append((day, session, count))
+    return spark.createDataFrame(days, _DAY_CALENDAR)
+
+
+def sessions_of(days: DataFrame) -> DataFrame:
+    """(date, session_no) of the session days of a day calendar."""
+    return days.where("is_session").select("date", F.col("sessions_to_date").alias("session_no"))
 
 
 def session_calendar(holidays: DataFrame, exchange: str = DEFAULT_EXCHANGE) -> DataFrame:
@@ -62,11 +87,6 @@ def session_calendar(holidays: DataFrame, exchange: str = DEFAULT_EXCHANGE) -> D
         F.lit(exchange).alias("exchange"), "date", "session_no")
 
 
-def sessions_of(days: DataFrame) -> DataFrame:
-    """(date, session_no) of the session days of a day calendar."""
-    return days.where("is_session").select("date", F.col("sessions_to_date").alias("session_no"))
-
-
 def covered_years(holidays: DataFrame, exchange: str = DEFAULT_EXCHANGE) -> tuple[int, int] | None:
     """First and last year the holiday table covers for the exchange."""
     row = (holidays.where(F.col("exchange") == exchange)
