@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ticksmith.operators import continuity as c
+from ticksmith.operators import forecasting as fc
 from ticksmith.operators import option_analytics as oa
 from ticksmith.operators import volatility as v
 from ticksmith.plans.bars_jobs import clean_bars
@@ -72,3 +73,15 @@ def iv_rv_spread(spark: SparkSession, root: str) -> DataFrame:
 def volatility_risk_premium(spark: SparkSession, root: str) -> DataFrame:
     term = oa.atm_term_structure(clean_options_with_spot(spark, root))
     return oa.volatility_risk_premium(term, _returns(spark, root))
+
+
+def garch_fit(spark: SparkSession, root: str) -> DataFrame:
+    return fc.garch_fit(_returns(spark, root))
+
+
+def forecast_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    return fc.forecast_evaluation(_returns(spark, root))
+
+
+def volatility_regimes(spark: SparkSession, root: str, index: str = "QIDX") -> DataFrame:
+    return fc.volatility_regimes(_returns(spark, root), index)
