@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ticksmith.operators import continuity as c
+from ticksmith.operators import events as ev
 from ticksmith.operators import forecasting as fc
 from ticksmith.operators import option_analytics as oa
 from ticksmith.operators import volatility as v
 from ticksmith.plans.bars_jobs import clean_bars
 from ticksmith.plans.options_jobs import clean_options_with_spot
+from ticksmith.sources import tables
 
 
 def _returns(spark: SparkSession, root: str) -> DataFrame:
@@ -85,3 +87,10 @@ def forecast_evaluation(spark: SparkSession, root: str) -> DataFrame:
 
 def volatility_regimes(spark: SparkSession, root: str, index: str = "QIDX") -> DataFrame:
     return fc.volatility_regimes(_returns(spark, root), index)
+
+
+def event_impact(spark: SparkSession, root: str, index: str = "QIDX") -> DataFrame:
+    """Event windows around each symbol's split dates (the dated events the
+    stored tables carry), measured on clean-bar returns."""
+    return ev.event_impact(_returns(spark, root), ev.split_events(tables.stock_splits(spark, root)),
+                           index)
