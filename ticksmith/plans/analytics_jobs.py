@@ -22,6 +22,13 @@ def _returns(spark: SparkSession, root: str) -> DataFrame:
     return c.daily_log_returns(clean_bars(spark, root))
 
 
+def _shared_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Returns for jobs that read them in several branches: computed once and
+    checkpointed to the shared checkpoint folder (one row per symbol-day),
+    which also cuts the lineage back to the raw bars."""
+    return _returns(spark, root).checkpoint(eager=True)
+
+
 def historical_volatility(spark: SparkSession, root: str) -> DataFrame:
     return v.historical_volatility(_returns(spark, root))
 
@@ -39,16 +46,16 @@ def max_drawdown(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rolling_correlation_to_index(spark: SparkSession, root: str, index: str = "QIDX") -> DataFrame:
-    return v.rolling_correlation_to_index(_returns(spark, root), index)
+    return v.rolling_correlation_to_index(_shared_returns(spark, root), index)
 
 
 def return_correlation_matrix(spark: SparkSession, root: str, start="2025-01-01",
                               end="2025-12-31") -> DataFrame:
-    return v.return_correlation_matrix(_returns(spark, root), start, end)
+    return v.return_correlation_matrix(_shared_returns(spark, root), start, end)
 
 
 def har_rv_fit(spark: SparkSession, root: str) -> DataFrame:
-    return v.har_rv_fit(_returns(spark, root))
+    return v.har_rv_fit(_shared_returns(spark, root))
 
 
 def implied_vol_solver(spark: SparkSession, root: str) -> DataFrame:
@@ -69,28 +76,28 @@ def atm_term_structure(spark: SparkSession, root: str) -> DataFrame:
 
 def iv_rv_spread(spark: SparkSession, root: str) -> DataFrame:
     term = oa.atm_term_structure(clean_options_with_spot(spark, root))
-    return oa.iv_rv_spread(term, v.historical_volatility(_returns(spark, root)))
+    return oa.iv_rv_spread(term, v.historical_volatility(_shared_returns(spark, root)))
 
 
 def volatility_risk_premium(spark: SparkSession, root: str) -> DataFrame:
     term = oa.atm_term_structure(clean_options_with_spot(spark, root))
-    return oa.volatility_risk_premium(term, _returns(spark, root))
+    return oa.volatility_risk_premium(term, _shared_returns(spark, root))
 
 
 def garch_fit(spark: SparkSession, root: str) -> DataFrame:
-    return fc.garch_fit(_returns(spark, root))
+    return fc.garch_fit(_shared_returns(spark, root))
 
 
 def forecast_evaluation(spark: SparkSession, root: str) -> DataFrame:
-    return fc.forecast_evaluation(_returns(spark, root))
+    return fc.forecast_evaluation(_shared_returns(spark, root))
 
 
 def volatility_regimes(spark: SparkSession, root: str, index: str = "QIDX") -> DataFrame:
-    return fc.volatility_regimes(_returns(spark, root), index)
+    return fc.volatility_regimes(_shared_returns(spark, root), index)
 
 
 def event_impact(spark: SparkSession, root: str, index: str = "QIDX") -> DataFrame:
     """Event windows around each symbol's split dates (the dated events the
     stored tables carry), measured on clean-bar returns."""
-    return ev.event_impact(_returns(spark, root), ev.split_events(tables.stock_splits(spark, root)),
+    return ev.event_impact(_shared_returns(spark, root), ev.split_events(tables.stock_splits(spark, root)),
                            index)
