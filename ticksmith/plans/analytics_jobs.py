@@ -12,6 +12,7 @@ from ticksmith.operators import continuity as c
 from ticksmith.operators import events as ev
 from ticksmith.operators import forecasting as fc
 from ticksmith.operators import option_analytics as oa
+from ticksmith.operators import signals as sg
 from ticksmith.operators import volatility as v
 from ticksmith.plans.bars_jobs import clean_bars
 from ticksmith.plans.options_jobs import clean_options_with_spot
@@ -101,3 +102,12 @@ def event_impact(spark: SparkSession, root: str, index: str = "QIDX") -> DataFra
     stored tables carry), measured on clean-bar returns."""
     return ev.event_impact(_shared_returns(spark, root), ev.split_events(tables.stock_splits(spark, root)),
                            index)
+
+
+def ml_volatility_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Train and test scores of the linear volatility signal over every
+    symbol-day of the clean tables."""
+    returns = _shared_returns(spark, root)
+    term = oa.atm_term_structure(clean_options_with_spot(spark, root))
+    features = sg.signal_features(returns, term, tables.stock_splits(spark, root)).checkpoint(eager=True)
+    return sg.ml_volatility_signals(features)
