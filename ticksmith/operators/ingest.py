@@ -20,10 +20,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticksmith.functions import mid_price
+from ticksmith.functions import local_date, mid_price
 from ticksmith.operators.calendar import lookback_window
 from ticksmith.schemas import BAR_COLUMNS, RAW_QUOTE_COLUMNS
-from ticksmith.sources.feeds import current_snapshot_gate, flatten_chains, parse_bar_feed
+from ticksmith.sources.feeds import EXCHANGE_ZONE, flatten_chains, parse_bar_feed
 
 POSITION_BITS = 20
 _SIDE_RANK = {"C": 0, "P": 1}
@@ -31,8 +31,8 @@ _SIDE_RANK = {"C": 0, "P": 1}
 
 def current_documents(chains: DataFrame) -> DataFrame:
     """Documents whose capture falls on their trade date in exchange time."""
-    gate = current_snapshot_gate(chains).where("is_current").select("doc_id")
-    return chains.join(gate, "doc_id", "left_semi")
+    capture_date = local_date("captured_at", EXCHANGE_ZONE, chains.sparkSession)
+    return chains.where(capture_date == F.col("trade_date"))
 
 
 def document_sequence(docs: DataFrame) -> DataFrame:
