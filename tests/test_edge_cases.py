@@ -224,3 +224,23 @@ def test_capture_gate_uses_new_york_time(spark):
         .withColumn("captured_at", F.to_timestamp("ts"))
     got = {r.doc_id: r.is_current for r in current_snapshot_gate(df).collect()}
     assert got == {1: True, 2: False, 3: True}
+
+
+def test_alias_resolution_and_header_normalisation(spark):
+    from ticksmith.operators.schema_ops import normalize_bar_headers, resolve_aliases
+    df = spark.createDataFrame([("0.2", "0.3", "7")], "impliedVol string, impliedVols string, openInterest string")
+    got = resolve_aliases(df)
+    assert got.columns == ["implied_vol", "open_interest"]
+    assert got.first().implied_vol == "0.2"
+    missing = resolve_aliases(spark.createDataFrame([("1",)], "strike string"))
+    assert missing.first().implied_vol is None and missing.first().open_interest is None
+    canonical = spark.createDataFrame([("0.5", "0.4")], "implied_vol string, impliedVolatility string")
+    assert resolve_aliases(canonical, prefer_canonical=True).first().implied_vol == "0.5"
+    bars = spark.createDataFrame([("2024-01-02", 1.0, 2.0, 0.5, 1.5, 10)],
+                                 "`Date` string, ` Open ` double, `HIGH` double, `low` double, "
+                                 "`Close` double, `Volume` long")
+    normalized = normalize_bar_headers(bars)
+    assert normalized.columns == ["date", "open", "high", "low", "close", "volume", "adj_close"]
+    assert normalized.first().adj_close == 1.5
+    with pytest.raises(ValueError):
+        normalize_bar_headers(bars.drop("Volume"))

@@ -60,9 +60,9 @@ def test_rerun_of_some_snapshots_leaves_the_rest(spark, workdir):
 def test_clean_bars_strict_mode_fails_and_quarantine_mode_writes(spark, workdir):
     root = sf_dir("sf0.001")
     with pytest.raises(bars_jobs.RejectedSymbols):
-        bars_jobs.run_clean_bars(spark, root, os.path.join(workdir, "strict"), on_error="raise")
+        bars_jobs.run_clean_bars(spark, root, os.path.join(workdir, "strict"))
     out = os.path.join(workdir, "bars")
-    quarantine = bars_jobs.run_clean_bars(spark, root, out)
+    quarantine = bars_jobs.run_clean_bars(spark, root, out, on_error="quarantine")
     assert quarantine.count() > 0
     stored = spark.read.schema(schemas.BARS).parquet(os.path.join(out, "bars")).select(*schemas.BAR_COLUMNS)
     assert _sorted_rows(stored) == _sorted_rows(bars_jobs.clean_bars(spark, root))

@@ -24,6 +24,31 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
         .alias(f.name) for f in schema.fields])
 
 
+# Provider spellings per canonical quote field, in order of preference.
+QUOTE_ALIASES = {
+    "implied_vol": ("impliedVolatility", "implied_volatility", "impliedVol", "impliedVols"),
+    "open_interest": ("openInterest", "open_interest"),
+}
+
+
+def resolve_aliases(df: DataFrame, aliases: dict[str, tuple[str, ...]] = QUOTE_ALIASES,
+                    prefer_canonical: bool = False) -> DataFrame:
+    """Rename the first present spelling of each field to its canonical name
+    (a NULL column when none is present). The choice is made once on the
+    schema, not per row. With ``prefer_canonical`` the canonical name wins
+    when it is present, as when re-reading already cleaned data."""
+    out = df
+    for canonical, spellings in aliases.items():
+        order = ((canonical,) + spellings) if prefer_canonical else spellings
+        found = next((name for name in order if name in out.columns), None)
+        others = [name for name in spellings + (canonical,) if name in out.columns and name != found]
+        if found is None:
+            out = out.withColumn(canonical, F.lit(None).cast("string"))
+            continue
+        out = out.drop(*others).withColumnRenamed(found, canonical)
+    return out
+
+
 def _flat_name(name: str) -> str:
     # Two-level headers arrive flattened as "('Close', 'SPY')" or "Close.SPY";
     # the first level is the field.

@@ -78,15 +78,16 @@ class RejectedSymbols(RuntimeError):
 
 
 def run_clean_bars(spark: SparkSession, root: str, out: str, mode: str = "backward",
-                   on_error: str = "quarantine") -> DataFrame:
+                   on_error: str = "raise") -> DataFrame:
     """Clean every symbol's bars and store them below ``out``.
 
     ``bars/`` clean bars partitioned by underlying (only processed symbols
     are replaced); ``manifest/`` rows, columns and date range per symbol;
     ``quarantine/`` rejected symbols with reasons; ``adj_close_audit/`` the
-    provider adjusted-close audit, recorded and never fatal. With
-    ``on_error='raise'`` any rejected symbol fails the run before anything is
-    written. Returns the quarantine table.
+    provider adjusted-close audit, recorded and never fatal. By default
+    (``on_error='raise'``) any rejected symbol fails the run before anything
+    is written; ``on_error='quarantine'`` stores the accepted symbols and
+    reports the rest. Returns the quarantine table.
     """
     raw = tables.daily_bars(spark, root)
     calendar = _calendar(spark, root)

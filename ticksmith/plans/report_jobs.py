@@ -14,12 +14,15 @@ from ticksmith.sources import sinks, tables
 
 
 def _inputs(spark: SparkSession, root: str):
+    """The report's inputs. Clean bars and clean quotes feed many checks, so
+    each is computed once and checkpointed to the shared checkpoint folder;
+    every check then reads those files instead of recomputing the cleaning."""
     raw_quotes = tables.option_quotes(spark, root)
     raw_bars = tables.daily_bars(spark, root)
     calendar = cal.day_calendar(tables.exchange_holidays(spark, root))
-    clean_bars = b.clean_bars(raw_bars, tables.stock_splits(spark, root), calendar)
-    quarantine = b.bar_quarantine(raw_bars, calendar)
-    clean = q.clean_quotes_with_spot(raw_quotes, raw_bars)
+    clean_bars = b.clean_bars(raw_bars, tables.stock_splits(spark, root), calendar).checkpoint(eager=True)
+    quarantine = b.bar_quarantine(raw_bars, calendar).checkpoint(eager=True)
+    clean = q.clean_quotes_with_spot(raw_quotes, raw_bars).checkpoint(eager=True)
     requested = q.snapshot_keys(raw_quotes)
     return requested, clean_bars, quarantine, clean, calendar
 
