@@ -85,7 +85,7 @@ def run_clean_options(spark: SparkSession, root: str, out: str,
 
 
 def run_clean_options_resumable(spark: SparkSession, root: str, out: str,
-                                days_per_step: int = 20, max_steps: int | None = None) -> int:
+                                days_per_step: int = 250, max_steps: int | None = None) -> int:
     """Clean every raw snapshot into ``out``, resuming an interrupted run.
 
     The days still to do are those with a requested snapshot that has no
