@@ -8,7 +8,6 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from ticksmith.operators import forecasting as fc

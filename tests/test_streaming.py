@@ -12,7 +12,6 @@ import pyarrow.parquet as pq
 from conftest import sf_dir
 from compare import rows_of_spark
 from ticksmith import schemas
-from ticksmith.operators import ingest as ing
 from ticksmith.operators import quotes as q
 from ticksmith.plans import ingest_jobs, options_jobs
 from ticksmith.sources import tables

@@ -64,19 +64,15 @@ def merge_manifest(spark: SparkSession, path: str, fresh: DataFrame, keys: list[
         if "date" in keys:
             kept = kept.join(incoming.select("date").distinct(), "date", "left_semi")
         merged = kept.unionByName(incoming).checkpoint(eager=True)
-    writer = merged.write.mode("overwrite")
     if "date" in keys:
         (merged.repartition("date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path))
     else:
-        writer.parquet(path)
+        merged.write.mode("overwrite").parquet(path)
 
 
 def _read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
+    if not path_exists(spark, path):
         return None
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
