@@ -4,13 +4,13 @@ Arrival order and ``source_seq``. A snapshot's documents arrive in order of
 ``captured_at`` then ``doc_id``; inside a document calls come before puts and
 each list keeps the provider's order. ``source_seq`` must be unique across
 the table and rise with that order within a snapshot. It is built without a
-global ordering: the snapshot's documents are ranked by arrival and,
-separately, by id; the document at arrival rank ``r`` borrows the ``r``-th
-smallest document id of its snapshot. Those borrowed ids are distinct
+global ordering: the snapshot's documents are ranked by arrival, and the
+document at arrival rank ``r`` borrows the ``r``-th smallest document id of
+its snapshot. Those borrowed ids are distinct
 across the table and increase with arrival inside the snapshot, so
 ``borrowed_id * 2^21 + side * 2^20 + position`` is unique and ordered. The
-two rankings are windows over documents (one row per fetched expiry), not
-over quotes.
+ranking is a window over documents (one row per fetched expiry), not over
+quotes.
 """
 
 from __future__ import annotations
@@ -37,15 +37,19 @@ def current_documents(chains: DataFrame) -> DataFrame:
 
 def document_sequence(docs: DataFrame) -> DataFrame:
     """(doc_id, seq_doc): an id per document, distinct across the table and
-    rising with arrival order within each snapshot."""
+    rising with arrival order within each snapshot.
+
+    One window per snapshot ranks its documents by arrival and carries the
+    snapshot's sorted document ids (a snapshot has one document per fetched
+    expiry, so the list is short); each document borrows the id at its
+    arrival rank.
+    """
     snapshot = Window.partitionBy("underlying", "trade_date")
     ranked = docs.select(
-        "doc_id", "underlying", "trade_date",
+        "doc_id",
         F.row_number().over(snapshot.orderBy("captured_at", "doc_id")).alias("_arrival"),
-        F.row_number().over(snapshot.orderBy("doc_id")).alias("_by_id"))
-    borrowed = ranked.select("underlying", "trade_date", F.col("_by_id").alias("_arrival"),
-                             F.col("doc_id").alias("seq_doc"))
-    return ranked.join(borrowed, ["underlying", "trade_date", "_arrival"]).select("doc_id", "seq_doc")
+        F.array_sort(F.collect_list("doc_id").over(snapshot)).alias("_ids"))
+    return ranked.select("doc_id", F.element_at("_ids", F.col("_arrival")).alias("seq_doc"))
 
 
 def chain_rows(docs: DataFrame) -> DataFrame:
