@@ -244,3 +244,15 @@ def test_alias_resolution_and_header_normalisation(spark):
     assert normalized.first().adj_close == 1.5
     with pytest.raises(ValueError):
         normalize_bar_headers(bars.drop("Volume"))
+
+
+def test_explicit_bounds_expose_missing_edge_sessions(spark, calendar):
+    bars = _bars(spark, SPLIT_CLOSES)
+    no_splits = spark.createDataFrame([], schemas.SPLITS)
+    assert b.bar_quarantine(bars, calendar).count() == 0
+    early = b.bar_quarantine(bars, calendar, start=dt.date(2024, 1, 3)).collect()
+    assert early[0].reason == "missing_prices" and early[0].n_missing_sessions == 1
+    late = b.bar_quarantine(bars, calendar, end=dt.date(2024, 1, 11)).collect()
+    assert late[0].n_missing_sessions == 2
+    inner = b.clean_bars(bars, no_splits, calendar, start=dt.date(2024, 1, 5), end=dt.date(2024, 1, 8))
+    assert [r.date.day for r in inner.orderBy("date").collect()] == [5, 8]

@@ -99,23 +99,36 @@ def missing_price_report(bars: DataFrame, days: DataFrame) -> DataFrame:
         "underlying", "field", "n_missing", "sample_dates")
 
 
-def gate_statistics(bars: DataFrame, days: DataFrame) -> DataFrame:
+def within_bounds(bars: DataFrame, start=None, end=None) -> DataFrame:
+    """Bars dated within explicit ``[start, end]`` bounds (either may be None)."""
+    if start is not None:
+        bars = bars.where(F.col("date") >= F.lit(start).cast("date"))
+    if end is not None:
+        bars = bars.where(F.col("date") <= F.lit(end).cast("date"))
+    return bars
+
+
+def gate_statistics(bars: DataFrame, days: DataFrame, start=None, end=None) -> DataFrame:
     """Per symbol: repeated dates, missing sessions and sessions with a NULL price.
 
     Two hash aggregations (per symbol-day, then per symbol) and lookups in
     the broadcast day calendar; no per-session grid is materialised. The
     sessions within a symbol's bounds come from the calendar's running
-    session count, and those without a bar are the rest.
+    session count, and those without a bar are the rest. Bounds are each
+    symbol's first and last bar date, or the explicit ``start`` and ``end``
+    when given, so missing sessions at either end are seen too.
     """
-    s = scrub_bars(bars)
+    s = scrub_bars(within_bounds(bars, start, end))
     null_price = F.greatest(*[F.col(c).isNull() for c in PRICE_COLUMNS])
     per_day = s.groupBy("underlying", "date").agg(
         F.count(F.lit(1)).alias("_n"), F.max(null_price).alias("_null_price"))
     flags = days.select("date", "is_session", "sessions_to_date")
     dated = per_day.join(F.broadcast(flags), "date", "left").withColumn(
         "is_session", F.coalesce("is_session", F.lit(False)))
+    lo_bound = F.lit(start).cast("date") if start is not None else F.min("date")
+    hi_bound = F.lit(end).cast("date") if end is not None else F.max("date")
     per_symbol = dated.groupBy("underlying").agg(
-        F.min("date").alias("_lo"), F.max("date").alias("_hi"),
+        lo_bound.alias("_lo"), hi_bound.alias("_hi"),
         F.count_if(F.col("_n") > 1).alias("n_duplicate_dates"),
         F.count_if("is_session").alias("_session_days"),
         F.count_if(F.col("is_session") & F.col("_null_price")).alias("n_null_price_sessions"))
@@ -132,9 +145,9 @@ def gate_statistics(bars: DataFrame, days: DataFrame) -> DataFrame:
         F.col("n_null_price_sessions").cast("long").alias("n_null_price_sessions"))
 
 
-def bar_quarantine(bars: DataFrame, days: DataFrame) -> DataFrame:
+def bar_quarantine(bars: DataFrame, days: DataFrame, start=None, end=None) -> DataFrame:
     """Symbols failing the clean-bar gates, with the reason and defect sizes."""
-    stats = gate_statistics(bars, days)
+    stats = gate_statistics(bars, days, start, end)
     failing = stats.where((F.col("n_duplicate_dates") > 0) | (F.col("n_missing_sessions") > 0)
                           | (F.col("n_null_price_sessions") > 0))
     return failing.select(
@@ -248,24 +261,25 @@ def adjust_for_splits(bars: DataFrame, splits: DataFrame, mode: str = "backward"
                             adj_close.alias("adj_close"), "volume")
 
 
-def accepted_session_bars(bars: DataFrame, days: DataFrame) -> DataFrame:
+def accepted_session_bars(bars: DataFrame, days: DataFrame, start=None, end=None) -> DataFrame:
     """Bars of symbols passing every gate, on session dates only."""
-    rejected = bar_quarantine(bars, days).select("underlying")
-    return (scrub_bars(bars).join(rejected, "underlying", "left_anti")
+    rejected = bar_quarantine(bars, days, start, end).select("underlying")
+    return (scrub_bars(within_bounds(bars, start, end)).join(rejected, "underlying", "left_anti")
             .join(F.broadcast(sessions_of(days)), "date", "left_semi")
             .select(*BAR_COLUMNS))
 
 
 def clean_bars(bars: DataFrame, splits: DataFrame, days: DataFrame,
-               mode: str = "backward") -> DataFrame:
+               mode: str = "backward", start=None, end=None) -> DataFrame:
     """Aligned, gated and split-adjusted bars of every accepted symbol.
 
     Symbols with a repeated date, a missing session or a session with a NULL
     price are left out (see ``bar_quarantine``). Accepted symbols have exactly
     one bar per session within their bounds, so alignment reduces to keeping
-    session-dated bars.
+    session-dated bars. Explicit ``start`` and ``end`` bound every symbol
+    instead of its own first and last bar.
     """
-    accepted = accepted_session_bars(bars, days)
+    accepted = accepted_session_bars(bars, days, start, end)
     return adjust_for_splits(accepted, splits, mode).select(*BAR_COLUMNS)
 
 

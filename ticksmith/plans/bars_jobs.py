@@ -78,7 +78,7 @@ class RejectedSymbols(RuntimeError):
 
 
 def run_clean_bars(spark: SparkSession, root: str, out: str, mode: str = "backward",
-                   on_error: str = "raise") -> DataFrame:
+                   on_error: str = "raise", start=None, end=None) -> DataFrame:
     """Clean every symbol's bars and store them below ``out``.
 
     ``bars/`` clean bars partitioned by underlying (only processed symbols
@@ -87,11 +87,12 @@ def run_clean_bars(spark: SparkSession, root: str, out: str, mode: str = "backwa
     provider adjusted-close audit, recorded and never fatal. By default
     (``on_error='raise'``) any rejected symbol fails the run before anything
     is written; ``on_error='quarantine'`` stores the accepted symbols and
-    reports the rest. Returns the quarantine table.
+    reports the rest. ``start`` and ``end`` set explicit bounds for every
+    symbol. Returns the quarantine table.
     """
     raw = tables.daily_bars(spark, root)
     calendar = _calendar(spark, root)
-    quarantine = b.bar_quarantine(raw, calendar).checkpoint(eager=True)
+    quarantine = b.bar_quarantine(raw, calendar, start, end).checkpoint(eager=True)
     if on_error == "raise":
         bad = quarantine.limit(20).collect()
         if bad:
@@ -99,7 +100,7 @@ def run_clean_bars(spark: SparkSession, root: str, out: str, mode: str = "backwa
             raise RejectedSymbols(f"symbols failing the bar gates: {detail}")
     elif on_error != "quarantine":
         raise ValueError("on_error must be 'quarantine' or 'raise'")
-    clean = b.clean_bars(raw, tables.stock_splits(spark, root), calendar, mode)
+    clean = b.clean_bars(raw, tables.stock_splits(spark, root), calendar, mode, start, end)
     sinks.write_partitioned(clean, f"{out}/bars", ["underlying"], ["date"])
     stored = spark.read.schema(clean.schema).parquet(f"{out}/bars").select(*clean.columns)
     sinks.merge_manifest(spark, f"{out}/manifest", b.bar_manifest(
