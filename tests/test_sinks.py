@@ -105,3 +105,15 @@ def test_ingest_bars_rerun_is_stable(spark, workdir):
     first = _sorted_rows(read())
     ingest_jobs.run_ingest_bars(spark, root, out)
     assert _sorted_rows(read()) == first == _sorted_rows(ingest_jobs.ingest_bars(spark, root))
+
+
+def test_summary_rerun_replaces_only_its_snapshots(spark, workdir):
+    root = sf_dir("sf0.001")
+    out = os.path.join(workdir, "store")
+    options_jobs.run_clean_options(spark, root, out)
+    keys = ["date", "underlying", "initial", "kept", "rows_out"]
+    before = sorted(map(tuple, spark.read.json(os.path.join(out, "summary")).select(*keys).collect()))
+    one = spark.read.parquet(f"{root}/option_quotes.parquet").select("date", "underlying").limit(1)
+    options_jobs.run_clean_options(spark, root, out, requested=one)
+    after = sorted(map(tuple, spark.read.json(os.path.join(out, "summary")).select(*keys).collect()))
+    assert after == before

@@ -62,8 +62,9 @@ def run_clean_options(spark: SparkSession, root: str, out: str,
     Layout below ``out``: ``options/`` clean snapshots partitioned by date and
     underlying and ordered by expiry, side and strike; ``manifest/`` rows and
     columns per requested partition, written after the data; ``summary/`` the
-    cleaning report as JSON, one record per snapshot; ``rejected/`` every
-    dropped quote with its reasons. Reruns replace only their own partitions.
+    cleaning report as JSON, one record per snapshot, filed by snapshot;
+    ``rejected/`` every dropped quote with its reasons. Reruns replace only
+    their own partitions.
     """
     raw = tables.option_quotes(spark, root)
     bars = tables.daily_bars(spark, root)
@@ -80,8 +81,7 @@ def run_clean_options(spark: SparkSession, root: str, out: str,
     sinks.merge_manifest(spark, f"{out}/manifest", manifest, ["date", "underlying"])
     sinks.write_partitioned(q.rejected_quotes(raw), f"{out}/rejected", ["date", "underlying"],
                             ["source_seq"])
-    summary_path = f"{out}/summary"
-    sinks.write_json_report(q.clean_summary(raw, requested), summary_path)
+    sinks.write_json_report(q.clean_summary(raw, requested), f"{out}/summary", by_snapshot=True)
 
 
 def run_clean_options_resumable(spark: SparkSession, root: str, out: str,

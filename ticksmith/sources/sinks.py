@@ -15,17 +15,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Upper bound on rows per written file, so a large partition becomes several files.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
                       sort_cols: list[str] | None = None,
                       num_partitions: int | None = None) -> None:
-    """Replace the partitions of ``path`` that ``df`` has rows for."""
+    """Replace the partitions of ``path`` that ``df`` has rows for.
+
+    Without ``num_partitions`` the range repartition leaves the count to
+    adaptive execution, which coalesces small ranges and splits large ones.
+    """
     sort_cols = sort_cols or []
     keys = partition_cols + sort_cols
     if num_partitions is None:
-        num_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.repartitionByRange(num_partitions, *keys).sortWithinPartitions(*keys)
+        ranged = df.repartitionByRange(*keys)
+    else:
+        ranged = df.repartitionByRange(num_partitions, *keys)
+    laid_out = ranged.sortWithinPartitions(*keys)
     (laid_out.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy(*partition_cols)
      .parquet(path))
 
@@ -84,6 +95,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def write_json_report(df: DataFrame, path: str) -> None:
-    """Write a report as JSON lines, one record per row, dates in ISO form."""
-    df.write.mode("overwrite").option("dateFormat", "yyyy-MM-dd").json(path)
+def write_json_report(df: DataFrame, path: str, by_snapshot: bool = False) -> None:
+    """Write a report as JSON lines, one record per row, dates in ISO form.
+
+    With ``by_snapshot`` the records are filed under ``day=YYYY-MM-DD/
+    symbol=...`` folders taken from their ``date`` and ``underlying``, and a
+    rerun replaces only the snapshots it writes; each record keeps its own
+    date and underlying fields.
+    """
+    writer_df = df
+    if by_snapshot:
+        writer_df = df.withColumns({"day": F.date_format("date", "yyyy-MM-dd"),
+                                    "symbol": F.col("underlying")}).repartition("day")
+    writer = (writer_df.write.mode("overwrite").option("dateFormat", "yyyy-MM-dd")
+              .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss"))
+    if by_snapshot:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("day", "symbol")
+    writer.json(path)
