@@ -34,10 +34,10 @@ def _profile(df: DataFrame, name: str, fields: list[str]) -> DataFrame:
 def _counts_struct(counts: DataFrame) -> DataFrame:
     pivoted = counts.groupBy(*SNAPSHOT_KEY).agg(
         F.max(F.when(F.col("level") == "total", F.col("n"))).alias("total_rows"),
-        F.map_from_entries(F.collect_list(F.when(F.col("level") == "expiry", F.struct("value", "n"))))
-        .alias("by_expiry"),
-        F.map_from_entries(F.collect_list(F.when(F.col("level") == "cp", F.struct("value", "n"))))
-        .alias("by_cp"))
+        F.map_from_entries(F.array_sort(F.collect_list(
+            F.when(F.col("level") == "expiry", F.struct("value", "n"))))).alias("by_expiry"),
+        F.map_from_entries(F.array_sort(F.collect_list(
+            F.when(F.col("level") == "cp", F.struct("value", "n"))))).alias("by_cp"))
     return _nest(pivoted, SNAPSHOT_KEY, "options_counts", ["total_rows", "by_expiry", "by_cp"])
 
 
@@ -88,7 +88,7 @@ def sanity_report(requested: DataFrame, clean_bars: DataFrame, quarantine: DataF
     oi = _profile(cc.open_interest_by_expiry(clean), "open_interest_by_expiry",
                   ["expiry", "total_open_interest"])
     errors = check_errors(requested, clean_bars, quarantine, clean).groupBy(*SNAPSHOT_KEY).agg(
-        F.map_from_entries(F.collect_list(F.struct("check", "error"))).alias("_errors"))
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("check", "error")))).alias("_errors"))
     report = (requested.join(spot, "underlying", "left")
               .join(counts, SNAPSHOT_KEY, "left").join(parity, SNAPSHOT_KEY, "left")
               .join(histogram, SNAPSHOT_KEY, "left").join(coverage, SNAPSHOT_KEY, "left")
