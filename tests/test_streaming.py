@@ -132,3 +132,22 @@ def test_resumed_clean_run_equals_one_run(spark, workdir):
 def test_stream_reader_picks_only_its_table(spark):
     df = stream_table(spark, sf_dir("sf0.001"), "stock_splits", schemas.SPLITS)
     assert df.isStreaming
+
+
+def test_clean_stream_with_processing_time_trigger(spark, workdir):
+    root = sf_dir("sf0.001")
+    raw = pq.read_table(os.path.join(root, "option_quotes.parquet"))
+    n = raw.num_rows
+    source = os.path.join(workdir, "landing")
+    out, ckpt = os.path.join(workdir, "clean"), os.path.join(workdir, "ckpt")
+    _split(raw.slice(0, n // 2), [raw.slice(0, n // 2)], source)
+    stream = spark.readStream.schema(schemas.RAW_QUOTES).parquet(source)
+    query = jobs.start_clean_options_stream(stream, tables.daily_bars(spark, root), out, ckpt,
+                                            processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        _split(raw.slice(n // 2), [raw.slice(n // 2)], source, start=1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert _same(jobs.read_streamed_clean_options(spark, out), options_jobs.clean_options(spark, root)) > 0
