@@ -38,3 +38,29 @@ def test_hot_snapshot_spreads_over_dedupe_partitions(spark):
         assert q.clean_options(quotes, bars).where(F.col("underlying") == "HOT").count() == 6000
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", previous)
+
+
+def test_expiry_ranks_are_exact_and_chunked(spark):
+    from ticksmith.operators import chain_checks as cc
+    # Made-up hot expiry: 5,000 strikes with one or two sides each, plus a small expiry.
+    day, hot, small = dt.date(2024, 3, 1), dt.date(2024, 4, 19), dt.date(2024, 5, 17)
+    rows = []
+    for i in range(5000):
+        strike = float(1000 - i) / 4
+        rows.append(("HOT", day, hot, "C", strike))
+        if i % 3 == 0:
+            rows.append(("HOT", day, hot, "P", strike))
+        if i % 7 == 0:
+            rows.append(("HOT", day, hot, None, strike))
+    rows += [("HOT", day, small, "C", 10.0), ("HOT", day, small, "P", 10.0)]
+    df = spark.createDataFrame(rows, "underlying string, date date, expiry date, cp string, strike double")
+    got = {(r.expiry, r.cp, r.strike): (r._r, r._n) for r in cc.ranks_within_expiry(df).collect()}
+    for expiry in (hot, small):
+        members = sorted([k for k in got if k[0] == expiry],
+                         key=lambda k: (k[2], k[1] is None, k[1] or ""))
+        assert [got[k] for k in members] == [(i + 1, len(members)) for i in range(len(members))]
+    per_strike = df.groupBy("underlying", "date", "expiry", "strike").count()
+    cuts = per_strike.groupBy("expiry").agg(
+        F.percentile_approx("strike", [i / 64 for i in range(1, 64)], 640).alias("c"))
+    hot_cuts = [r.c for r in cuts.collect() if r.expiry == hot][0]
+    assert len(set(hot_cuts)) > 32

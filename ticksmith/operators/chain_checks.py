@@ -174,13 +174,45 @@ def top_expiries(clean: DataFrame, k: int = TOP_EXPIRIES) -> DataFrame:
         "underlying", "date", F.col("rank").cast("int").alias("rank"), "expiry", "n")
 
 
+RANK_CHUNKS = 64
+
+
+def ranks_within_expiry(rows: DataFrame, chunks: int = RANK_CHUNKS) -> DataFrame:
+    """Add ``_r`` (1..n, by strike then side with NULL last) and ``_n`` (rows
+    in the expiry) to rows that are unique per (snapshot, expiry, cp, strike).
+
+    The rank is the number of rows at lower strikes plus the row's place
+    among the sides quoted at its own strike. Lower-strike counts come from
+    a distributed prefix sum: each expiry's distinct strikes are cut into up
+    to ``chunks`` contiguous ranges at approximate quantiles, each range sums
+    its strikes in order, and range offsets come from a per-expiry window
+    over at most ``chunks`` totals. Ranks are exact, and no task holds a
+    whole expiry, however many rows it has.
+    """
+    per_strike = rows.groupBy(*_EXPIRY_KEY, "strike").agg(F.count(F.lit(1)).alias("_at"))
+    cuts = per_strike.groupBy(*_EXPIRY_KEY).agg(
+        F.percentile_approx("strike", [i / chunks for i in range(1, chunks)], 10 * chunks).alias("_cuts"),
+        F.sum("_at").alias("_n"))
+    chunked = per_strike.join(cuts, _EXPIRY_KEY).withColumn(
+        "_chunk", F.size(F.filter("_cuts", lambda c: c < F.col("strike"))))
+    in_chunk = (Window.partitionBy(*_EXPIRY_KEY, "_chunk").orderBy("strike")
+                .rowsBetween(Window.unboundedPreceding, -1))
+    local = chunked.withColumn("_below", F.coalesce(F.sum("_at").over(in_chunk), F.lit(0)))
+    totals = chunked.groupBy(*_EXPIRY_KEY, "_chunk").agg(F.sum("_at").alias("_size"))
+    earlier = (Window.partitionBy(*_EXPIRY_KEY).orderBy("_chunk")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
+    strikes = local.join(offsets.select(*_EXPIRY_KEY, "_chunk", "_offset"), _EXPIRY_KEY + ["_chunk"]) \
+        .select(*_EXPIRY_KEY, "strike", "_n", (F.col("_offset") + F.col("_below")).alias("_lower"))
+    at_strike = Window.partitionBy(*_EXPIRY_KEY, "strike").orderBy(F.col("cp").asc_nulls_last())
+    placed = rows.withColumn("_place", F.row_number().over(at_strike))
+    return placed.join(strikes, _EXPIRY_KEY + ["strike"]).withColumn(
+        "_r", (F.col("_lower") + F.col("_place")).cast("long")).drop("_lower", "_place")
+
+
 def _bucketed(clean: DataFrame, k: int, buckets: int) -> DataFrame:
     top = top_expiries(clean, k).select(*_EXPIRY_KEY)
-    rows = clean.join(top, _EXPIRY_KEY, "left_semi")
-    chain = Window.partitionBy(*_EXPIRY_KEY)
-    rank = F.row_number().over(chain.orderBy(F.col("strike").asc(), F.col("cp").asc_nulls_last()))
-    n = F.count(F.lit(1)).over(chain)
-    ranked = rows.withColumns({"_r": rank, "_n": n})
+    ranked = ranks_within_expiry(clean.join(top, _EXPIRY_KEY, "left_semi"))
     # Rank-based cut into quantile buckets: not ntile, which fills buckets
     # 1..n when a chain has fewer rows than buckets.
     spread = F.floor((F.lit(buckets) * (F.col("_r") - 1) + F.col("_n") - 2) / (F.col("_n") - 1))
