@@ -64,3 +64,13 @@ def test_expiry_ranks_are_exact_and_chunked(spark):
         F.percentile_approx("strike", [i / 64 for i in range(1, 64)], 640).alias("c"))
     hot_cuts = [r.c for r in cuts.collect() if r.expiry == hot][0]
     assert len(set(hot_cuts)) > 32
+
+
+def test_skew_safe_buckets_equal_window_buckets(spark):
+    from conftest import sf_dir
+    from ticksmith.operators import chain_checks as cc
+    from ticksmith.plans import options_jobs
+    clean = options_jobs.clean_options_with_spot(spark, sf_dir("sf0.001"))
+    plain = sorted(map(tuple, cc.strike_buckets(clean).collect()), key=str)
+    safe = sorted(map(tuple, cc.strike_buckets(clean, skew_safe=True).collect()), key=str)
+    assert plain == safe and len(plain) > 0

@@ -210,9 +210,18 @@ def ranks_within_expiry(rows: DataFrame, chunks: int = RANK_CHUNKS) -> DataFrame
         "_r", (F.col("_lower") + F.col("_place")).cast("long")).drop("_lower", "_place")
 
 
-def _bucketed(clean: DataFrame, k: int, buckets: int) -> DataFrame:
+def _window_ranks(rows: DataFrame) -> DataFrame:
+    """``_r`` and ``_n`` from one window per (snapshot, expiry): the group is
+    one expiry of one day's chain, bounded by its listed strikes."""
+    chain = Window.partitionBy(*_EXPIRY_KEY)
+    rank = F.row_number().over(chain.orderBy(F.col("strike").asc(), F.col("cp").asc_nulls_last()))
+    return rows.withColumns({"_r": rank, "_n": F.count(F.lit(1)).over(chain)})
+
+
+def _bucketed(clean: DataFrame, k: int, buckets: int, skew_safe: bool = False) -> DataFrame:
     top = top_expiries(clean, k).select(*_EXPIRY_KEY)
-    ranked = ranks_within_expiry(clean.join(top, _EXPIRY_KEY, "left_semi"))
+    rows = clean.join(top, _EXPIRY_KEY, "left_semi")
+    ranked = ranks_within_expiry(rows) if skew_safe else _window_ranks(rows)
     # Rank-based cut into quantile buckets: not ntile, which fills buckets
     # 1..n when a chain has fewer rows than buckets.
     spread = F.floor((F.lit(buckets) * (F.col("_r") - 1) + F.col("_n") - 2) / (F.col("_n") - 1))
@@ -220,16 +229,23 @@ def _bucketed(clean: DataFrame, k: int, buckets: int) -> DataFrame:
     return ranked.withColumn("bucket", bucket.cast("int"))
 
 
-def strike_buckets(clean: DataFrame, k: int = TOP_EXPIRIES, buckets: int = STRIKE_BUCKETS) -> DataFrame:
-    """Rows of each top expiry cut into ``buckets`` rank-based strike buckets."""
-    return _bucketed(clean, k, buckets).select("underlying", "date", "expiry", "cp", "strike", "bucket")
+def strike_buckets(clean: DataFrame, k: int = TOP_EXPIRIES, buckets: int = STRIKE_BUCKETS,
+                   skew_safe: bool = False) -> DataFrame:
+    """Rows of each top expiry cut into ``buckets`` rank-based strike buckets.
+
+    ``skew_safe`` ranks with the chunked prefix sum of
+    ``ranks_within_expiry`` instead of one window per expiry: slower on
+    ordinary chains, but no task ever holds a whole expiry.
+    """
+    return _bucketed(clean, k, buckets, skew_safe).select("underlying", "date", "expiry", "cp", "strike", "bucket")
 
 
 def missing_mid_matrix(clean: DataFrame, k: int = TOP_EXPIRIES,
-                       buckets: int = STRIKE_BUCKETS) -> DataFrame:
+                       buckets: int = STRIKE_BUCKETS, skew_safe: bool = False) -> DataFrame:
     """Share of NULL mids per top expiry and strike bucket; every bucket
-    present, with a NULL share where it holds no rows."""
-    bucketed = _bucketed(clean, k, buckets)
+    present, with a NULL share where it holds no rows. ``skew_safe`` as in
+    ``strike_buckets``."""
+    bucketed = _bucketed(clean, k, buckets, skew_safe)
     agg = bucketed.groupBy(*_EXPIRY_KEY, "bucket").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("mid").isNull()).alias("_null_mids"))
     packed = agg.groupBy(*_EXPIRY_KEY).agg(F.map_from_entries(F.collect_list(
