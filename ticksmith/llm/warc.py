@@ -128,7 +128,10 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
                 for start in range(0, len(rows), 10_000):
                     yield pa.RecordBatch.from_pylist(rows[start:start + 10_000])
 
-    return saved(archives.select("path").repartition(F.col("path")).mapInArrow(run, INDEX), "record-index")
+    # A path is a tiny row for much work, so the number of tasks can't be left to its size.
+    tasks = max(1, archives.count())
+    index = archives.select("path").repartition(tasks, "path").mapInArrow(run, INDEX)
+    return saved(index, "record-index").repartition(tasks, "path").sortWithinPartitions("path", "offset")
 
 
 def read_records(index: DataFrame) -> DataFrame:
