@@ -96,7 +96,11 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
                     lows = dict(zip(batch.column("queries")[row].as_py(), batch.column("lows")[row].as_py()))
                     low = np.array([lows[x] for x in ids.tolist()])
                     place = np.floor((scores - low[:, None]) / step)
-                    asks, at = np.nonzero((place >= 0) & (place < span // step))
+                    place[(place < 0) | (place >= span // step)] = -1
+                    # Below its own kth score a block can't hold the kth of all blocks.
+                    if place.shape[1] > k:
+                        place[place < np.partition(place, -k, axis=1)[:, -k, None]] = -1
+                    asks, at = np.nonzero(place >= 0)
                     keys, counts = np.unique(asks * BINS * 2 + place[asks, at].astype(np.int64),
                                              return_counts=True)
                     yield pa.RecordBatch.from_arrays(
