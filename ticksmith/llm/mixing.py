@@ -9,7 +9,6 @@ from ticksmith.llm.shared_store import saved
 from ticksmith.llm.words import WORD_PATTERN
 
 MOST_REPEATS = 3
-GROUP_ROWS = 4096
 #: Words of a budget that are left to the exact fit.
 EXACT_WORDS = 60_000
 
@@ -74,12 +73,12 @@ def fit_budget(counts: dict[int, int], budget: int) -> dict[int, int]:
 def _cuts(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """Per source and size, the draw up to which documents are taken once more.
 
-    Groups with many documents are first divided by the draw's leading bits, so that only
-    one small part of a group is ever ranked.
+    A group of n documents is first divided by draw into about sqrt(n) parts of as many
+    documents, so that no task ranks or sums up a large group.
     """
     group = ["key", "size"]
     some = rows.join(plan.where("more > 0 and more < n"), group).withColumn(
-        "part", F.when(F.col("n") > GROUP_ROWS, F.shiftright("draw", 51)).otherwise(F.lit(0)))
+        "part", (F.col("draw") / 2.0 ** 63 * F.ceil(F.sqrt("n"))).cast("long"))
     before = Window.partitionBy(*group).orderBy("part")
     parts = some.groupBy(*group, "part", "more").count().withColumn(
         "up_to", F.sum("count").over(before)).withColumn(
