@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -49,6 +50,13 @@ def encode_text(encoding: tiktoken.Encoding, text: str, chunk_chars: int = CHUNK
     return ids
 
 
+def _slices(batches, rows: int = 500):
+    """The same rows in small batches, so that few texts and their ids are in memory at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def _read_ranks(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
@@ -65,10 +73,10 @@ def encode(texts: DataFrame, rank_path: str, text: str = "text", ids: str = "tok
 
     def run(batches):
         encoding = encoding_of(ranks.value)
-        for batch in batches:
+        for batch in _slices(batches):
             column = batch.column(batch.schema.get_field_index(text))
-            found = pa.array([encode_text(encoding, value.as_py() or "") for value in column],
-                             pa.list_(pa.int32()))
+            found = pa.array([np.array(encode_text(encoding, value.as_py() or ""), np.int32)
+                              for value in column], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, ids])
 
     return kept.mapInArrow(run, T.StructType([*kept.schema.fields,
@@ -86,7 +94,7 @@ def decode(tokens: DataFrame, rank_path: str, ids: str = "token_ids",
 
     def run(batches):
         encoding = encoding_of(ranks.value)
-        for batch in batches:
+        for batch in _slices(batches):
             column = batch.column(batch.schema.get_field_index(ids))
             found = pa.array([encoding.decode_bytes(value.as_py() or []) for value in column],
                              pa.binary())
