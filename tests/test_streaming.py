@@ -106,6 +106,29 @@ def test_bar_ingest_stream_keeps_newest_download(spark, workdir):
     assert _same(got, expected) > 0
 
 
+def test_download_split_over_micro_batches_keeps_every_bar(spark, workdir):
+    root, landed = sf_dir("sf0.001"), os.path.join(workdir, "landed")
+    feed = pq.read_table(os.path.join(root, "bar_feed.parquet"))
+    order = pa.array([k % 3 for k in range(feed.num_rows)])
+    out, ckpt = os.path.join(workdir, "out"), os.path.join(workdir, "ckpt")
+    for k in range(3):
+        _split(feed, [feed.filter(pc.equal(order, k))], landed, start=k)
+        stream = spark.readStream.schema(schemas.BAR_FEED).parquet(landed)
+        jobs.start_bar_ingest_stream(stream, out, ckpt, available_now=True).awaitTermination()
+    whole = os.path.join(workdir, "whole")
+    jobs.BarIngestReplace(whole)(spark.read.schema(schemas.BAR_FEED).parquet(f"{root}/bar_feed.parquet"), 0)
+    assert _same(jobs.read_streamed_bars(spark, out), jobs.read_streamed_bars(spark, whole)) > 0
+
+
+def test_replayed_micro_batch_adds_nothing(spark, workdir):
+    batch = spark.read.schema(schemas.BAR_FEED).parquet(f"{sf_dir('sf0.001')}/bar_feed.parquet")
+    handler = jobs.BarIngestReplace(workdir)
+    handler(batch, 0)
+    once = jobs.read_streamed_bars(spark, workdir).count()
+    handler(batch, 0)
+    assert jobs.read_streamed_bars(spark, workdir).count() == once > 0
+
+
 def test_resumed_clean_run_equals_one_run(spark, workdir):
     root = sf_dir("sf0.001")
     out = os.path.join(workdir, "clean")

@@ -1,17 +1,10 @@
 """Streams that keep the stored raw and clean tables current as data lands.
 
-Each stream reads landed files with Structured Streaming and applies every
-micro-batch with ``foreachBatch`` as an idempotent upsert into partitioned
-Parquet tables:
-
-* the snapshots (or symbols) touched by the micro-batch are read back from
-  the stored table, merged with the new rows and re-ranked, so the stored
-  result never depends on arrival order or batching;
-* the merged rows are checkpointed to the shared checkpoint folder (cutting
-  the lineage to the files about to be replaced) and written with dynamic
-  partition overwrite, which replaces exactly the touched partitions;
-* per-batch counters are written under their micro-batch id, so a replayed
-  batch overwrites its own counters instead of adding to them.
+Each stream reads landed files with Structured Streaming and stores every
+micro-batch with ``foreachBatch`` under the micro-batch's own id. Stored rows
+are never read back or replaced by later ones, so no stop can lose them, and
+a replayed micro-batch rewrites only its own rows. Readers rank what is
+stored, so the result never depends on arrival order or batching.
 
 Progress lives in the query's checkpoint location; after a stop or failure
 the stream resumes from the last committed micro-batch and a replayed batch
@@ -36,15 +29,16 @@ from ticksmith.streaming.sources import stream_table
 _SNAP = schemas.SNAPSHOT_KEY
 
 
-def _stored(spark: SparkSession, path: str, schema: T.StructType,
-            touched: DataFrame | None = None, keys: list[str] | None = None) -> DataFrame:
-    """Stored rows of the touched partitions (or all), or an empty frame."""
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of all micro-batches, or an empty frame before the first."""
     if not sinks.path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    stored = spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
-    if touched is not None:
-        stored = stored.join(touched, keys, "left_semi")
-    return stored
+    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+
+
+def _store(rows: DataFrame, path: str, micro_batch: int) -> None:
+    rows.withColumn("micro_batch", F.lit(micro_batch).cast("long")).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("micro_batch").parquet(path)
 
 
 def _start(source: DataFrame, handler, checkpoint: str, available_now: bool,
@@ -64,16 +58,15 @@ _COUNTS = T.StructType([
     T.StructField("date", T.DateType()), T.StructField("underlying", T.StringType()),
     *[T.StructField(c, T.LongType()) for c in (
         "initial", "by_bid_le_zero", "by_ask_le_zero", "by_bid_gt_ask", "by_zero_vol_oi",
-        "by_null_liquidity", "kept")],
-    T.StructField("batch_id", T.LongType())])
+        "by_null_liquidity", "kept")]])
 
 
 class CleanOptionsUpsert:
-    """``foreachBatch`` handler: upsert the winning quote per contract.
+    """``foreachBatch`` handler: store each contract's winning quote of the batch.
 
     The winner of a contract is the highest open interest, ties to the
-    smaller ``source_seq``, whatever order the quotes arrive in. Rule counts
-    per snapshot are stored per micro-batch id under ``counts/``.
+    smaller ``source_seq``; readers choose the same way among the batches'
+    winners. Rule counts per snapshot lie under ``counts/``.
     """
 
     def __init__(self, bars: DataFrame, out: str):
@@ -89,20 +82,12 @@ class CleanOptionsUpsert:
               ("bid_le_zero", "ask_le_zero", "bid_gt_ask", "zero_vol_oi")],
             F.count_if(F.coalesce(q.price_test(), F.lit(False)) & F.col("null_liquidity"))
             .alias("by_null_liquidity"),
-            F.count_if("passes").alias("kept")).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            F.count_if("passes").alias("kept"))
         candidates = q.normalize_contracts(flagged.where("passes").select(*schemas.RAW_QUOTE_COLUMNS))
-        touched = candidates.select(*_SNAP).distinct().checkpoint(eager=True)
-        state_path = f"{self.out}/state"
-        if touched.limit(1).count() > 0:
-            stored = _stored(spark, state_path, _CLEAN_STATE, touched, _SNAP)
-            merged = q.dedupe_highest_open_interest(
-                stored.select(*schemas.RAW_QUOTE_COLUMNS).unionByName(candidates))
-            priced = merged.join(self.spot, _SNAP, "left").withColumn(
-                "moneyness", F.try_divide(F.col("strike"), F.col("spot"))).drop("spot")
-            sinks.write_partitioned(priced.checkpoint(eager=True), state_path,
-                                    ["date", "underlying"], ["expiry", "cp", "strike"])
-        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("batch_id").parquet(f"{self.out}/counts")
+        winners = q.dedupe_highest_open_interest(candidates).join(self.spot, _SNAP, "left").withColumn(
+            "moneyness", F.try_divide(F.col("strike"), F.col("spot"))).drop("spot")
+        _store(winners, f"{self.out}/state", batch_id)
+        _store(counts, f"{self.out}/counts", batch_id)
 
 
 def start_clean_options_stream(quotes_stream: DataFrame, bars: DataFrame, out: str,
@@ -114,7 +99,8 @@ def start_clean_options_stream(quotes_stream: DataFrame, bars: DataFrame, out: s
 
 
 def read_streamed_clean_options(spark: SparkSession, out: str) -> DataFrame:
-    return _stored(spark, f"{out}/state", _CLEAN_STATE).select(*schemas.CLEAN_QUOTE_COLUMNS)
+    return q.dedupe_highest_open_interest(_stored(spark, f"{out}/state", _CLEAN_STATE)) \
+        .select(*schemas.CLEAN_QUOTE_COLUMNS)
 
 
 def read_streamed_clean_summary(spark: SparkSession, out: str) -> DataFrame:
@@ -155,46 +141,29 @@ _ROWS = T.StructType([
     *[f for f in schemas.RAW_QUOTES.fields if f.name != "source_seq"]])
 _STALE = T.StructType([
     T.StructField("underlying", T.StringType()), T.StructField("trade_date", T.DateType()),
-    T.StructField("stale_documents", T.LongType()), T.StructField("batch_id", T.LongType())])
+    T.StructField("stale_documents", T.LongType())])
 
 
 class ChainIngestUpsert:
-    """``foreachBatch`` handler: merge current documents into raw snapshots.
+    """``foreachBatch`` handler: store the rows and the register of current documents.
 
-    Stale captures are counted under ``stale/`` and never stored. Current
-    documents join the snapshot's document register ``docs/``; their rows
-    merge with the stored rows of the touched snapshots, the first arrival
-    per contract wins (an earlier capture landing later still wins), and
-    ``source_seq`` is rebuilt from the register.
+    Stale captures are counted under ``stale/`` and never stored. Among all
+    stored rows of a contract, readers take the first arrival: an earlier
+    capture that lands later still wins.
     """
 
     def __init__(self, out: str):
         self.out = out
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         gate = feeds.current_snapshot_gate(batch)
         stale = (gate.where(~F.col("is_current")).groupBy("underlying", "trade_date")
-                 .agg(F.count(F.lit(1)).alias("stale_documents"))
-                 .withColumn("batch_id", F.lit(batch_id).cast("long")))
-        docs = batch.join(gate.where("is_current").select("doc_id"), "doc_id", "left_semi")
-        new_docs = docs.select("doc_id", "underlying", "trade_date", "captured_at")
-        touched_days = new_docs.select("trade_date").distinct()
-        register = _stored(spark, f"{self.out}/docs", _DOCS, touched_days, ["trade_date"])
-        merged_docs = register.unionByName(new_docs).dropDuplicates(["doc_id"]).checkpoint(eager=True)
-        if merged_docs.limit(1).count() > 0:
-            merged_docs.repartition("trade_date").write.mode("overwrite") \
-                .option("partitionOverwriteMode", "dynamic").partitionBy("trade_date") \
-                .parquet(f"{self.out}/docs")
-            touched = new_docs.select("underlying", F.col("trade_date").alias("date")).distinct()
-            stored = _stored(spark, f"{self.out}/rows", _ROWS, touched, _SNAP)
-            fresh = ing.chain_rows(docs).select(*[f.name for f in _ROWS.fields])
-            merged = ing.first_arrivals(
-                stored.unionByName(fresh).dropDuplicates(["doc_id", "side", "pos"]))
-            sinks.write_partitioned(merged.checkpoint(eager=True), f"{self.out}/rows",
-                                    ["date", "underlying"], ["expiry", "cp", "strike"])
-        stale.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("batch_id").parquet(f"{self.out}/stale")
+                 .agg(F.count(F.lit(1)).alias("stale_documents")))
+        docs = ing.current_documents(batch)
+        rows = ing.first_arrivals(ing.chain_rows(docs).select(*[f.name for f in _ROWS.fields]))
+        _store(rows, f"{self.out}/rows", batch_id)
+        _store(docs.select(*[f.name for f in _DOCS.fields]), f"{self.out}/docs", batch_id)
+        _store(stale, f"{self.out}/stale", batch_id)
 
 
 def start_chain_ingest_stream(chains_stream: DataFrame, out: str, checkpoint: str,
@@ -205,9 +174,8 @@ def start_chain_ingest_stream(chains_stream: DataFrame, out: str, checkpoint: st
 
 def read_streamed_raw_quotes(spark: SparkSession, out: str) -> DataFrame:
     """The stored raw quotes with ``source_seq`` rebuilt from the register."""
-    rows = _stored(spark, f"{out}/rows", _ROWS)
-    docs = _stored(spark, f"{out}/docs", _DOCS)
-    return ing.with_source_seq(rows, docs)
+    docs = _stored(spark, f"{out}/docs", _DOCS).dropDuplicates(["doc_id"])
+    return ing.with_source_seq(ing.first_arrivals(_stored(spark, f"{out}/rows", _ROWS)), docs)
 
 
 def stream_ingest_options(spark: SparkSession, root: str) -> DataFrame:
@@ -221,48 +189,26 @@ def stream_ingest_options(spark: SparkSession, root: str) -> DataFrame:
 
 # Bar ingest ---------------------------------------------------------------
 
-_CURRENT = T.StructType([
-    T.StructField("underlying", T.StringType()), T.StructField("batch_id", T.LongType()),
-    T.StructField("pulled_for", T.DateType()), T.StructField("landed_at", T.TimestampType())])
+_DOWNLOAD = ["pulled_for", "landed_at", "batch_id"]
+_DATED_BARS = T.StructType([*schemas.BARS.fields, T.StructField("pulled_for", T.DateType()),
+                            T.StructField("landed_at", T.TimestampType()),
+                            T.StructField("batch_id", T.LongType())])
 
 
 class BarIngestReplace:
-    """``foreachBatch`` handler: a symbol's stored bars come from its newest
-    download (later ``pulled_for``, then ``landed_at``, then ``batch_id``).
+    """``foreachBatch`` handler: store every landed bar with its download.
 
-    A download is expected to land whole (one file per download). An older
-    download landing late changes nothing. Bars are written before the
-    register of current downloads, so a replayed batch redoes the write.
+    A symbol's bars are those of its newest download (later ``pulled_for``,
+    then ``landed_at``, then ``batch_id``), however many files and
+    micro-batches that download comes in.
     """
 
-    def __init__(self, out: str, lookback_days: int = 365):
+    def __init__(self, out: str):
         self.out = out
-        self.lookback_days = lookback_days
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ident = batch.select("underlying", "batch_id", "pulled_for", "landed_at").distinct()
-        rank = F.struct("pulled_for", "landed_at", "batch_id")
-        newest = ident.groupBy("underlying").agg(F.max(rank).alias("_best")).select(
-            "underlying", F.col("_best.batch_id").alias("batch_id"),
-            F.col("_best.pulled_for").alias("pulled_for"), F.col("_best.landed_at").alias("landed_at"))
-        current = _stored(spark, f"{self.out}/current", _CURRENT)
-        known = current.select("underlying", F.struct("pulled_for", "landed_at", "batch_id").alias("_have"))
-        winners = (newest.join(known, "underlying", "left")
-                   .where(F.col("_have").isNull()
-                          | (F.struct("pulled_for", "landed_at", "batch_id") > F.col("_have")))
-                   .drop("_have").checkpoint(eager=True))
-        if winners.limit(1).count() == 0:
-            return
-        rows = feeds.parse_bar_feed(batch.join(winners.select("batch_id", "underlying"),
-                                               ["batch_id", "underlying"], "left_semi"))
-        window = rows.where(
-            F.col("date").between(F.date_sub("pulled_for", self.lookback_days), F.col("pulled_for")))
-        sinks.write_partitioned(window.select(*schemas.BAR_COLUMNS), f"{self.out}/bars",
-                                ["underlying"], ["date"])
-        updated = current.join(winners.select("underlying"), "underlying", "left_anti") \
-            .unionByName(winners.select(*[f.name for f in _CURRENT.fields])).checkpoint(eager=True)
-        updated.write.mode("overwrite").parquet(f"{self.out}/current")
+        rows = feeds.parse_bar_feed(batch).select(*[f.name for f in _DATED_BARS.fields])
+        _store(rows, f"{self.out}/bars", batch_id)
 
 
 def start_bar_ingest_stream(feed_stream: DataFrame, out: str, checkpoint: str,
@@ -271,8 +217,14 @@ def start_bar_ingest_stream(feed_stream: DataFrame, out: str, checkpoint: str,
     return _start(feed_stream, BarIngestReplace(out), checkpoint, available_now, processing_time)
 
 
-def read_streamed_bars(spark: SparkSession, out: str) -> DataFrame:
-    return _stored(spark, f"{out}/bars", schemas.BARS).select(*schemas.BAR_COLUMNS)
+def read_streamed_bars(spark: SparkSession, out: str, lookback_days: int = 365) -> DataFrame:
+    """Each symbol's bars of its newest download, within the days before ``pulled_for``."""
+    rows = _stored(spark, f"{out}/bars", _DATED_BARS)
+    newest = rows.groupBy("underlying").agg(F.max(F.struct(*_DOWNLOAD)).alias("_newest")).select(
+        "underlying", "_newest.batch_id")
+    in_window = F.col("date").between(F.date_sub("pulled_for", lookback_days), F.col("pulled_for"))
+    return rows.where(in_window).join(newest, ["underlying", "batch_id"], "left_semi") \
+        .select(*schemas.BAR_COLUMNS)
 
 
 def stream_ingest_bars(spark: SparkSession, root: str) -> DataFrame:
