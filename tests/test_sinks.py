@@ -57,10 +57,33 @@ def test_rerun_of_some_snapshots_leaves_the_rest(spark, workdir):
     assert _sorted_rows(options_jobs.read_clean_options(spark, out)) == before
 
 
+def test_rerun_replaces_a_snapshot_of_which_no_quote_is_left(spark, workdir):
+    """The corrected bids are made up for the test."""
+    root, changed = sf_dir("sf0.001"), os.path.join(workdir, "changed")
+    out = os.path.join(workdir, "store")
+    options_jobs.run_clean_options(spark, root, out)
+    before = options_jobs.read_clean_options(spark, out)
+    gone = before.groupBy("date", "underlying").count().orderBy(F.desc("count")).first()
+    here = (F.col("date") == gone["date"]) & (F.col("underlying") == gone["underlying"])
+    others = _sorted_rows(before.where(~here))
+    quotes = spark.read.parquet(f"{root}/option_quotes.parquet")
+    quotes.withColumn("bid", F.when(here, 0.0).otherwise(F.col("bid"))).write.parquet(
+        f"{changed}/option_quotes.parquet")
+    os.symlink(f"{root}/daily_bars.parquet", f"{changed}/daily_bars.parquet")
+    options_jobs.run_clean_options(spark, changed, out)
+    after = options_jobs.read_clean_options(spark, out)
+    assert after.where(here).count() == 0 and _sorted_rows(after) == others
+    assert spark.read.parquet(f"{out}/manifest").where(here).first()["rows"] == 0
+    assert spark.read.json(f"{out}/summary").where(
+        (F.col("date") == str(gone["date"])) & (F.col("underlying") == gone["underlying"])).first()["rows_out"] == 0
+
+
 def test_clean_bars_strict_mode_fails_and_quarantine_mode_writes(spark, workdir):
     root = sf_dir("sf0.001")
     with pytest.raises(bars_jobs.RejectedSymbols):
         bars_jobs.run_clean_bars(spark, root, os.path.join(workdir, "strict"))
+    listed = spark.read.parquet(os.path.join(workdir, "strict", "quarantine"))
+    assert _sorted_rows(listed) == _sorted_rows(bars_jobs.bar_quarantine(spark, root))
     out = os.path.join(workdir, "bars")
     quarantine = bars_jobs.run_clean_bars(spark, root, out, on_error="quarantine")
     assert quarantine.count() > 0

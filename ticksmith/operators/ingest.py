@@ -1,14 +1,14 @@
 """Ingest: landed provider feeds to raw stored quotes and bars.
 
 Arrival order and ``source_seq``. A snapshot's documents arrive in order of
-``captured_at`` then ``doc_id``; inside a document calls come before puts and
-each list keeps the provider's order. ``source_seq`` must be unique across
+``captured_at`` then ``doc_id``; inside a document quotes go by their position
+in their list, calls before puts at the same position. ``source_seq`` must be unique across
 the table and rise with that order within a snapshot. It is built without a
 global ordering: the snapshot's documents are ranked by arrival, and the
 document at arrival rank ``r`` borrows the ``r``-th smallest document id of
 its snapshot. Those borrowed ids are distinct
 across the table and increase with arrival inside the snapshot, so
-``borrowed_id * 2^21 + side * 2^20 + position`` is unique and ordered. The
+``borrowed_id * 2^21 + position * 2 + side`` is unique and ordered. The
 ranking is a window over documents (one row per fetched expiry), not over
 quotes.
 """
@@ -74,8 +74,7 @@ def with_source_seq(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """Raw quote columns with ``source_seq`` built from the snapshot's documents."""
     too_long = F.raise_error(F.lit(f"a chain side lists more than {2 ** POSITION_BITS} contracts"))
     position = F.when(F.col("pos") < 2 ** POSITION_BITS, F.col("pos")).otherwise(too_long.cast("int"))
-    seq = (F.col("seq_doc") * (2 ** (POSITION_BITS + 1)) + F.col("side") * (2 ** POSITION_BITS)
-           + position.cast("long"))
+    seq = (F.col("seq_doc") * (2 ** (POSITION_BITS + 1)) + position.cast("long") * 2 + F.col("side"))
     return rows.join(document_sequence(docs), "doc_id").select(
         seq.alias("source_seq"), *RAW_QUOTE_COLUMNS[1:])
 

@@ -85,27 +85,27 @@ def run_clean_bars(spark: SparkSession, root: str, out: str, mode: str = "backwa
     are replaced); ``manifest/`` rows, columns and date range per symbol;
     ``quarantine/`` rejected symbols with reasons; ``adj_close_audit/`` the
     provider adjusted-close audit, recorded and never fatal. By default
-    (``on_error='raise'``) any rejected symbol fails the run before anything
-    is written; ``on_error='quarantine'`` stores the accepted symbols and
+    (``on_error='raise'``) any rejected symbol fails the run once the
+    quarantine is written; ``on_error='quarantine'`` stores the accepted symbols and
     reports the rest. ``start`` and ``end`` set explicit bounds for every
     symbol. Returns the quarantine table.
     """
     raw = tables.daily_bars(spark, root)
     calendar = _calendar(spark, root)
     quarantine = b.bar_quarantine(raw, calendar, start, end).checkpoint(eager=True)
-    if on_error == "raise":
-        bad = quarantine.limit(20).collect()
-        if bad:
-            detail = ", ".join(f"{r['underlying']} ({r['reason']})" for r in bad)
-            raise RejectedSymbols(f"symbols failing the bar gates: {detail}")
-    elif on_error != "quarantine":
+    if on_error not in ("quarantine", "raise"):
         raise ValueError("on_error must be 'quarantine' or 'raise'")
+    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    rejected = quarantine.count()
+    if on_error == "raise" and rejected:
+        detail = ", ".join(f"{r['underlying']} ({r['reason']})" for r in quarantine.limit(20).collect())
+        raise RejectedSymbols(f"{rejected} symbols fail the bar gates, all listed in {out}/quarantine, "
+                              f"among them {detail}")
     clean = b.clean_bars(raw, tables.stock_splits(spark, root), calendar, mode, start, end)
     sinks.write_partitioned(clean, f"{out}/bars", ["underlying"], ["date"])
     stored = spark.read.schema(clean.schema).parquet(f"{out}/bars").select(*clean.columns)
     sinks.merge_manifest(spark, f"{out}/manifest", b.bar_manifest(
         stored.join(clean.select("underlying").distinct(), "underlying", "left_semi")),
         ["underlying"])
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     b.adj_close_audit(raw).write.mode("overwrite").parquet(f"{out}/adj_close_audit")
     return quarantine

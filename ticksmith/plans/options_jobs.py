@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ticksmith import schemas
 from ticksmith.operators import chain_checks as cc
 from ticksmith.operators import quotes as q
+from ticksmith.operators.schema_ops import conform_schema
 from ticksmith.session import new_work_folder
 from ticksmith.sources import sinks, tables
 
@@ -55,6 +56,22 @@ def partition_manifest(spark: SparkSession, root: str) -> DataFrame:
     return q.clean_partition_manifest(clean, q.snapshot_keys(raw))
 
 
+def _clear_emptied(spark: SparkSession, out: str, summary: DataFrame) -> None:
+    """Replace stored snapshots of which no quote is left by one row without contract.
+
+    Overwriting by partition needs a row to replace a partition at all;
+    ``read_clean_options`` leaves such rows out.
+    """
+    if not sinks.path_exists(spark, f"{out}/options"):
+        return
+    none_left = summary.where("rows_out = 0").select(*schemas.SNAPSHOT_KEY)
+    emptied = read_clean_options(spark, out).select(*schemas.SNAPSHOT_KEY).distinct().join(
+        none_left, schemas.SNAPSHOT_KEY, "left_semi").checkpoint(eager=True)
+    if not emptied.isEmpty():
+        sinks.write_partitioned(conform_schema(emptied, schemas.CLEAN_QUOTES), f"{out}/options",
+                                ["date", "underlying"])
+
+
 def run_clean_options(spark: SparkSession, root: str, out: str,
                       requested: DataFrame | None = None) -> None:
     """Clean the requested snapshots (default: every raw snapshot) and store them.
@@ -76,12 +93,14 @@ def run_clean_options(spark: SparkSession, root: str, out: str,
     clean = q.clean_options(raw, bars)
     sinks.write_partitioned(clean, f"{out}/options", ["date", "underlying"],
                             ["expiry", "cp", "strike"])
+    summary = q.clean_summary(raw, requested)
+    _clear_emptied(spark, out, summary)
     stored = read_clean_options(spark, out).join(requested, schemas.SNAPSHOT_KEY, "left_semi")
     manifest = q.clean_partition_manifest(stored, requested)
     sinks.merge_manifest(spark, f"{out}/manifest", manifest, ["date", "underlying"])
     sinks.write_partitioned(q.rejected_quotes(raw), f"{out}/rejected", ["date", "underlying"],
                             ["source_seq"])
-    sinks.write_json_report(q.clean_summary(raw, requested), f"{out}/summary", by_snapshot=True)
+    sinks.write_json_report(summary, f"{out}/summary", by_snapshot=True)
 
 
 def run_clean_options_resumable(spark: SparkSession, root: str, out: str,
@@ -118,6 +137,7 @@ def run_clean_options_resumable(spark: SparkSession, root: str, out: str,
         sinks.write_partitioned(clean, f"{out}/options", ["date", "underlying"],
                                 ["expiry", "cp", "strike"])
         summary = q.clean_summary(step_raw, step_requested)
+        _clear_emptied(spark, out, summary)
         summary.repartition("date").write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(f"{out}/summary")
         stored = read_clean_options(spark, out).where(F.col("date").isin(chunk))
@@ -138,7 +158,7 @@ def resume_clean_options(spark: SparkSession, root: str) -> DataFrame:
 
 def read_clean_options(spark: SparkSession, out: str) -> DataFrame:
     return sinks.read_partitioned(spark, f"{out}/options", schemas.CLEAN_QUOTES,
-                                  schemas.CLEAN_QUOTE_COLUMNS)
+                                  schemas.CLEAN_QUOTE_COLUMNS).where("expiry is not null")
 
 
 def _clean(spark: SparkSession, root: str) -> DataFrame:

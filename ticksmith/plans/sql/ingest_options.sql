@@ -1,5 +1,5 @@
 -- Raw quotes from current chain documents: first arrival per contract.
--- source_seq = (id of the snapshot document at the same arrival rank) * 2^21 + side * 2^20 + position.
+-- source_seq = (id of the snapshot document at the same arrival rank) * 2^21 + position * 2 + side.
 WITH docs AS (
   SELECT * FROM chain_feed
   WHERE CAST(timezone('America/New_York', captured_at) AS DATE) = trade_date
@@ -21,7 +21,7 @@ WITH docs AS (
          generate_subscripts(puts, 1) - 1 AS pos
   FROM docs WHERE puts IS NOT NULL AND len(puts) > 0
 ), typed AS (
-  SELECT CAST(seq.seq_doc * 2097152 + s.side * 1048576 + s.pos AS BIGINT) AS source_seq,
+  SELECT CAST(seq.seq_doc * 2097152 + s.pos * 2 + s.side AS BIGINT) AS source_seq,
          s.underlying, s.trade_date AS date, TRY_CAST(substr(s.expiry, 1, 10) AS DATE) AS expiry,
          CASE WHEN regexp_matches(regexp_replace(q.strike, '^\s+|\s+$', '', 'g'), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(q.strike, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS strike, s.cp,
          CASE WHEN regexp_matches(regexp_replace(q.bid, '^\s+|\s+$', '', 'g'), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(q.bid, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS bid,
