@@ -12,18 +12,27 @@ import math
 
 import numpy as np
 
-_ERFC = np.frompyfunc(math.erfc, 1, 1)
-_SQRT2 = math.sqrt(2.0)
+# The distribution function at multiples of 1/64; series terms bridge the rest.
+_STEPS, _LIMIT = 64, 38
+_KNOWN = np.array([0.5 * math.erfc(-k / _STEPS / math.sqrt(2.0))
+                   for k in range(-_LIMIT * _STEPS, _LIMIT * _STEPS + 1)])
 _INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
 
 
 def norm_cdf(x: np.ndarray) -> np.ndarray:
     """Standard normal distribution function, accurate in both tails."""
     x = np.asarray(x, dtype="float64")
-    out = np.full(x.shape, np.nan)
-    ok = ~np.isnan(x)
-    out[ok] = 0.5 * _ERFC(-x[ok] / _SQRT2).astype("float64")
-    return out
+    inside = np.clip(np.nan_to_num(x), -_LIMIT, _LIMIT)
+    place = np.rint(inside * _STEPS)
+    near = place / _STEPS
+    h = inside - near
+    square = near * near
+    # Taylor series of the density around the nearest known place, integrated.
+    series = h * (1 + h * (-near / 2 + h * ((square - 1) / 6 + h * (
+        near * (3 - square) / 24 + h * ((square * (square - 6) + 3) / 120 + h * (
+            near * (square * (10 - square) - 15) / 720))))))
+    found = _KNOWN[place.astype(np.int64) + _LIMIT * _STEPS] + norm_pdf(near) * series
+    return np.where(np.isnan(x), np.nan, np.clip(found, 0.0, 1.0))
 
 
 def norm_pdf(x: np.ndarray) -> np.ndarray:
