@@ -256,3 +256,11 @@ def test_explicit_bounds_expose_missing_edge_sessions(spark, calendar):
     assert late[0].n_missing_sessions == 2
     inner = b.clean_bars(bars, no_splits, calendar, start=dt.date(2024, 1, 5), end=dt.date(2024, 1, 8))
     assert [r.date.day for r in inner.orderBy("date").collect()] == [5, 8]
+
+
+def test_conforming_turns_text_that_is_no_value_into_null(spark):
+    from pyspark.sql import types as T
+    from ticksmith.operators.schema_ops import conform_schema
+    landed = spark.createDataFrame([("n/a", "12"), ("1.5", "x")], "close string, volume string")
+    wanted = T.StructType([T.StructField("close", T.DoubleType()), T.StructField("volume", T.LongType())])
+    assert [tuple(row) for row in conform_schema(landed, wanted).collect()] == [(None, 12), (1.5, None)]

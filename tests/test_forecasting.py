@@ -36,10 +36,11 @@ def test_garch_recovers_simulated_parameters(spark):
     assert fit.log_likelihood >= true_ll[0] - 1e-6
 
 
-def test_garch_skips_short_series(spark):
+def test_garch_reports_short_series_without_parameters(spark):
     rows = [("S", dt.date(2024, 1, 1) + dt.timedelta(days=i), 0.01 * (-1) ** i) for i in range(50)]
     returns = spark.createDataFrame(rows, "underlying string, date date, ret double")
-    assert fc.garch_fit(returns).count() == 0
+    (row,) = fc.garch_fit(returns).collect()
+    assert (row.underlying, row.n_obs, row.alpha, row.reason) == ("S", 50, None, "too few returns")
 
 
 def test_forecast_scores_match_pandas(spark):

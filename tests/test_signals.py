@@ -22,6 +22,9 @@ def test_signal_fit_and_scores_match_numpy(spark):
     days = np.array([d.toordinal() for d in pdf.date])
     cutoff = np.percentile(days - 719163, 70)
     train = (days - 719163) <= cutoff
+    # The last 21 training dates have targets in the test period.
+    used = ~train | (days < np.unique(days[train])[-21])
+    pdf, days, train = pdf[used], days[used], train[used]
     x = np.column_stack([np.ones(len(pdf))] + [pdf[c].to_numpy(float) for c in sg.FEATURES])
     y = pdf.target.to_numpy(float)
     k = x.shape[1]

@@ -33,9 +33,13 @@ def event_impact(returns: DataFrame, events: DataFrame, index: str = "QIDX", pre
     symbol_events = events.where(F.col("underlying").isNotNull()).select(
         "event_id", "underlying", F.col("date").alias("event_date"), "kind")
     market_events = (events.where(F.col("underlying").isNull())
-                     .select("event_id", F.col("date").alias("event_date"), "kind")
-                     .join(numbered.select("underlying", F.col("date").alias("event_date")),
-                           "event_date"))
+                     .select("event_id", F.col("date").alias("event_date"), "kind",
+                             F.explode(F.sequence("date", F.date_add("date", 7))).alias("date")))
+    # A market event concerns the symbols traded on its day or, if closed, the next trading day.
+    trading_days = numbered.select("date").distinct()
+    effective = market_events.join(trading_days, "date").groupBy("event_id", "event_date", "kind").agg(
+        F.min("date").alias("date"))
+    market_events = effective.join(numbered.select("underlying", "date"), "date")
     placed_on = symbol_events.unionByName(market_events.select(
         "event_id", "underlying", "event_date", "kind"))
     timeline = (numbered.select("underlying", "date", "_rn", F.lit(None).cast("long").alias("event_id"),
@@ -53,8 +57,8 @@ def event_impact(returns: DataFrame, events: DataFrame, index: str = "QIDX", pre
         numbered.select("underlying", "_rn", "date", "ret"), ["underlying", "_rn"])
     idx = returns.where((F.col("underlying") == index) & F.col("ret").isNotNull()).select(
         "date", F.col("ret").alias("_idx"))
-    with_abn = window_rows.join(F.broadcast(idx), "date", "left").withColumn(
-        "abnormal", F.col("ret") - F.coalesce(F.col("_idx"), F.lit(0.0)))
+    with_abn = window_rows.join(idx, "date", "left").withColumn(
+        "abnormal", F.col("ret") - F.col("_idx"))
     path = Window.partitionBy("event_id", "underlying").orderBy("offset").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     after = F.col("offset") >= 0

@@ -20,7 +20,7 @@ TRADING_DAYS = 252
 
 GARCH_SCHEMA = ("underlying string, n_obs long, omega double, alpha double, beta double, "
                 "persistence double, long_run_vol double, log_likelihood double, "
-                "next_day_vol double")
+                "next_day_vol double, reason string")
 
 
 def garch_log_likelihood(r: np.ndarray, alpha: np.ndarray, beta: np.ndarray,
@@ -62,24 +62,28 @@ def _fit_groups(min_obs: int):
         pdf = pdf.sort_values("date")
         r = pdf["ret"].dropna().to_numpy(dtype="float64")
         if len(r) < min_obs or not np.any(r != 0):
-            return pd.DataFrame(columns=["underlying", "n_obs", "omega", "alpha", "beta",
-                                         "persistence", "long_run_vol", "log_likelihood",
-                                         "next_day_vol"])
+            return pd.DataFrame([{
+                "underlying": pdf["underlying"].iloc[0], "n_obs": len(r),
+                **dict.fromkeys(("omega", "alpha", "beta", "persistence", "long_run_vol",
+                                 "log_likelihood", "next_day_vol"), np.nan),
+                "reason": "too few returns" if len(r) < min_obs else "no price changes"}])
         variance = float(np.mean(r * r))
         alpha, beta, ll, h_next = _fit_one(r)
         return pd.DataFrame([{
             "underlying": pdf["underlying"].iloc[0], "n_obs": len(r),
             "omega": variance * (1 - alpha - beta), "alpha": alpha, "beta": beta,
             "persistence": alpha + beta, "long_run_vol": np.sqrt(TRADING_DAYS * variance),
-            "log_likelihood": ll, "next_day_vol": np.sqrt(TRADING_DAYS * h_next)}])
+            "log_likelihood": ll, "next_day_vol": np.sqrt(TRADING_DAYS * h_next),
+            "reason": None}])
     return run
 
 
 def garch_fit(returns: DataFrame, min_obs: int = 250) -> DataFrame:
-    """Per symbol with at least ``min_obs`` returns: GARCH(1,1) with the
+    """Per symbol: GARCH(1,1) with the
     unconditional variance fixed at the sample mean square (variance
     targeting), ``alpha`` and ``beta`` by maximum likelihood, and the
-    annualised long-run and next-day volatility."""
+    annualised long-run and next-day volatility. Symbols with fewer than
+    ``min_obs`` returns, or none but zeros, have the ``reason`` and no parameters."""
     return returns.select("underlying", "date", "ret").groupBy("underlying").applyInPandas(
         _fit_groups(min_obs), GARCH_SCHEMA)
 

@@ -73,7 +73,10 @@ def check_errors(requested: DataFrame, clean_bars: DataFrame, quarantine: DataFr
 
 def sanity_report(requested: DataFrame, clean_bars: DataFrame, quarantine: DataFrame,
                   clean: DataFrame, calendar: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
-    """One nested audit row per requested (underlying, date)."""
+    """One nested audit row per requested (underlying, date).
+
+    ``run_ts`` is recorded as given; without one it is NULL and reruns agree.
+    """
     requested = requested.select(*SNAPSHOT_KEY).distinct()
     continuity_rows = continuity.spot_continuity(clean_bars, calendar)
     spot = _nest(continuity_rows, ["underlying"], "spot_continuity",
@@ -93,9 +96,8 @@ def sanity_report(requested: DataFrame, clean_bars: DataFrame, quarantine: DataF
               .join(counts, SNAPSHOT_KEY, "left").join(parity, SNAPSHOT_KEY, "left")
               .join(histogram, SNAPSHOT_KEY, "left").join(coverage, SNAPSHOT_KEY, "left")
               .join(oi, SNAPSHOT_KEY, "left").join(errors, SNAPSHOT_KEY, "left"))
-    stamp: Column = F.lit(run_ts).cast("timestamp") if run_ts else F.current_timestamp()
     return report.select(
-        "date", "underlying", stamp.alias("run_ts"),
+        "date", "underlying", F.lit(run_ts).cast("timestamp").alias("run_ts"),
         "spot_continuity", _error("spot_continuity", "spot_continuity_error"),
         "options_counts", _error("options_counts", "options_counts_error"),
         "parity", _error("put_call_parity", "parity_error"),

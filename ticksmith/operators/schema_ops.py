@@ -16,11 +16,11 @@ REQUIRED_BAR_FIELDS = ("open", "high", "low", "close", "volume")
 
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Force ``df`` onto ``schema``: absent columns become typed NULLs, extra
-    columns are dropped, the order and types follow the schema. Works on
-    empty inputs too."""
+    columns are dropped, the order and types follow the schema. Text that
+    isn't a value of its column's type becomes NULL. Works on empty inputs too."""
     present = set(df.columns)
     return df.select(*[
-        (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType))
+        (F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType))
         .alias(f.name) for f in schema.fields])
 
 

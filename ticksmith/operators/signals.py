@@ -76,6 +76,10 @@ def fit_ridge(train: DataFrame, names: list[str], penalty: float = 1e-6) -> np.n
     return np.linalg.lstsq(xtx + reg, xty, rcond=None)[0]
 
 
+#: Sessions over which the target volatility is measured.
+TARGET_SESSIONS = 21
+
+
 def ml_volatility_signals(features: DataFrame, train_fraction: float = 0.7,
                           penalty: float = 1e-6) -> DataFrame:
     """In-sample and out-of-sample scores of the ridge signal, next to the
@@ -87,6 +91,10 @@ def ml_volatility_signals(features: DataFrame, train_fraction: float = 0.7,
                 "coefficients map<string,double>")
     labelled = features.withColumn(
         "sample", F.when(F.unix_date("date") <= F.lit(float(cutoff)), F.lit("train")).otherwise(F.lit("test")))
+    # Targets of the last training dates reach into the test period, so these dates don't train.
+    last = labelled.where(F.col("sample") == "train").select("date").distinct().orderBy(
+        F.desc("date")).limit(TARGET_SESSIONS).agg(F.min("date").alias("d")).first()["d"]
+    labelled = labelled.where((F.col("sample") == "test") | (F.col("date") < F.lit(last)))
     coef = fit_ridge(labelled.where(F.col("sample") == "train"), FEATURES, penalty)
     prediction = F.lit(float(coef[0]))
     for c, name in zip(coef[1:], FEATURES):
