@@ -15,15 +15,18 @@ _LETTER = re.compile(r"[^\W\d_]")
 
 
 def fit(labelled: DataFrame, sample_rows: int = 6000) -> tuple[ByteCnn | None, list[str]]:
-    """Learn the values of ``lang`` from rows (text, lang).
+    """Learn the values of ``lang`` from rows (doc_id, text, lang).
 
-    At most ``sample_rows`` texts are used, the same ones at each run, each by up to 2,000
-    of its characters. Rows without text or language are left out; without any labelled
-    row there is no network, and every text is ``und``.
+    About ``sample_rows`` texts are used, chosen by a hash and thus the same ones at each run,
+    each by up to 2,000 of its characters. Rows without text or language are left out; without
+    any labelled row there is no network, and every text is ``und``.
     """
-    rows = labelled.where("text is not null and lang is not null and length(text) > 0").select(
-        F.xxhash64("text").alias("place"), F.substring("text", 1, 2000).alias("text"), "lang"
-    ).orderBy("place", "lang").limit(sample_rows).collect()
+    usable = labelled.where("text <> '' and lang is not null")
+    share = min(1.0, sample_rows / max(1, usable.count()))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30))
+    rows = usable.where(place < int(share * (1 << 30))).select(
+        place.alias("place"), F.substring("text", 1, 2000).alias("text"), "lang").collect()
+    rows.sort(key=lambda row: (row.place, row.lang, row.text))
     names = sorted({row.lang for row in rows})
     if not rows:
         return None, names
