@@ -3,7 +3,7 @@
 The calendar is a small dimension table derived from the holiday table. It
 spans the whole years the holiday table covers for the exchange, so its size
 is bounded by 366 rows per covered year no matter how much market data is
-processed; that bound (checked) is what makes broadcasting it safe.
+processed; that bound is what makes broadcasting it safe.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 DEFAULT_EXCHANGE = "NYSE"
 FULL_CLOSE = "full_close"
@@ -32,14 +31,6 @@ def full_closes(holidays: DataFrame, exchange: str = DEFAULT_EXCHANGE) -> DataFr
             .distinct())
 
 
-_DAY_CALENDAR = T.StructType([
-    T.StructField("date", T.DateType()), T.StructField("is_session", T.BooleanType()),
-    T.StructField("sessions_to_date", T.IntegerType())])
-
-# Largest calendar accepted: 200 covered years of days.
-MAX_CALENDAR_DAYS = 366 * 200
-
-
 def day_calendar(holidays: DataFrame, exchange: str = DEFAULT_EXCHANGE) -> DataFrame:
     """Every calendar day of the covered years: (date, is_session, sessions_to_date).
 
@@ -47,29 +38,19 @@ def day_calendar(holidays: DataFrame, exchange: str = DEFAULT_EXCHANGE) -> DataF
     sessions within ``[lo, hi]`` number ``sessions_to_date(hi) -
     sessions_to_date(lo) + is_session(lo)`` for any two days.
 
-    The exchange's holiday list (a few rows per year) is read once and the
-    days are laid out into a small local relation. Its size depends only on
-    the years covered, is checked against ``MAX_CALENDAR_DAYS``, and it is
-    broadcast wherever it is joined, at no shuffle cost.
+    The exchange's holidays (a few rows per year) are aggregated to one row,
+    from which the days are generated. Their number depends only on the years
+    covered, so the calendar is broadcast wherever it is joined.
     """
-    rows = (holidays.where(F.col("exchange") == exchange)
-            .select("holiday", "kind").distinct().collect())
-    spark = holidays.sparkSession
-    if not rows:
-        return spark.createDataFrame([], _DAY_CALENDAR)
-    first = dt.date(min(r["holiday"] for r in rows).year, 1, 1)
-    last = dt.date(max(r["holiday"] for r in rows).year, 12, 31)
-    n_days = (last - first).days + 1
-    if n_days > MAX_CALENDAR_DAYS:
-        raise ValueError(f"calendar of {n_days} days exceeds {MAX_CALENDAR_DAYS}")
-    closed = {r["holiday"] for r in rows if r["kind"] == FULL_CLOSE}
-    days, count = [], 0
-    for offset in range(n_days):
-        day = first + dt.timedelta(days=offset)
-        session = day.weekday() < 5 and day not in closed
-        count += session
-        days.append((day, session, count))
-    return spark.createDataFrame(days, _DAY_CALENDAR)
+    covered = holidays.where(F.col("exchange") == exchange).groupBy("exchange").agg(
+        F.min(F.year("holiday")).alias("first"), F.max(F.year("holiday")).alias("last"),
+        F.collect_set(F.when(F.col("kind") == FULL_CLOSE, F.col("holiday"))).alias("closed"))
+    days = covered.select("exchange", "closed", F.explode(F.sequence(
+        F.make_date("first", F.lit(1), F.lit(1)), F.make_date("last", F.lit(12), F.lit(31)))).alias("date"))
+    open_day = (F.weekday("date") < 5) & ~F.array_contains("closed", F.col("date"))
+    return days.select("exchange", "date", open_day.alias("is_session")).select(
+        "date", "is_session", F.sum(F.col("is_session").cast("int")).over(
+            Window.partitionBy("exchange").orderBy("date")).cast("int").alias("sessions_to_date"))
 
 
 def sessions_of(days: DataFrame) -> DataFrame:
@@ -150,9 +131,3 @@ def lookback_window(holidays: DataFrame, as_of, days: int = 365,
         F.when(F.col("start_date").isNull(), failed.cast("date"))
          .otherwise(F.col("start_date")).alias("start_date"),
         F.col("end_date"))
-
-
-def with_session_flag(df: DataFrame, calendar: DataFrame, date_col: str = "date") -> DataFrame:
-    """Add ``session_no`` (NULL off-session) by a broadcast equi-join on the date."""
-    cal = calendar.select(F.col("date").alias(date_col), "session_no")
-    return df.join(F.broadcast(cal), date_col, "left")

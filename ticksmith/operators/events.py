@@ -29,7 +29,7 @@ def event_impact(returns: DataFrame, events: DataFrame, index: str = "QIDX", pre
     +car_days]`` sessions, annualised volatility over the ``pre`` sessions
     before and the ``post`` sessions after, their change, and the largest
     drawdown of the cumulative return path over ``[0, post]``."""
-    numbered = _numbered(returns.where(F.col("ret").isNotNull()))
+    numbered = _numbered(returns)
     symbol_events = events.where(F.col("underlying").isNotNull()).select(
         "event_id", "underlying", F.col("date").alias("event_date"), "kind")
     market_events = (events.where(F.col("underlying").isNull())
@@ -49,9 +49,11 @@ def event_impact(returns: DataFrame, events: DataFrame, index: str = "QIDX", pre
                                               "kind", F.lit(0).alias("_k"))))
     ahead = (Window.partitionBy("underlying").orderBy("date", "_k")
              .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    anchored = (timeline.withColumn("_anchor", F.first("_rn", ignorenulls=True).over(ahead))
+    anchored = (timeline.withColumns({
+        "_anchor": F.first("_rn", ignorenulls=True).over(ahead),
+        "day0": F.first(F.when(F.col("_k") == 1, F.col("date")), ignorenulls=True).over(ahead)})
                 .where((F.col("_k") == 0) & F.col("_anchor").isNotNull())
-                .select("event_id", "underlying", F.col("date").alias("event_date"), "kind", "_anchor"))
+                .select("event_id", "underlying", F.col("date").alias("event_date"), "kind", "_anchor", "day0"))
     offsets = anchored.select("*", F.explode(F.sequence(F.lit(-pre), F.lit(post))).alias("offset"))
     window_rows = offsets.withColumn("_rn", F.col("_anchor") + F.col("offset")).join(
         numbered.select("underlying", "_rn", "date", "ret"), ["underlying", "_rn"])
@@ -65,20 +67,46 @@ def event_impact(returns: DataFrame, events: DataFrame, index: str = "QIDX", pre
     pathed = with_abn.withColumn("_cum", F.sum(F.when(after, F.col("ret"))).over(path)).withColumn(
         "_peak", F.greatest(F.lit(0.0), F.max(F.when(after, F.col("_cum"))).over(path)))
     annual = math.sqrt(252)
-    result = pathed.groupBy("event_id", "underlying", "event_date", "kind").agg(
+    result = pathed.groupBy("event_id", "underlying", "event_date", "kind", "day0").agg(
         F.sum(F.when(F.col("offset").between(-car_days, car_days), F.col("abnormal"))).alias("car"),
         (F.stddev_samp(F.when(F.col("offset") < 0, F.col("ret"))) * annual).alias("vol_before"),
         (F.stddev_samp(F.when(F.col("offset") > 0, F.col("ret"))) * annual).alias("vol_after"),
         F.min(F.when(after, F.exp(F.col("_cum") - F.col("_peak")) - 1)).alias("max_drawdown_after"),
-        F.count_if(F.col("offset").between(-car_days, car_days)).alias("n_car_days"))
-    return result.select("event_id", "underlying", "event_date", "kind", "car", "n_car_days",
+        F.count_if(F.col("offset").between(-car_days, car_days) & F.col("ret").isNotNull()).alias("n_car_days"))
+    return result.select("event_id", "underlying", "event_date", "kind", "day0", "car", "n_car_days",
                          "vol_before", "vol_after",
                          (F.col("vol_after") - F.col("vol_before")).alias("vol_change"),
                          F.least(F.lit(0.0), F.col("max_drawdown_after")).alias("max_drawdown_after"))
 
 
-def split_events(splits: DataFrame) -> DataFrame:
-    """Distinct split dates of each symbol as corporate-action events."""
-    distinct = splits.select("underlying", "date").distinct()
-    return distinct.select(F.xxhash64("underlying", "date").alias("event_id"), "underlying", "date",
-                           F.lit("split").alias("kind"))
+def scheduled_events(calendar: DataFrame) -> DataFrame:
+    """Macro events and earnings, each once: kinds are upper-cased and stripped of white
+    space, and an event listed repeatedly keeps its smallest id."""
+    kind = F.upper(F.regexp_replace("kind", r"^\s+|\s+$", ""))
+    return calendar.groupBy("underlying", "date", kind.alias("kind")).agg(
+        F.min("event_id").alias("event_id")).select("event_id", "underlying", "date", "kind")
+
+
+def event_reactions(impact: DataFrame, returns: DataFrame, days: int = 5) -> DataFrame:
+    """Per kind of event and symbol: how far and how fast prices move.
+
+    A level is the absolute cumulative return from the event's first session to one up to
+    ``days`` later. An event's magnitude is its highest level, its delay the first session
+    with at least half of that. Events lacking one of the returns are left out.
+    ``magnitude_rank`` counts the symbols with a higher mean magnitude for the same kind, from 1.
+    """
+    ahead = Window.partitionBy("underlying").orderBy("date")
+    steps = [F.lead("ret", k).over(ahead) if k else F.col("ret") for k in range(days + 1)]
+    moves = returns.select("underlying", F.col("date").alias("day0"), *[
+        step.alias(f"_r{k}") for k, step in enumerate(steps)]).dropna()
+    levels = F.array(*[F.abs(sum((F.col(f"_r{j}") for j in range(1, k + 1)), F.col("_r0")))
+                       for k in range(days + 1)])
+    found = impact.join(moves.select("underlying", "day0", levels.alias("_levels")), ["underlying", "day0"])
+    half = F.array_max("_levels") / 2
+    delay = F.array_position(F.transform("_levels", lambda level: level >= half), True) - 1
+    means = found.select("kind", "underlying", F.array_max("_levels").alias("_magnitude"),
+                         delay.alias("_delay")).groupBy("kind", "underlying").agg(
+        F.count(F.lit(1)).alias("n_events"), F.avg("_magnitude").alias("mean_magnitude"),
+        F.avg("_delay").alias("mean_delay"))
+    return means.withColumn("magnitude_rank", F.rank().over(
+        Window.partitionBy("kind").orderBy(F.desc("mean_magnitude"))).cast("long"))

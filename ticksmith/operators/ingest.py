@@ -1,16 +1,12 @@
-"""Ingest: landed provider feeds to raw stored quotes and bars.
+"""Ingest: landed provider feeds to stored raw quotes and bars.
 
 Arrival order and ``source_seq``. A snapshot's documents arrive in order of
 ``captured_at`` then ``doc_id``; inside a document quotes go by their position
-in their list, calls before puts at the same position. ``source_seq`` must be unique across
-the table and rise with that order within a snapshot. It is built without a
-global ordering: the snapshot's documents are ranked by arrival, and the
-document at arrival rank ``r`` borrows the ``r``-th smallest document id of
-its snapshot. Those borrowed ids are distinct
-across the table and increase with arrival inside the snapshot, so
-``borrowed_id * 2^21 + position * 2 + side`` is unique and ordered. The
-ranking is a window over documents (one row per fetched expiry), not over
-quotes.
+in their list, calls before puts at the same position. ``source_seq`` must be
+unique across the table and rise with that order within a snapshot. Every day
+has its own range of numbers, in which each document gets as many as its lists
+are long. So only documents (one row per fetched expiry) are ordered, never
+quotes, and days ingested apart never share a number.
 """
 
 from __future__ import annotations
@@ -23,9 +19,9 @@ from pyspark.sql import functions as F
 from ticksmith.functions import local_date, mid_price
 from ticksmith.operators.calendar import lookback_window
 from ticksmith.schemas import BAR_COLUMNS, RAW_QUOTE_COLUMNS
-from ticksmith.sources.feeds import EXCHANGE_ZONE, flatten_chains, parse_bar_feed
+from ticksmith.sources.feeds import EXCHANGE_ZONE, listed_quotes, parse_bar_feed, quote_values
 
-POSITION_BITS = 20
+NUMBERS_PER_DAY = 2 ** 44
 _SIDE_RANK = {"C": 0, "P": 1}
 
 
@@ -35,29 +31,27 @@ def current_documents(chains: DataFrame) -> DataFrame:
     return chains.where(capture_date == F.col("trade_date"))
 
 
-def document_sequence(docs: DataFrame) -> DataFrame:
-    """(doc_id, seq_doc): an id per document, distinct across the table and
-    rising with arrival order within each snapshot.
+def document_lengths(docs: DataFrame) -> DataFrame:
+    """Arrival keys of each document with ``slots``, the numbers its quotes take up."""
+    longest = F.greatest(F.size("calls.strike"), F.size("puts.strike"), F.lit(0))
+    return docs.select("doc_id", "underlying", "trade_date", "captured_at",
+                       (longest.cast("long") * 2).alias("slots"))
 
-    One window per snapshot ranks its documents by arrival and carries the
-    snapshot's sorted document ids (a snapshot has one document per fetched
-    expiry, so the list is short); each document borrows the id at its
-    arrival rank.
-    """
-    snapshot = Window.partitionBy("underlying", "trade_date")
-    ranked = docs.select(
-        "doc_id",
-        F.row_number().over(snapshot.orderBy("captured_at", "doc_id")).alias("_arrival"),
-        F.array_sort(F.collect_list("doc_id").over(snapshot)).alias("_ids"))
-    return ranked.select("doc_id", F.element_at("_ids", F.col("_arrival")).alias("seq_doc"))
+
+def document_starts(lengths: DataFrame) -> DataFrame:
+    """(doc_id, start): the number before which all earlier documents of the day end."""
+    earlier = Window.partitionBy("trade_date").orderBy("underlying", "captured_at", "doc_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    day = F.datediff("trade_date", F.lit("1970-01-01").cast("date")).cast("long")
+    return lengths.select("doc_id", (day * NUMBERS_PER_DAY + F.coalesce(F.sum("slots").over(earlier), F.lit(0)))
+                          .alias("start"))
 
 
 def chain_rows(docs: DataFrame) -> DataFrame:
     """Every contract row of the given documents with its arrival keys
     (``captured_at``, ``doc_id``, ``side``, ``pos``) and typed fields."""
-    flat = flatten_chains(docs)
     side = F.when(F.col("cp") == "C", F.lit(_SIDE_RANK["C"])).otherwise(F.lit(_SIDE_RANK["P"]))
-    return flat.select(
+    return listed_quotes(docs).select("*", *quote_values()).select(
         "doc_id", "captured_at", side.alias("side"), "pos", "underlying",
         F.col("trade_date").alias("date"), "expiry", "strike", "cp", "bid", "ask",
         mid_price("bid", "ask").alias("mid"), "volume", "open_interest", "implied_vol")
@@ -66,16 +60,14 @@ def chain_rows(docs: DataFrame) -> DataFrame:
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Per contract (NULL strikes alike) the row that arrived first."""
     first = (Window.partitionBy("underlying", "date", "expiry", "cp", "strike")
-             .orderBy("captured_at", "doc_id", "side", "pos"))
+             .orderBy("captured_at", "doc_id", "pos", "side"))
     return rows.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
 
 
-def with_source_seq(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """Raw quote columns with ``source_seq`` built from the snapshot's documents."""
-    too_long = F.raise_error(F.lit(f"a chain side lists more than {2 ** POSITION_BITS} contracts"))
-    position = F.when(F.col("pos") < 2 ** POSITION_BITS, F.col("pos")).otherwise(too_long.cast("int"))
-    seq = (F.col("seq_doc") * (2 ** (POSITION_BITS + 1)) + position.cast("long") * 2 + F.col("side"))
-    return rows.join(document_sequence(docs), "doc_id").select(
+def with_source_seq(rows: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Raw quote columns with ``source_seq`` built from the documents' lengths."""
+    seq = F.col("start") + F.col("pos").cast("long") * 2 + F.col("side")
+    return rows.join(document_starts(lengths), "doc_id").select(
         seq.alias("source_seq"), *RAW_QUOTE_COLUMNS[1:])
 
 
@@ -87,7 +79,7 @@ def ingest_options(chains: DataFrame) -> DataFrame:
     alike) only the first arrival kept.
     """
     docs = current_documents(chains)
-    return with_source_seq(first_arrivals(chain_rows(docs)), docs)
+    return with_source_seq(first_arrivals(chain_rows(docs)), document_lengths(docs))
 
 
 def chosen_bar_batches(feed: DataFrame, as_of: dt.date) -> DataFrame:

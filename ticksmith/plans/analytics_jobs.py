@@ -12,6 +12,7 @@ from ticksmith.operators import continuity as c
 from ticksmith.operators import events as ev
 from ticksmith.operators import forecasting as fc
 from ticksmith.operators import option_analytics as oa
+from ticksmith.operators import risk
 from ticksmith.operators import signals as sg
 from ticksmith.operators import volatility as v
 from ticksmith.plans.bars_jobs import clean_bars
@@ -97,11 +98,29 @@ def volatility_regimes(spark: SparkSession, root: str, index: str = "QIDX") -> D
     return fc.volatility_regimes(_shared_returns(spark, root), index)
 
 
+def _impact(spark: SparkSession, root: str, returns: DataFrame, index: str) -> DataFrame:
+    return ev.event_impact(returns, ev.scheduled_events(tables.event_calendar(spark, root)), index)
+
+
 def event_impact(spark: SparkSession, root: str, index: str = "QIDX") -> DataFrame:
-    """Event windows around each symbol's split dates (the dated events the
-    stored tables carry), measured on clean-bar returns."""
-    return ev.event_impact(_shared_returns(spark, root), ev.split_events(tables.stock_splits(spark, root)),
-                           index)
+    """Abnormal returns, volatility and drawdowns around scheduled macro events and earnings."""
+    return _impact(spark, root, _shared_returns(spark, root), index)
+
+
+def event_reaction_comparison(spark: SparkSession, root: str, index: str = "QIDX") -> DataFrame:
+    """How strongly and how fast each symbol's price reacts to each kind of scheduled event."""
+    returns = _shared_returns(spark, root)
+    return ev.event_reactions(_impact(spark, root, returns, index), returns)
+
+
+def option_stress_test(spark: SparkSession, root: str) -> DataFrame:
+    """Value changes of every snapshot's open interest under shocks to spot and volatility."""
+    return risk.option_stress_test(clean_options_with_spot(spark, root))
+
+
+def monte_carlo_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's price risk over the next month from its latest volatility."""
+    return risk.monte_carlo_risk(ewma_volatility(spark, root))
 
 
 def ml_volatility_signals(spark: SparkSession, root: str) -> DataFrame:

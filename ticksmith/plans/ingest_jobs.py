@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticksmith import schemas
 from ticksmith.operators import ingest as ing
+from ticksmith.operators import quotes as q
 from ticksmith.operators.schema_ops import conform_schema as conform
 from ticksmith.sources import feeds, sinks, tables
 
@@ -24,13 +25,18 @@ def current_snapshot_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_options(spark: SparkSession, root: str) -> DataFrame:
-    return ing.ingest_options(tables.chain_feed(spark, root))
+    return ing.ingest_options(tables.chain_feed(spark, root, schemas.CHAIN_VALUES))
 
 
 def ingest_bars(spark: SparkSession, root: str, as_of="2025-12-31") -> DataFrame:
     return ing.ingest_bars(tables.bar_feed(spark, root), tables.exchange_holidays(spark, root), as_of)
 
 
+def daily_market_refresh(spark: SparkSession, root: str, as_of="2025-12-31") -> DataFrame:
+    """Clean quotes of every landed snapshot, priced by the bars landed up to ``as_of``."""
+    return q.clean_options(ingest_options(spark, root), ingest_bars(spark, root, as_of))
+
+
 def conform_schema(spark: SparkSession, root: str) -> DataFrame:
     """Landed bar lines forced onto the raw bar column list: batch columns
     dropped, order fixed, types cast."""
@@ -47,7 +53,7 @@ def run_ingest_options(spark: SparkSession, root: str, out: str) -> None:
     data; an empty snapshot records ``rows = 0`` only where nothing is
     stored. Bad values become NULLs, so one bad day never stops the others.
     """
-    chains = tables.chain_feed(spark, root)
+    chains = tables.chain_feed(spark, root, schemas.CHAIN_VALUES)
     raw = ing.ingest_options(chains)
     sinks.write_partitioned(raw, f"{out}/quotes", ["date", "underlying"],
                             ["expiry", "cp", "strike"])

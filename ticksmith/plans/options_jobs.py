@@ -83,8 +83,18 @@ def run_clean_options(spark: SparkSession, root: str, out: str,
     ``rejected/`` every dropped quote with its reasons. Reruns replace only
     their own partitions.
     """
-    raw = tables.option_quotes(spark, root)
-    bars = tables.daily_bars(spark, root)
+    store_clean_options(spark, tables.option_quotes(spark, root), tables.daily_bars(spark, root), out,
+                        requested)
+
+
+def store_clean_options(spark: SparkSession, raw: DataFrame, bars: DataFrame, out: str,
+                        requested: DataFrame | None = None) -> None:
+    """Clean the requested snapshots of ``raw`` into ``out``, as ``run_clean_options`` lays it out.
+
+    Raw quotes that were corrected later are applied by passing them alone: each of their
+    snapshots replaces its stored one, even where no quote survives, and no other is touched.
+    Snapshots whose raw quotes are all gone must be requested by name.
+    """
     if requested is not None:
         requested = requested.select("date", "underlying").distinct()
         raw = raw.join(requested, schemas.SNAPSHOT_KEY, "left_semi")

@@ -1,17 +1,14 @@
 -- Raw quotes from current chain documents: first arrival per contract.
--- source_seq = (id of the snapshot document at the same arrival rank) * 2^21 + position * 2 + side.
+-- source_seq: a range of 2^44 numbers per day, dealt to its documents in order of arrival.
 WITH docs AS (
   SELECT * FROM chain_feed
   WHERE CAST(timezone('America/New_York', captured_at) AS DATE) = trade_date
-), ranked AS (
-  SELECT doc_id, underlying, trade_date,
-         row_number() OVER (PARTITION BY underlying, trade_date ORDER BY captured_at, doc_id) AS arrival,
-         row_number() OVER (PARTITION BY underlying, trade_date ORDER BY doc_id) AS by_id
-  FROM docs
 ), seq AS (
-  SELECT a.doc_id, b.doc_id AS seq_doc
-  FROM ranked a JOIN ranked b ON a.underlying = b.underlying AND a.trade_date = b.trade_date
-                             AND a.arrival = b.by_id
+  SELECT doc_id, CAST(trade_date - DATE '1970-01-01' AS BIGINT) * 17592186044416 + coalesce(
+           sum(2 * greatest(coalesce(len(calls), 0), coalesce(len(puts), 0))) OVER (
+             PARTITION BY trade_date ORDER BY underlying, captured_at, doc_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start
+  FROM docs
 ), sides AS (
   SELECT doc_id, underlying, trade_date, expiry, 0 AS side, 'C' AS cp, unnest(calls) AS q,
          generate_subscripts(calls, 1) - 1 AS pos
@@ -21,7 +18,7 @@ WITH docs AS (
          generate_subscripts(puts, 1) - 1 AS pos
   FROM docs WHERE puts IS NOT NULL AND len(puts) > 0
 ), typed AS (
-  SELECT CAST(seq.seq_doc * 2097152 + s.pos * 2 + s.side AS BIGINT) AS source_seq,
+  SELECT CAST(seq.start + s.pos * 2 + s.side AS BIGINT) AS source_seq,
          s.underlying, s.trade_date AS date, TRY_CAST(substr(s.expiry, 1, 10) AS DATE) AS expiry,
          CASE WHEN regexp_matches(regexp_replace(q.strike, '^\s+|\s+$', '', 'g'), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(q.strike, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS strike, s.cp,
          CASE WHEN regexp_matches(regexp_replace(q.bid, '^\s+|\s+$', '', 'g'), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(q.bid, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS bid,

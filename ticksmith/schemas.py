@@ -66,23 +66,37 @@ HOLIDAYS = T.StructType([
     T.StructField("description", T.StringType()),
 ])
 
-# One provider quote inside a landed chain document; every field is text.
-PROVIDER_QUOTE = T.StructType([
-    T.StructField(name, T.StringType()) for name in (
-        "contractSymbol", "strike", "lastPrice", "bid", "ask", "volume",
-        "openInterest", "impliedVolatility", "inTheMoney")
-])
-
-CHAIN_FEED = T.StructType([
-    T.StructField("doc_id", T.LongType()),
+EVENTS = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("kind", T.StringType()),
     T.StructField("underlying", T.StringType()),
-    T.StructField("trade_date", T.DateType()),
-    T.StructField("expiry", T.StringType()),
-    T.StructField("captured_at", T.TimestampType()),
-    T.StructField("calls", T.ArrayType(PROVIDER_QUOTE)),
-    T.StructField("puts", T.ArrayType(PROVIDER_QUOTE)),
 ])
 
+# The fields used of a provider quote inside a landed chain document; every one is text.
+QUOTE_VALUES = ["strike", "bid", "ask", "volume", "openInterest", "impliedVolatility"]
+QUOTE_FIELDS = ["contractSymbol", *QUOTE_VALUES]
+
+
+def chain_documents(quote: T.DataType) -> T.StructType:
+    """Landed chain documents whose call and put lists hold quotes of the given type."""
+    return T.StructType([
+        T.StructField("doc_id", T.LongType()),
+        T.StructField("underlying", T.StringType()),
+        T.StructField("trade_date", T.DateType()),
+        T.StructField("expiry", T.StringType()),
+        T.StructField("captured_at", T.TimestampType()),
+        T.StructField("calls", T.ArrayType(quote)),
+        T.StructField("puts", T.ArrayType(quote)),
+    ])
+
+
+CHAIN_FEED = chain_documents(T.StructType([T.StructField(n, T.StringType()) for n in QUOTE_FIELDS]))
+# Without contract symbols, which are long and needed by no stored table.
+CHAIN_VALUES = chain_documents(T.StructType([T.StructField(n, T.StringType()) for n in QUOTE_VALUES]))
+# Quotes as maps keep whatever field names a provider uses.
+CHAIN_MAPS = chain_documents(T.MapType(T.StringType(), T.StringType()))
+
 BAR_FEED = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("underlying", T.StringType()),
@@ -98,4 +112,3 @@ BAR_FEED = T.StructType([
 ])
 
 SNAPSHOT_KEY = ["underlying", "date"]
-CONTRACT_KEY = ["underlying", "date", "expiry", "cp", "strike"]

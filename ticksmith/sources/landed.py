@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ticksmith import schemas
 from ticksmith.operators.schema_ops import canonical_bar_name, conform_schema
+from ticksmith.sources.feeds import unify_spellings
 from ticksmith.sources.sinks import path_exists
 
 
@@ -58,12 +59,13 @@ def read_provider_bars(spark: SparkSession, path: str, underlying: str | None =
 
 
 def read_chain_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Landed chain documents (JSON lines) with the chain schema. Lines that
-    cannot be parsed are dropped; documents missing a key field are too."""
-    docs = (spark.read.schema(schemas.CHAIN_FEED).option("mode", "PERMISSIVE")
+    """Landed chain documents (JSON lines) with the chain schema, whatever spelling of
+    its fields a provider uses. Lines that cannot be parsed are dropped; documents
+    missing a key field are too."""
+    docs = (spark.read.schema(schemas.CHAIN_MAPS).option("mode", "PERMISSIVE")
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]").json(path))
-    return docs.where(F.col("doc_id").isNotNull() & F.col("underlying").isNotNull()
-                      & F.col("trade_date").isNotNull() & F.col("captured_at").isNotNull())
+    return unify_spellings(docs.where(F.col("doc_id").isNotNull() & F.col("underlying").isNotNull()
+                                      & F.col("trade_date").isNotNull() & F.col("captured_at").isNotNull()))
 
 
 def read_raw_snapshots(spark: SparkSession, path: str) -> DataFrame:

@@ -44,9 +44,13 @@ def exchange_holidays(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "exchange_holidays", schemas.HOLIDAYS)
 
 
-def chain_feed(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "chain_feed", schemas.CHAIN_FEED)
+def chain_feed(spark: SparkSession, root: str, schema: T.StructType = schemas.CHAIN_FEED) -> DataFrame:
+    return read_table(spark, root, "chain_feed", schema)
 
 
 def bar_feed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "bar_feed", schemas.BAR_FEED)
+
+
+def event_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "event_calendar", schemas.EVENTS)

@@ -134,7 +134,8 @@ def stream_clean_options(spark: SparkSession, root: str) -> DataFrame:
 
 _DOCS = T.StructType([
     T.StructField("doc_id", T.LongType()), T.StructField("underlying", T.StringType()),
-    T.StructField("trade_date", T.DateType()), T.StructField("captured_at", T.TimestampType())])
+    T.StructField("trade_date", T.DateType()), T.StructField("captured_at", T.TimestampType()),
+    T.StructField("slots", T.LongType())])
 _ROWS = T.StructType([
     T.StructField("doc_id", T.LongType()), T.StructField("captured_at", T.TimestampType()),
     T.StructField("side", T.IntegerType()), T.StructField("pos", T.IntegerType()),
@@ -162,7 +163,7 @@ class ChainIngestUpsert:
         docs = ing.current_documents(batch)
         rows = ing.first_arrivals(ing.chain_rows(docs).select(*[f.name for f in _ROWS.fields]))
         _store(rows, f"{self.out}/rows", batch_id)
-        _store(docs.select(*[f.name for f in _DOCS.fields]), f"{self.out}/docs", batch_id)
+        _store(ing.document_lengths(docs), f"{self.out}/docs", batch_id)
         _store(stale, f"{self.out}/stale", batch_id)
 
 
@@ -181,7 +182,7 @@ def read_streamed_raw_quotes(spark: SparkSession, out: str) -> DataFrame:
 def stream_ingest_options(spark: SparkSession, root: str) -> DataFrame:
     """Stream every landed chain document of ``root`` into fresh raw snapshots."""
     work = new_work_folder(spark, "stream-ingest-options")
-    source = stream_table(spark, root, "chain_feed", schemas.CHAIN_FEED)
+    source = stream_table(spark, root, "chain_feed", schemas.CHAIN_VALUES)
     start_chain_ingest_stream(source, work, f"{work}/_checkpoint", available_now=True) \
         .awaitTermination()
     return read_streamed_raw_quotes(spark, work)
