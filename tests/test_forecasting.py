@@ -53,11 +53,12 @@ def test_forecast_scores_match_pandas(spark):
         full = ret.rolling(21).count() == 21
         hv = (ret.rolling(21).std() * np.sqrt(252)).where(full)
         sq = ret * ret
+        later = np.arange(len(ret)) / max(len(ret) - 1, 1) >= 0.5
         for h in (1, 21):
             ahead = sq[::-1].rolling(h).mean()[::-1].shift(-1)
             count = ret[::-1].rolling(h).count()[::-1].shift(-1)
             realized = np.sqrt(252 * ahead).where(count == h)
-            pair = pd.DataFrame({"f": hv, "r": realized}).dropna()
+            pair = pd.DataFrame({"f": hv, "r": realized})[later].dropna()
             errors[h].append(pair.f - pair.r)
     for h in (1, 21):
         e = pd.concat(errors[h])
@@ -65,7 +66,25 @@ def test_forecast_scores_match_pandas(spark):
         assert row.n == len(e)
         assert row.rmse == pytest.approx(float(np.sqrt((e * e).mean())), rel=1e-9)
         assert row.bias == pytest.approx(float(e.mean()), rel=1e-9, abs=1e-15)
-    assert {m for m, _ in got} == {"historical_21", "ewma", "har"}
+    assert {m for m, _ in got} == {"historical_21", "ewma", "har", "garch"}
+
+
+def test_fitted_forecasts_ignore_later_returns(spark):
+    # Made-up returns whose second half changes between two runs.
+    rng = np.random.default_rng(5)
+    calm = rng.normal(0, 0.01, 400)
+    wild = np.r_[calm[:300], rng.normal(0, 0.05, 100)]
+
+    def forecasts(series):
+        rows = [("S", dt.date(2023, 1, 1) + dt.timedelta(days=i), float(x)) for i, x in enumerate(series)]
+        panel = fc.forecast_panel(spark.createDataFrame(rows, "underlying string, date date, ret double"))
+        return {(r.model, r.horizon, r.date): r.forecast for r in panel.where(
+            "model in ('har', 'garch')").collect() if r.date < dt.date(2023, 1, 1) + dt.timedelta(days=299)}
+
+    first, second = forecasts(calm), forecasts(wild)
+    assert first and first.keys() == second.keys()
+    assert all(first[k] == pytest.approx(second[k], rel=1e-9) for k in first)
+    assert {m for m, _, _ in first} == {"har", "garch"}
 
 
 def test_regime_labels_follow_thresholds(spark):

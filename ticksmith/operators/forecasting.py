@@ -94,42 +94,72 @@ def _forward_realized(returns: DataFrame, horizon: int) -> F.Column:
     return F.when(full, F.sqrt(F.avg(F.col("ret") * F.col("ret")).over(ahead) * float(TRADING_DAYS)))
 
 
-def forecast_panel(returns: DataFrame, lam: float = 0.94,
-                   horizons: tuple[int, ...] = (1, 21)) -> DataFrame:
+GARCH_PATH_SCHEMA = "underlying string, date date, next_var double, long_var double, persistence double"
+
+
+def _garch_paths(min_obs: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.dropna(subset=["ret"]).sort_values("date")
+        known = pdf["ret"][pdf["past"]].to_numpy("float64")
+        if len(known) < min_obs or not np.any(known != 0):
+            return pdf.head(0).reindex(columns=["underlying", "date", "next_var", "long_var", "persistence"])
+        alpha, beta, _, _ = _fit_one(known)
+        variance = float(np.mean(known * known))
+        # The variance recursion is an exponentially weighted mean that starts at the long-run variance.
+        shocks = variance * (1 - alpha - beta) + alpha * pdf["ret"].to_numpy("float64") ** 2
+        path = pd.Series(np.r_[variance, shocks / (1 - beta)]).ewm(alpha=1 - beta, adjust=False).mean()
+        return pdf[["underlying", "date"]].assign(next_var=path.to_numpy()[1:], long_var=variance,
+                                                  persistence=alpha + beta)
+    return run
+
+
+def _garch_vol(horizon: int) -> F.Column:
+    """Volatility over the horizon: the variance decays from tomorrow's to its long-run level."""
+    p = F.col("persistence")
+    weight = (1 - F.pow(p, F.lit(horizon))) / (1 - p) / horizon
+    return F.sqrt((F.col("long_var") + (F.col("next_var") - F.col("long_var")) * weight) * float(TRADING_DAYS))
+
+
+def forecast_panel(returns: DataFrame, lam: float = 0.94, horizons: tuple[int, ...] = (1, 21),
+                   min_obs: int = 100) -> DataFrame:
     """Per symbol and date: each model's volatility forecast and the
     volatility realised over each horizon after that date, long format
     (underlying, date, model, horizon, forecast, realized).
 
     Models: ``historical_21`` (trailing 21-return volatility), ``ewma``
-    (lambda 0.94) and ``har`` (the symbol's in-sample HAR fit of next-day
-    variance, annualised). Each forecast is a flat volatility for every
-    horizon.
+    (lambda 0.94), ``har`` (next-day variance, annualised) and ``garch``. HAR
+    and GARCH are fitted on the first half of a symbol's dates, given ``min_obs``
+    observations there, and all models are compared on the second half alone.
     """
+    half = F.percent_rank().over(Window.partitionBy("underlying").orderBy("date")) < 0.5
+    marked = returns.select("underlying", "date", "ret", half.alias("past"))
     hv = v.historical_volatility(returns, (21,))
     ewma = v.ewma_volatility(returns, lam)
-    obs = v.har_observations(returns)
-    coefs = v.har_rv_fit(returns).select("underlying", "b0", "b_d", "b_w", "b_m")
+    coefs = v.har_rv_fit(marked.where("past").drop("past"), min_obs).select("underlying", "b0", "b_d", "b_w", "b_m")
     har_rv = (F.col("b0") + F.col("b_d") * F.col("rv_d") + F.col("b_w") * F.col("rv_w")
               + F.col("b_m") * F.col("rv_m"))
-    har = obs.join(coefs, "underlying").select(
+    har = v.har_observations(returns).join(coefs, "underlying").select(
         "underlying", "date",
         F.when(har_rv > 0, F.sqrt(har_rv * float(TRADING_DAYS))).alias("har"))
-    realized = returns.select("underlying", "date",
-                              *[_forward_realized(returns, h).alias(f"rv_{h}") for h in horizons])
-    wide = (realized.join(hv, ["underlying", "date"], "left").join(ewma, ["underlying", "date"], "left")
-            .join(har, ["underlying", "date"], "left"))
-    models = {"historical_21": "hv_21", "ewma": "ewma_vol", "har": "har"}
+    garch = marked.groupBy("underlying").applyInPandas(_garch_paths(min_obs), GARCH_PATH_SCHEMA).select(
+        "underlying", "date", *[_garch_vol(h).alias(f"garch_{h}") for h in horizons])
+    realized = marked.select("underlying", "date", "past",
+                             *[_forward_realized(returns, h).alias(f"rv_{h}") for h in horizons]).where("not past")
+    wide = realized
+    for forecasts in (hv, ewma, har, garch):
+        wide = wide.join(forecasts, ["underlying", "date"], "left")
     entries = F.array(*[
         F.struct(F.lit(m).alias("model"), F.lit(h).alias("horizon"), F.col(c).alias("forecast"),
                  F.col(f"rv_{h}").alias("realized"))
-        for m, c in models.items() for h in horizons])
+        for h in horizons for m, c in (("historical_21", "hv_21"), ("ewma", "ewma_vol"), ("har", "har"),
+                                       ("garch", f"garch_{h}"))])
     return wide.select("underlying", "date", F.inline(entries))
 
 
 def forecast_evaluation(returns: DataFrame) -> DataFrame:
     """Root mean squared error and bias (mean forecast minus realised) of
     each model's volatility forecasts, per model and horizon, over every
-    symbol-date with both a forecast and a realised value."""
+    scored symbol-date with both a forecast and a realised value."""
     panel = forecast_panel(returns).where(F.col("forecast").isNotNull() & F.col("realized").isNotNull())
     err = F.col("forecast") - F.col("realized")
     return panel.groupBy("model", "horizon").agg(

@@ -59,8 +59,9 @@ def check_errors(requested: DataFrame, clean_bars: DataFrame, quarantine: DataFr
                         F.concat(F.lit("clean bars rejected: "), F.col("_rejected")).alias("error"))),
         F.when(no_bars & F.col("_rejected").isNull(),
                F.struct(F.lit("spot_continuity").alias("check"), F.lit("no clean bars").alias("error"))),
-        F.when(no_rows, F.struct(F.lit("options_counts").alias("check"),
-                                 F.lit("no clean options").alias("error"))),
+        *[F.when(no_rows, F.struct(F.lit(check).alias("check"), F.lit("no clean options").alias("error")))
+          for check in ("options_counts", "moneyness_histogram", "missing_mid_matrix",
+                        "open_interest_by_expiry")],
         F.when(~no_rows & (F.col("_priced") == 0),
                F.struct(F.lit("moneyness_histogram").alias("check"),
                         F.lit("no spot for the snapshot date").alias("error"))),
@@ -102,7 +103,8 @@ def sanity_report(requested: DataFrame, clean_bars: DataFrame, quarantine: DataF
         "options_counts", _error("options_counts", "options_counts_error"),
         "parity", _error("put_call_parity", "parity_error"),
         "moneyness_histogram", _error("moneyness_histogram", "moneyness_histogram_error"),
-        "missing_mid_matrix", "open_interest_by_expiry")
+        "missing_mid_matrix", _error("missing_mid_matrix", "missing_mid_matrix_error"),
+        "open_interest_by_expiry", _error("open_interest_by_expiry", "open_interest_by_expiry_error"))
 
 
 def _error(check: str, name: str) -> Column:

@@ -6,9 +6,12 @@ splits) for returns, clean option quotes with their spot for the chains.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ticksmith.operators import continuity as c
+from ticksmith.operators import dashboard
 from ticksmith.operators import events as ev
 from ticksmith.operators import forecasting as fc
 from ticksmith.operators import option_analytics as oa
@@ -123,6 +126,16 @@ def monte_carlo_risk(spark: SparkSession, root: str) -> DataFrame:
     return risk.monte_carlo_risk(ewma_volatility(spark, root))
 
 
+def research_dashboard(spark: SparkSession, root: str, as_of="2025-12-31", index: str = "QIDX") -> DataFrame:
+    """Every symbol's latest estimates up to a day, with its next scheduled event."""
+    bars = clean_bars(spark, root).checkpoint(eager=True)
+    returns = c.daily_log_returns(bars).checkpoint(eager=True)
+    spread = oa.iv_rv_spread(oa.atm_term_structure(clean_options_with_spot(spark, root)),
+                             v.historical_volatility(returns))
+    events = ev.scheduled_events(tables.event_calendar(spark, root))
+    return dashboard.research_dashboard(bars, returns, spread, events, dt.date.fromisoformat(str(as_of)), index)
+
+
 def ml_volatility_signals(spark: SparkSession, root: str) -> DataFrame:
     """Train and test scores of the linear volatility signal over every
     symbol-day of the clean tables."""

@@ -82,3 +82,10 @@ def read_clean_snapshots(spark: SparkSession, path: str) -> DataFrame:
     if not path_exists(spark, path):
         raise FileNotFoundError(f"no clean snapshots at {path}")
     return spark.read.schema(schemas.CLEAN_QUOTES).parquet(path).select(*schemas.CLEAN_QUOTE_COLUMNS)
+
+
+def read_clean_bars(spark: SparkSession, path: str) -> DataFrame:
+    """Stored clean bars; a missing store is an error."""
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"no clean bars at {path}")
+    return spark.read.schema(schemas.BARS).parquet(path).select(*schemas.BAR_COLUMNS)
