@@ -46,6 +46,32 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert all(row.kept == (row.doc_id == row.component_id) for row in found)
 
 
+def test_links_within_a_large_family_of_one_template(spark):
+    """All texts are 0.70 alike, just below the threshold, and each has one partner at 0.79."""
+    template = " ".join(f"t{k}" for k in range(88))
+    rows = []
+    for pair in range(10_500):
+        shared = " ".join(f"p{pair}x{k}" for k in range(6))
+        rows += [(2 * pair + side, " ".join([template, shared, *(f"s{2 * pair + side}x{k}" for k in range(12))]))
+                 for side in (0, 1)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    assert [row for row in found if row.component_id != row.doc_id // 2 * 2] == []
+
+
+def test_groups_that_fill_blocks_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 300)
+    monkeypatch.setattr(near_dedup, "TILE", 4)
+    base = [f"w{k}" for k in range(60)]
+    rows = [(100 * family + k, " ".join([*base, *(f"f{family}x{n}" for n in range(12)), f"own{family}x{k}"]))
+            for family in range(3) for k in range(20)]
+    rows += [(900 + k, " ".join([*base, *(f"alone{k}x{n}" for n in range(16))])) for k in range(9)]
+    roots, _ = _components(rows)
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_dedup.near_duplicates(table, near_dedup.Forest(reach=2)).collect()
+    assert {row.doc_id: row.component_id for row in found} == roots
+
+
 def test_no_documents_and_documents_without_id(spark):
     kind = "doc_id long, text string"
     assert near_dedup.near_duplicates(spark.createDataFrame([], kind)).count() == 0

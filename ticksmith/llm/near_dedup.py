@@ -7,10 +7,12 @@ searched at greater depth without any setting. Two passes keep the work near lin
 
 1. In each order, every text proposes its most similar neighbour. Links are confirmed on
    the full sets and joined into groups.
-2. Neighbours that are still in different groups are then all compared, so that a text
-   whose best candidates failed keeps its other links.
+2. Texts that share a region but are still in different groups are then all compared, so
+   that a text whose best candidates failed keeps its other links. Regions beyond reach, such
+   as those of texts around one template, are cut into blocks, and every pair of blocks
+   is compared on the full sets.
 
-Two exact bounds (set sizes, parity of hashed counts) drop pairs that can't reach the
+Elsewhere, two exact bounds (set sizes, parity of hashed counts) drop pairs that can't reach the
 threshold before any full set is read.
 """
 
@@ -30,16 +32,17 @@ from ticksmith.llm.words import mix, shingle_set
 
 SIGNATURE = 64
 PARITY_BITS = 1024
+#: Shingles in a block of a large region, and texts of a block that are compared at once.
+BLOCK_SHINGLES, TILE = 1 << 20, 1024
 
 
 @dataclass(frozen=True)
 class Forest:
-    """``orders`` sorted orders; neighbours share at least ``depth`` leading values.
+    """``orders`` sorted orders; texts of a region share ``depth`` leading values.
 
     A pair with similarity s shares a region in some order with probability
     1 - (1 - s**depth)**orders: 0.99998 at 0.75. ``reach`` is how far along an order
-    texts are compared; in a region with more texts than that, only the longest common
-    prefixes lie within reach.
+    texts are compared; regions with more texts than that are compared in blocks.
     """
 
     shingle_words: int = 5
@@ -100,8 +103,8 @@ def _forest_rows(texts: DataFrame, forest: Forest) -> DataFrame:
         "region", F.xxhash64("order", F.expr(
             f"substring(signature, {4 * forest.depth} * order + 1, {4 * forest.depth})")))
     placed = placed.select("doc_id", "order", "region")
-    shared = placed.groupBy("region").count().where("count > 1").select("region")
-    return placed.join(shared, "region", "left_semi").join(texts, "doc_id").withColumn(
+    shared = placed.groupBy("region").agg(F.count("*").alias("region_size")).where("region_size > 1")
+    return placed.join(shared, "region").join(texts, "doc_id").withColumn(
         "rank", F.expr(f"substring(signature, {4 * forest.depth} * order + 1, 28)"))
 
 
@@ -166,16 +169,16 @@ def _pair_batch(one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
 
 
 def _candidates(rows: DataFrame, forest: Forest, every: bool) -> DataFrame:
-    ordered = rows.repartitionByRange("order", "rank", "doc_id").sortWithinPartitions(
-        "order", "rank", "doc_id")
+    if every:
+        ordered = rows.repartition("region").sortWithinPartitions("region", "doc_id")
+    else:
+        ordered = rows.repartitionByRange("order", "rank", "doc_id").sortWithinPartitions(
+            "order", "rank", "doc_id")
     return ordered.select("doc_id", "region", "n_shingles", "root", "signature", "parity").mapInArrow(
         _neighbours(forest, every), "a long, b long").where("a <> b").distinct()
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, forest: Forest) -> DataFrame:
-    """The pairs whose full sets reach the threshold."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-
+def _full_sets(documents: DataFrame, wanted: DataFrame, forest: Forest) -> DataFrame:
     def sets(batches):
         for batch in batches:
             found = [shingle_set(text.as_py(), forest.shingle_words).tobytes()
@@ -183,6 +186,12 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, forest: Forest) -> DataFr
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())],
                                              ["doc_id", "shingles"])
 
+    return saved(documents.join(wanted, "doc_id", "left_semi").select("doc_id", "text")
+                 .mapInArrow(sets, "doc_id long, shingles binary"), "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, documents: DataFrame, forest: Forest) -> DataFrame:
+    """The pairs whose full sets reach the threshold."""
     def check(batches):
         for batch in batches:
             linked = []
@@ -192,13 +201,93 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, forest: Forest) -> DataFr
                 linked.append(100 * common >= forest.percent * (len(one) + len(other) - common))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    full = saved(documents.join(wanted, "doc_id", "left_semi").select("doc_id", "text")
-                 .mapInArrow(sets, "doc_id long, shingles binary"), "shingle-sets")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    full = _full_sets(documents, wanted, forest)
     return (pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one")), "a")
             .join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("other")), "b")
             .select("a", "b", "one", "other").mapInArrow(check, "a long, b long"))
 
 
+def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each text of one list shares with each text of the other."""
+    sides = [(np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(text) for text in texts]))
+             for texts in (left, right)]
+    if left is right:
+        shared, texts_with = np.unique(sides[0][0], return_counts=True)
+        shared = shared[texts_with > 1]
+    else:
+        shared = np.intersect1d(sides[0][0], sides[1][0])
+    placed = []
+    for values, owner in sides:
+        at = np.searchsorted(shared, values)
+        known = at < len(shared)
+        known[known] = shared[at[known]] == values[known]
+        placed.append((owner[known], at[known]))
+    common = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(shared), 4096):
+        has = []
+        for texts, (owner, at) in zip((left, right), placed):
+            here = (at >= start) & (at < start + 4096)
+            has.append(np.zeros((len(texts), min(4096, len(shared) - start)), np.float32))
+            has[-1][owner[here], at[here] - start] = 1
+        common += has[0] @ has[1].T
+    return common.astype(np.int64)
+
+
+def _block_links(percent: int):
+    """Pairs of groups with a link between the texts of two blocks, or within one block."""
+
+    def run(table: pa.Table) -> pa.Table:
+        roots = table.column("root").to_numpy()
+        texts = [np.frombuffer(value.as_buffer(), np.uint64) for value in table.column("shingles")]
+        sizes = np.array([len(text) for text in texts])
+        first = table.column("first").to_numpy()
+        alone = first.all()
+        tiles = [[(rows[k:k + TILE], [texts[row] for row in rows[k:k + TILE]])
+                  for k in range(0, len(rows), TILE)] for rows in (np.flatnonzero(first), np.flatnonzero(~first))]
+        found = [np.empty((0, 2), np.int64)]
+        for place, (one, left) in enumerate(tiles[0]):
+            for other, right in tiles[0][place:] if alone else tiles[1]:
+                apart = roots[one][:, None] != roots[other]
+                if apart.any():
+                    common = _common(left, right)
+                    total = sizes[one][:, None] + sizes[other]
+                    i, j = np.nonzero(apart & (100 * common >= percent * (total - common)))
+                    found.append(np.unique(np.sort(np.stack([roots[one][i], roots[other][j]], 1)), axis=0))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pa.table({"a": pairs[:, 1], "b": pairs[:, 0]})
+
+    return run
+
+
+def _crowded_links(rows: DataFrame, documents: DataFrame, forest: Forest) -> DataFrame:
+    """Links between the groups of each region, from every two texts of different groups.
+
+    A group that fills blocks of its own is not compared with itself.
+    """
+    mixed = rows.groupBy("region").agg((F.min("root") < F.max("root")).alias("mixed")).where("mixed")
+    rows = saved(rows.join(mixed, "region", "left_semi").select("region", "doc_id", "root", "n_shingles"),
+                 "crowded")
+    groups = rows.groupBy("region", "root").agg(F.sum("n_shingles").alias("amount")).withColumn(
+        "owner", F.when(F.col("amount") >= BLOCK_SHINGLES, F.col("root").cast("string")).otherwise(""))
+    parts = groups.groupBy("region", "owner").agg(
+        F.ceil(F.sum("amount") / BLOCK_SHINGLES).cast("int").alias("parts"))
+    sized = groups.select("region", "root", "owner").join(parts, ["region", "owner"])
+    placed = rows.join(sized, ["region", "root"]).select("region", "doc_id", "root", F.concat_ws(
+        ":", "owner", F.pmod(F.xxhash64("doc_id"), "parts")).alias("block"))
+    blocks = parts.select("region", "owner", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias(
+        "part")).select("region", "owner", F.concat_ws(":", "owner", "part").alias("block"))
+    pairs = blocks.toDF("region", "owner", "one").join(
+        blocks.toDF("region", "other_owner", "other"), "region").where(
+        "one <= other and (owner <> other_owner or owner = '')").select(
+        "region", "one", "other", F.explode(F.array_distinct(F.array("one", "other"))).alias("block"))
+    compared = placed.join(pairs, ["region", "block"]).withColumn("first", F.expr("block = one"))
+    full = _full_sets(documents, rows.select("doc_id").distinct(), forest)
+    return compared.join(full, "doc_id").select(
+        "region", "one", "other", "root", "first", "shingles").groupBy("region", "one", "other").applyInArrow(
+        _block_links(forest.percent), "a long, b long").distinct()
+
+
 def near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """Group documents (doc_id, text) whose texts are alike, over chains of links.
 
@@ -219,8 +308,11 @@ def near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFram
     groups = components(links)
     placed = rows.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "root", F.coalesce("root", "doc_id"))
-    rest = saved(_candidates(placed, forest, True).join(tried, ["a", "b"], "left_anti"), "others")
+    crowded = F.col("region_size") > forest.reach + 1
+    rest = saved(_candidates(placed.where(~crowded), forest, True).join(tried, ["a", "b"], "left_anti"), "others")
     more = saved(_confirmed(rest, known, forest), "links")
+    if not rows.where(crowded).isEmpty():
+        more = more.unionByName(saved(_crowded_links(placed.where(crowded), known, forest), "links"))
     if not more.isEmpty():
         groups = components(groups.toDF("a", "b").unionByName(more))
     by_digest = texts.select("digest", F.col("doc_id").alias("node")).join(groups, "node", "left").select(
