@@ -161,6 +161,21 @@ def test_surrogates_keep_form_and_coreference(spark):
     assert by_id[5] is None and by_id[6] == "" and len(out) == len(rows)
 
 
+def test_formats_of_phone_numbers_and_addresses(spark):
+    # All numbers and addresses are made up for the test.
+    private = ["+14155550123", "06 12 34 56 78", "+33 6 12 34 56 78", "0612345678", "0033 6 12 34 56 78",
+               "030 1234567", "612 34 56 78", "91 123 45 67", "+49 (0)30 123456", "2001:db8::8a2e:370:7334",
+               "2001:0DB8:0:0:0:0:0:1", "::1", "fe80::", "::ffff:192.0.2.1"]
+    plain = ["at 12:30:45", "std::vector", "60 70 80 90", "in 2024, 1500 of 20000", "a::b"]
+    texts = spark.createDataFrame(list(enumerate(f"x {part}, y" for part in private + plain)),
+                                  "doc_id long, text string")
+    found = {row.doc_id: row for row in surrogates.replace_personal_data(texts, "k").collect()}
+    for k, part in enumerate(private):
+        assert found[k].n_entities == 1 and part not in found[k].text, part
+        assert re.fullmatch(r"x [+()/ .:0-9A-Fa-f-]+, y", found[k].text), found[k].text
+    assert [found[len(private) + k].text for k in range(len(plain))] == [f"x {part}, y" for part in plain]
+
+
 def test_entities_whose_surrogates_collide_are_told_apart(spark, monkeypatch):
     monkeypatch.setattr(surrogates, "SYLLABLES", {"Latin": ("bd", "a"), "Cyrillic": ("б", "а"), "Greek": ("β", "α")})
     people = [f"Mr. {first}{second}er" for first in "BCDFG" for second in "aei"]

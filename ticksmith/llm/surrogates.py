@@ -17,13 +17,19 @@ _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 PATTERNS = {
     "email": r"[\p{L}\p{N}_%+-]{1,64}+(?:\.[\p{L}\p{N}_%+-]{1,64}+){0,8}+"
              r"@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}",
+    "ipv6": r"(?=[A-Fa-f:]*[0-9])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+            r"|(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?)"
+            r"(?:(?:\.[0-9]{1,3}){3})?(?![\p{L}\p{N}:])",
     "ip": r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}" + _END,
     "secret": r"(?:(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[0-9A-Za-z]{32,}"
               r"|(?:sk|pk|ghp|AKIA)[-_]?[0-9A-Za-z_-]{16,})" + _END,
     "iban": r"[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?" + _END,
     "card": r"[0-9](?:[ -]?[0-9]){12,18}" + _END,
     "national_id": r"[0-9]{3}-[0-9]{2}-[0-9]{4}" + _END,
-    "phone": r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{1,4}\)|[0-9]{2,4})[ .-][0-9]{2,4}[ .-][0-9]{3,4}(?:[ .-]?[0-9]{2,4})?" + _END,
+    "phone": r"(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{1,4}\)|[0-9]{2,4})[ .-][0-9]{2,4}[ .-][0-9]{3,4}(?:[ .-]?[0-9]{2,4})?"
+             r"|(?:\+|00(?=[1-9][0-9]{0,2}[ .-]))[1-9](?:[ .()/-]{0,2}[0-9]){6,14}"
+             r"|0[1-9](?:[ .-]?[0-9]{2}){4}|0[1-9][0-9]{1,3}(?:[ .-][0-9]{2}){3,4}|0[1-9][0-9]{1,3}[ /-][0-9]{5,8}"
+             r"|[6-9][0-9]{2}(?:[ .-][0-9]{2}){3}|[89][0-9][ .-][0-9]{3}(?:[ .-][0-9]{2}){2})" + _END,
     "name": r"(?:Mr|Mrs|Ms|Miss|Sir|Madam|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sra?|Господин|Госпожа|Κύριος|Κυρία)"
             r"\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+){0,2}",
 }
@@ -83,7 +89,8 @@ def _core(key: str, kind: Column, identity: Column, script: Column, attempt: Col
     seed = F.concat_ws("|", F.lit(key), kind, attempt.cast("string"), identity)
     return _let(F.sha2(seed.cast("binary"), 512), lambda stream: F.when(
         kind == "name", _surname(script, stream)).when(kind == "ip", F.concat_ws(
-            ".", *(F.pmod(_byte(stream, F.lit(k)), F.lit(254)) + 1 for k in range(4)))).otherwise(
+            ".", *(F.pmod(_byte(stream, F.lit(k)), F.lit(254)) + 1 for k in range(4)))).when(
+        kind == "ipv6", F.concat_ws(":", *(F.substring(stream, 4 * k + 1, 4) for k in range(8)))).otherwise(
         _characters_mapped(kind, identity, stream)))
 
 
