@@ -161,6 +161,15 @@ def test_surrogates_keep_form_and_coreference(spark):
     assert by_id[5] is None and by_id[6] == "" and len(out) == len(rows)
 
 
+def test_people_who_share_a_surname_stay_different(spark):
+    people = [f"Mr. {first}{rest} Smith" for first in "BCDFG" for rest in ("ob", "al", "enno", "urt")]
+    texts = spark.createDataFrame(list(enumerate(people + people)), "doc_id long, text string")
+    found = {row.doc_id: row.text for row in surrogates.replace_personal_data(texts, "k").collect()}
+    assert len(set(found.values())) == len(people)
+    assert all(found[k] == found[k + len(people)] for k in range(len(people)))
+    assert len({text.split()[-1] for text in found.values()}) == 1
+
+
 def test_formats_of_phone_numbers_and_addresses(spark):
     # All numbers and addresses are made up for the test.
     private = ["+14155550123", "06 12 34 56 78", "+33 6 12 34 56 78", "0612345678", "0033 6 12 34 56 78",

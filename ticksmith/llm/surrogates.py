@@ -36,7 +36,7 @@ PATTERNS = {
 ENTITY = _START + "(?:" + "|".join(PATTERNS.values()) + ")"
 FEMALE = r"^(?:Mrs|Ms|Miss|Madam|Frau|Madame|Mme|Señora|Sra|Госпожа|Κυρία)"
 TITLE = r"^[\p{L}]+\.? "
-#: Given names that surrogates use, by script and gender.
+#: Given names that surrogates use, by script and gender; once taken, a built part is added.
 GIVEN_NAMES = {
     ("Latin", "female"): ["Alma", "Clara", "Eva", "Ida", "Laura", "Maria", "Nora", "Sara"],
     ("Latin", "male"): ["Adam", "Daniel", "Emil", "Hugo", "Leo", "Martin", "Oscar", "Simon"],
@@ -65,6 +65,16 @@ def _identity(entity: Column, kind: Column) -> Column:
         kind.isin("card", "iban", "national_id", "phone"), bare).otherwise(entity))
 
 
+def _given(entity: Column, word: Column) -> Column:
+    """A given name as an entity of its own, told apart by gender."""
+    return F.struct(F.lit("given").alias("kind"), F.concat(F.lower(word), F.when(
+        entity.rlike(FEMALE), "|female").otherwise("|male")).alias("identity"), _script(entity).alias("script"))
+
+
+def _name_words(entity: Column) -> Column:
+    return F.split(F.regexp_replace(entity, TITLE, ""), " ")
+
+
 def _byte(stream: Column, place: Column) -> Column:
     """The byte of a hexadecimal stream at a place, over and over from its start."""
     at = F.pmod(place, F.lit(64)) * 2 + 1
@@ -88,7 +98,8 @@ def _core(key: str, kind: Column, identity: Column, script: Column, attempt: Col
     """The surrogate of an identity, before it takes on a mention's punctuation and case."""
     seed = F.concat_ws("|", F.lit(key), kind, attempt.cast("string"), identity)
     return _let(F.sha2(seed.cast("binary"), 512), lambda stream: F.when(
-        kind == "name", _surname(script, stream)).when(kind == "ip", F.concat_ws(
+        kind == "name", _surname(script, stream)).when(
+        kind == "given", _given_name(identity, script, stream, attempt)).when(kind == "ip", F.concat_ws(
             ".", *(F.pmod(_byte(stream, F.lit(k)), F.lit(254)) + 1 for k in range(4)))).when(
         kind == "ipv6", F.concat_ws(":", *(F.substring(stream, 4 * k + 1, 4) for k in range(8)))).otherwise(
         _characters_mapped(kind, identity, stream)))
@@ -103,6 +114,17 @@ def _surname(script: Column, stream: Column) -> Column:
     return name
 
 
+def _given_name(identity: Column, script: Column, stream: Column, attempt: Column) -> Column:
+    name = F.lit("")
+    for (alphabet, gender), names in GIVEN_NAMES.items():
+        listed = F.element_at(F.array(*(F.lit(name.lower()) for name in names)),
+                              F.pmod(_byte(stream, F.lit(20)), F.lit(len(names))) + 1)
+        built = F.concat(listed, F.when(attempt > 0, F.concat(F.lit("-"), _surname(script, stream))).otherwise(""),
+                         F.lit("|" + gender))
+        name = F.when((script == alphabet) & identity.endswith("|" + gender), built).otherwise(name)
+    return name
+
+
 def _characters_mapped(kind: Column, identity: Column, stream: Column) -> Column:
     """Digits become digits, letters letters (hexadecimal ones stay so); an email keeps its last label."""
     letters = F.when(identity.rlike("^[0-9a-f]+$"), F.lit(6)).otherwise(F.lit(26))
@@ -121,7 +143,7 @@ def _script(entity: Column) -> Column:
         entity.rlike(r"\p{IsGreek}$"), "Greek").otherwise("Latin")
 
 
-def _worn(core: Column, entity: Column, kind: Column, key: str) -> Column:
+def _worn(core: Column, entity: Column, kind: Column, core_of) -> Column:
     """A surrogate with the punctuation, letter case, title and given names of its mention."""
     marked = F.transform(_characters(entity), lambda char: F.struct(
         char.alias("char"), char.rlike("[0-9A-Za-z]").alias("slot")))
@@ -130,17 +152,11 @@ def _worn(core: Column, entity: Column, kind: Column, key: str) -> Column:
                            F.concat(done["text"], F.when(mark["slot"], F.substr(core, done["at"], F.lit(1)))
                                     .otherwise(mark["char"])).alias("text"),
                            (done["at"] + mark["slot"].cast("int")).alias("at")))["text"]
-    words = F.split(F.regexp_replace(entity, TITLE, ""), " ")
-    given = F.lit("")
-    for (script, gender), names in GIVEN_NAMES.items():
-        fits = (_script(entity) == script) & (entity.rlike(FEMALE) == F.lit(gender == "female"))
-        given = F.when(fits, F.array_join(F.transform(
-            F.slice(words, F.lit(1), F.size(words) - 1), lambda word: F.element_at(
-                F.array(*map(F.lit, names)),
-                (F.pmod(F.xxhash64(F.lit(key), F.lower(word)), F.lit(len(names))) + 1).cast("int"))),
-            " ")).otherwise(given)
-    name = F.concat(F.regexp_extract(entity, TITLE, 0), F.when(F.size(words) > 1, F.concat(given, F.lit(" ")))
-                    .otherwise(""), F.initcap(core))
+    words = _name_words(entity)
+    given = F.transform(F.slice(words, F.lit(1), F.size(words) - 1), lambda word: F.array_join(F.transform(
+        F.split(F.substring_index(core_of(_given(entity, word)), "|", 1), "-"), F.initcap), "-"))
+    name = F.concat(F.regexp_extract(entity, TITLE, 0),
+                    F.array_join(F.concat(given, F.array(F.initcap(core))), " "))
     spaced = F.when(kind.isin("card", "iban", "national_id", "phone"), laid).otherwise(core)
     upper = (F.upper(entity) == entity) & (F.lower(entity) != entity)
     return F.when(kind == "name", name).when(upper, F.upper(spaced)).otherwise(spaced)
@@ -180,8 +196,12 @@ def replace_personal_data(documents: DataFrame, key: str, text: str = "text") ->
     found = F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
     described = lambda entity: _let(_type_of(entity), lambda kind: F.struct(
         kind.alias("kind"), _identity(entity, kind).alias("identity"), _script(entity).alias("script")))
-    mentions = saved(documents.select("doc_id", F.explode(F.array_distinct(found)).alias("entity")).select(
-        "doc_id", described(F.col("entity")).alias("about")).select("doc_id", "about.*"), "mentions")
+    mentions = documents.select("doc_id", F.explode(F.array_distinct(found)).alias("entity")).select(
+        "doc_id", "entity", described(F.col("entity")).alias("about"))
+    words = _name_words(F.col("entity"))
+    given = F.when(F.col("about.kind") == "name", F.transform(
+        F.slice(words, F.lit(1), F.size(words) - 1), lambda word: _given(F.col("entity"), word))).otherwise(F.array_remove(F.array("about"), F.col("about")))
+    mentions = saved(mentions.select("doc_id", F.explode(F.concat(F.array("about"), given)).alias("about")).select("doc_id", "about.*"), "mentions")
     again = saved(_collisions(mentions, key), "collisions")
     attempts = F.lit(None).cast("map<string,int>")
     if not again.isEmpty():
@@ -192,11 +212,14 @@ def replace_personal_data(documents: DataFrame, key: str, text: str = "text") ->
                                    "left")
         attempts = F.col("__attempts")
 
+    def core_of(about: Column) -> Column:
+        return _let(about, lambda known: _core(
+            key, known["kind"], known["identity"], known["script"], F.coalesce(F.element_at(
+                attempts, F.concat_ws("|", known["kind"], known["identity"])), F.lit(0))))
+
     def surrogate(entity: Column) -> Column:
         return _let(described(entity), lambda about: _let(
-            _core(key, about["kind"], about["identity"], about["script"], F.coalesce(F.element_at(
-                attempts, F.concat_ws("|", about["kind"], about["identity"])), F.lit(0))),
-            lambda core: _worn(core, entity, about["kind"], key)))
+            core_of(about), lambda core: _worn(core, entity, about["kind"], core_of)))
 
     rewritten = _let(found, lambda entities: F.struct(
         F.when(F.size(entities) > 0, F.array_join(F.zip_with(
