@@ -104,6 +104,15 @@ def test_languages_of_held_out_texts(spark, documents):
     assert language_id.fit(texts.limit(0)) == (None, [])
 
 
+def test_rare_languages_are_learnt(spark):
+    rare = {f"rare{k}": f"{letter * 3} {letter * 5} " for k, letter in enumerate("qxzjv")}
+    rows = [(k, f"the thing and where {k}", "common") for k in range(4_000)]
+    rows += [(5_000 + k, words * 9 + str(k), lang) for lang, words in rare.items() for k in range(12)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    _, names = language_id.fit(texts, sample_rows=60)
+    assert names == ["common", *rare]
+
+
 def test_budget_is_met_exactly_where_sizes_allow():
     random = np.random.default_rng(3)
     counts = {int(size): int(n) for size, n in zip(random.integers(1, 900, 300), random.integers(1, 9, 300))}

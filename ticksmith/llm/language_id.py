@@ -14,17 +14,23 @@ WINDOW = 256
 _LETTER = re.compile(r"[^\W\d_]")
 
 
-def fit(labelled: DataFrame, sample_rows: int = 6000) -> tuple[ByteCnn | None, list[str]]:
+def fit(labelled: DataFrame, sample_rows: int = 6000,
+        least_rows: int = 200) -> tuple[ByteCnn | None, list[str]]:
     """Learn the values of ``lang`` from rows (doc_id, text, lang).
 
     About ``sample_rows`` texts are used, chosen by a hash and thus the same ones at each run,
-    each by up to 2,000 of its characters. Rows without text or language are left out; without
+    each by up to 2,000 of its characters. Each language has its share of them, but about
+    ``least_rows`` or all of its texts at least, so that rare languages are learnt too. Rows without text or language are left out; without
     any labelled row there is no network, and every text is ``und``.
     """
-    usable = labelled.where("text <> '' and lang is not null")
-    share = min(1.0, sample_rows / max(1, usable.count()))
+    usable = labelled.where("text <> '' and lang is not null").select("doc_id", "text", "lang")
+    counts = usable.groupBy("lang").count().collect()
+    share = min(1.0, sample_rows / max(1, sum(row["count"] for row in counts)))
+    limits = usable.sparkSession.createDataFrame(
+        [(row.lang, int(min(1.0, max(share, least_rows / row["count"])) * (1 << 30))) for row in counts],
+        "lang string, limit long")
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30))
-    rows = usable.where(place < int(share * (1 << 30))).select(
+    rows = usable.join(F.broadcast(limits), "lang").where(place < F.col("limit")).select(
         place.alias("place"), F.substring("text", 1, 2000).alias("text"), "lang").collect()
     rows.sort(key=lambda row: (row.place, row.lang, row.text))
     names = sorted({row.lang for row in rows})
