@@ -6,10 +6,11 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ticksmith.llm import (bpe, html_text, language_id, mixing, near_dedup, quality_classifier,
-                           quality_rules, surrogates, top_k, warc)
+from ticksmith.llm import (bpe, html_text, language_id, mixing, near_dedup, packing, quality_classifier,
+                           quality_rules, resampling, spelling, surrogates, top_k, warc)
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def rank_path() -> str:
@@ -87,3 +88,20 @@ def private_data_replaced(spark: SparkSession, root: str) -> DataFrame:
     """Every document with surrogates in the place of personal data and secrets."""
     return surrogates.replace_personal_data(_table(spark, root, "documents").select("doc_id", "text"),
                                             surrogate_key())
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Place every document's tokens in as few sequences of 2048 tokens as can be."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = packing.cut_documents(_table(spark, root, "documents"), path, 2048)
+    return packing.pack(pieces.drop("token_ids"), 2048)
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Frequent words with the forms they are variants of; every 199th word and document has a planted slip."""
+    return spelling.spelling_variants(_table(spark, root, "documents"), damage_every=199)
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark."""
+    return resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
