@@ -12,6 +12,7 @@ from conftest import sf_dir
 from compare import rows_of_spark
 from ticksmith import schemas
 from ticksmith.plans import bars_jobs, ingest_jobs, options_jobs
+from ticksmith.sources import landed
 
 
 def _sorted_rows(df):
@@ -25,12 +26,14 @@ def test_clean_options_store_is_partitioned_ordered_and_rerunnable(spark, workdi
     options_jobs.run_clean_options(spark, root, out)
     first = _sorted_rows(options_jobs.read_clean_options(spark, out))
     assert first == _sorted_rows(options_jobs.clean_options(spark, root))
-    day_dirs = [d for d in os.listdir(os.path.join(out, "options")) if d.startswith("date=")]
+    data = os.path.join(out, "options", "data")
+    write = os.path.join(data, os.listdir(data)[0])
+    day_dirs = [d for d in os.listdir(write) if d.startswith("date=")]
     assert day_dirs and all(
         n.startswith("underlying=") for d in day_dirs
-        for n in os.listdir(os.path.join(out, "options", d)) if not n.startswith((".", "_")))
+        for n in os.listdir(os.path.join(write, d)) if not n.startswith((".", "_")))
     # Files inside a partition are ordered by expiry, side and strike.
-    some_dir = os.path.join(out, "options", day_dirs[0])
+    some_dir = os.path.join(write, day_dirs[0])
     part = os.path.join(some_dir, sorted(os.listdir(some_dir))[0])
     for name in os.listdir(part):
         if name.endswith(".parquet"):
@@ -39,7 +42,7 @@ def test_clean_options_store_is_partitioned_ordered_and_rerunnable(spark, workdi
             assert keys == sorted(keys)
     options_jobs.run_clean_options(spark, root, out)
     assert _sorted_rows(options_jobs.read_clean_options(spark, out)) == first
-    manifest = spark.read.parquet(os.path.join(out, "manifest"))
+    manifest = options_jobs.read_clean_manifest(spark, out)
     assert _sorted_rows(manifest.select("date", "underlying", "rows")) == \
         _sorted_rows(options_jobs.partition_manifest(spark, root).select("date", "underlying", "rows"))
     summary = spark.read.json(os.path.join(out, "summary"))
@@ -73,7 +76,8 @@ def test_rerun_replaces_a_snapshot_of_which_no_quote_is_left(spark, workdir):
     options_jobs.run_clean_options(spark, changed, out)
     after = options_jobs.read_clean_options(spark, out)
     assert after.where(here).count() == 0 and _sorted_rows(after) == others
-    assert spark.read.parquet(f"{out}/manifest").where(here).first()["rows"] == 0
+    assert options_jobs.read_clean_manifest(spark, out).where(here).first()["rows"] == 0
+    assert _sorted_rows(landed.read_clean_snapshots(spark, f"{out}/options")) == others
     assert spark.read.json(f"{out}/summary").where(
         (F.col("date") == str(gone["date"])) & (F.col("underlying") == gone["underlying"])).first()["rows_out"] == 0
 
@@ -87,7 +91,7 @@ def test_clean_bars_strict_mode_fails_and_quarantine_mode_writes(spark, workdir)
     out = os.path.join(workdir, "bars")
     quarantine = bars_jobs.run_clean_bars(spark, root, out, on_error="quarantine")
     assert quarantine.count() > 0
-    stored = spark.read.schema(schemas.BARS).parquet(os.path.join(out, "bars")).select(*schemas.BAR_COLUMNS)
+    stored = landed.read_clean_bars(spark, os.path.join(out, "bars"))
     assert _sorted_rows(stored) == _sorted_rows(bars_jobs.clean_bars(spark, root))
     manifest = spark.read.parquet(os.path.join(out, "manifest"))
     assert _sorted_rows(manifest.select("underlying", "rows", "min_date", "max_date")) == \
@@ -104,7 +108,8 @@ def test_ingest_store_survives_empty_reingest(spark, workdir):
     first = _sorted_rows(stored)
     assert first == _sorted_rows(ingest_jobs.ingest_options(spark, root))
     manifest = spark.read.parquet(os.path.join(out, "manifest"))
-    assert manifest.where("rows = 0").count() >= 0
+    requested = spark.read.parquet(f"{root}/chain_feed.parquet").select("underlying", "trade_date").distinct()
+    assert manifest.count() == requested.count() > 0
     # A landing folder holding only stale captures (made-up late timestamps) re-ingests nothing.
     landing = os.path.join(workdir, "landing")
     os.makedirs(landing)

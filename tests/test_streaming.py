@@ -134,20 +134,20 @@ def test_resumed_clean_run_equals_one_run(spark, workdir):
     out = os.path.join(workdir, "clean")
     assert options_jobs.run_clean_options_resumable(spark, root, out, days_per_step=3, max_steps=1) == 1
     # An attempt cut short after writing data for the next days but before
-    # its manifest: the stored partitions hold doubled rows.
+    # its record: the written rows are doubled.
     raw = tables.option_quotes(spark, root)
     pending = sorted(r["date"] for r in raw.select("date").distinct().collect())[3:6]
     from pyspark.sql import functions as F
     partial = q.clean_options(raw.where(F.col("date").isin(pending)), tables.daily_bars(spark, root))
     from ticksmith.sources import sinks
-    sinks.write_partitioned(partial.unionAll(partial), f"{out}/options", ["date", "underlying"])
+    sinks.write_sorted(partial.unionAll(partial), f"{out}/options/data/write=stopped", ["date", "underlying"])
     options_jobs.run_clean_options_resumable(spark, root, out, days_per_step=3)
     assert options_jobs.run_clean_options_resumable(spark, root, out, days_per_step=3) == 0
     _same(options_jobs.read_clean_options(spark, out), options_jobs.clean_options(spark, root))
     summary = spark.read.parquet(f"{out}/summary")
     assert summary.count() == summary.select("date", "underlying").distinct().count() \
         == raw.select("date", "underlying").distinct().count()
-    manifest = spark.read.parquet(f"{out}/manifest")
+    manifest = options_jobs.read_clean_manifest(spark, out)
     _same(manifest.select("date", "underlying", "rows"),
           options_jobs.partition_manifest(spark, root).select("date", "underlying", "rows"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ticksmith.operators import bars as b
 from ticksmith.operators import calendar as cal
 from ticksmith.operators import continuity as c
-from ticksmith.sources import sinks, tables
+from ticksmith.sources import landed, tables, versions
 
 
 def _calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -79,19 +79,24 @@ class RejectedSymbols(RuntimeError):
 
 def run_clean_bars(spark: SparkSession, root: str, out: str, mode: str = "backward",
                    on_error: str = "raise", start=None, end=None) -> DataFrame:
-    """Clean every symbol's bars and store them below ``out``.
-
-    ``bars/`` clean bars partitioned by underlying (only processed symbols
-    are replaced); ``manifest/`` rows, columns and date range per symbol;
-    ``quarantine/`` rejected symbols with reasons; ``adj_close_audit/`` the
-    provider adjusted-close audit, recorded and never fatal. By default
-    (``on_error='raise'``) any rejected symbol fails the run once the
-    quarantine is written; ``on_error='quarantine'`` stores the accepted symbols and
-    reports the rest. ``start`` and ``end`` set explicit bounds for every
-    symbol. Returns the quarantine table.
+    """Clean every symbol's bars of a dataset root and store them, as ``store_clean_bars`` does."""
+    return store_clean_bars(tables.daily_bars(spark, root), tables.stock_splits(spark, root),
+                            _calendar(spark, root), out, mode, on_error, start, end)
+
+
+def store_clean_bars(raw: DataFrame, splits: DataFrame, calendar: DataFrame, out: str, mode: str = "backward",
+                     on_error: str = "raise", start=None, end=None) -> DataFrame:
+    """Clean the bars of every symbol in ``raw`` and store them below ``out``.
+
+    ``bars/`` clean bars by underlying: exactly the symbols of ``raw`` are replaced, and
+    those rejected now lose their stored bars; ``manifest/`` rows, columns and date range
+    per stored symbol; ``quarantine/`` rejected symbols with reasons; ``adj_close_audit/``
+    the provider adjusted-close audit, recorded and never fatal. By default
+    (``on_error='raise'``) any rejected symbol fails the run once the quarantine is
+    written, before any bar is; ``on_error='quarantine'`` stores the accepted symbols and
+    reports the rest. ``start`` and ``end`` set explicit bounds for every symbol. Returns
+    the quarantine table.
     """
-    raw = tables.daily_bars(spark, root)
-    calendar = _calendar(spark, root)
     quarantine = b.bar_quarantine(raw, calendar, start, end).checkpoint(eager=True)
     if on_error not in ("quarantine", "raise"):
         raise ValueError("on_error must be 'quarantine' or 'raise'")
@@ -101,11 +106,9 @@ def run_clean_bars(spark: SparkSession, root: str, out: str, mode: str = "backwa
         detail = ", ".join(f"{r['underlying']} ({r['reason']})" for r in quarantine.limit(20).collect())
         raise RejectedSymbols(f"{rejected} symbols fail the bar gates, all listed in {out}/quarantine, "
                               f"among them {detail}")
-    clean = b.clean_bars(raw, tables.stock_splits(spark, root), calendar, mode, start, end)
-    sinks.write_partitioned(clean, f"{out}/bars", ["underlying"], ["date"])
-    stored = spark.read.schema(clean.schema).parquet(f"{out}/bars").select(*clean.columns)
-    sinks.merge_manifest(spark, f"{out}/manifest", b.bar_manifest(
-        stored.join(clean.select("underlying").distinct(), "underlying", "left_semi")),
-        ["underlying"])
+    versions.replace(b.clean_bars(raw, splits, calendar, mode, start, end), f"{out}/bars", ["underlying"], ["date"],
+                     raw.select("underlying"))
+    b.bar_manifest(landed.read_clean_bars(raw.sparkSession, f"{out}/bars")).write.mode("overwrite").parquet(
+        f"{out}/manifest")
     b.adj_close_audit(raw).write.mode("overwrite").parquet(f"{out}/adj_close_audit")
     return quarantine

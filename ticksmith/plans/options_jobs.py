@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from ticksmith import schemas
 from ticksmith.operators import chain_checks as cc
 from ticksmith.operators import quotes as q
-from ticksmith.operators.schema_ops import conform_schema
 from ticksmith.session import new_work_folder
-from ticksmith.sources import sinks, tables
+from ticksmith.sources import sinks, tables, versions
 
 
 def clean_options(spark: SparkSession, root: str) -> DataFrame:
@@ -56,32 +55,16 @@ def partition_manifest(spark: SparkSession, root: str) -> DataFrame:
     return q.clean_partition_manifest(clean, q.snapshot_keys(raw))
 
 
-def _clear_emptied(spark: SparkSession, out: str, summary: DataFrame) -> None:
-    """Replace stored snapshots of which no quote is left by one row without contract.
-
-    Overwriting by partition needs a row to replace a partition at all;
-    ``read_clean_options`` leaves such rows out.
-    """
-    if not sinks.path_exists(spark, f"{out}/options"):
-        return
-    none_left = summary.where("rows_out = 0").select(*schemas.SNAPSHOT_KEY)
-    emptied = read_clean_options(spark, out).select(*schemas.SNAPSHOT_KEY).distinct().join(
-        none_left, schemas.SNAPSHOT_KEY, "left_semi").checkpoint(eager=True)
-    if not emptied.isEmpty():
-        sinks.write_partitioned(conform_schema(emptied, schemas.CLEAN_QUOTES), f"{out}/options",
-                                ["date", "underlying"])
-
-
 def run_clean_options(spark: SparkSession, root: str, out: str,
                       requested: DataFrame | None = None) -> None:
     """Clean the requested snapshots (default: every raw snapshot) and store them.
 
-    Layout below ``out``: ``options/`` clean snapshots partitioned by date and
-    underlying and ordered by expiry, side and strike; ``manifest/`` rows and
-    columns per requested partition, written after the data; ``summary/`` the
-    cleaning report as JSON, one record per snapshot, filed by snapshot;
-    ``rejected/`` every dropped quote with its reasons. Reruns replace only
-    their own partitions.
+    Layout below ``out``: ``options/`` clean snapshots, ordered by expiry, side
+    and strike, with a record of each snapshot's rows (``read_clean_options``,
+    ``read_clean_manifest``); ``summary/`` the cleaning report as JSON, one
+    record per snapshot, filed by snapshot; ``rejected/`` every dropped quote
+    with its reasons. Reruns replace only their own snapshots, and a stopped
+    run none: the record is written last.
     """
     store_clean_options(spark, tables.option_quotes(spark, root), tables.daily_bars(spark, root), out,
                         requested)
@@ -100,40 +83,32 @@ def store_clean_options(spark: SparkSession, raw: DataFrame, bars: DataFrame, ou
         raw = raw.join(requested, schemas.SNAPSHOT_KEY, "left_semi")
     else:
         requested = q.snapshot_keys(raw)
-    clean = q.clean_options(raw, bars)
-    sinks.write_partitioned(clean, f"{out}/options", ["date", "underlying"],
-                            ["expiry", "cp", "strike"])
-    summary = q.clean_summary(raw, requested)
-    _clear_emptied(spark, out, summary)
-    stored = read_clean_options(spark, out).join(requested, schemas.SNAPSHOT_KEY, "left_semi")
-    manifest = q.clean_partition_manifest(stored, requested)
-    sinks.merge_manifest(spark, f"{out}/manifest", manifest, ["date", "underlying"])
     sinks.write_partitioned(q.rejected_quotes(raw), f"{out}/rejected", ["date", "underlying"],
                             ["source_seq"])
-    sinks.write_json_report(summary, f"{out}/summary", by_snapshot=True)
+    sinks.write_json_report(q.clean_summary(raw, requested), f"{out}/summary", by_snapshot=True)
+    _store(q.clean_options(raw, bars), out, requested)
+
+
+def _store(clean: DataFrame, out: str, requested: DataFrame) -> None:
+    versions.replace(clean, f"{out}/options", ["date", "underlying"], ["expiry", "cp", "strike"], requested)
 
 
 def run_clean_options_resumable(spark: SparkSession, root: str, out: str,
                                 days_per_step: int = 250, max_steps: int | None = None) -> int:
     """Clean every raw snapshot into ``out``, resuming an interrupted run.
 
-    The days still to do are those with a requested snapshot that has no
-    manifest entry; the manifest is written after each step's data, so a
-    step cut short is redone. Each step cleans ``days_per_step`` days:
-    clean snapshots (dynamic partition overwrite replaces anything an
-    interrupted attempt left in those partitions), then the summary rows of
-    those days (partitioned by date, replaced likewise), then the manifest.
+    The days still to do are those with a requested snapshot that isn't
+    recorded as stored. Each step cleans ``days_per_step`` days: first the
+    summary rows of those days (partitioned by date, replaced by a repeat),
+    then the clean snapshots with their record, so a step cut short is redone.
     ``max_steps`` stops early, as an interruption would. Returns the number
     of steps run.
     """
     raw = tables.option_quotes(spark, root)
     bars = tables.daily_bars(spark, root)
-    requested = q.snapshot_keys(raw)
-    manifest_path = f"{out}/manifest"
-    todo = requested
-    if sinks.path_exists(spark, manifest_path):
-        done = spark.read.parquet(manifest_path).select("date", "underlying")
-        todo = requested.join(done, schemas.SNAPSHOT_KEY, "left_anti")
+    requested = todo = q.snapshot_keys(raw)
+    if versions.last_number(spark, f"{out}/options") >= 0:
+        todo = requested.join(versions.groups(spark, f"{out}/options"), schemas.SNAPSHOT_KEY, "left_anti")
     # The list of pending days is bounded by the calendar, not by the data.
     days = sorted(r["date"] for r in todo.select("date").distinct().collect())
     steps = 0
@@ -143,17 +118,9 @@ def run_clean_options_resumable(spark: SparkSession, root: str, out: str,
         chunk = days[start:start + days_per_step]
         step_raw = raw.where(F.col("date").isin(chunk))
         step_requested = requested.where(F.col("date").isin(chunk))
-        clean = q.clean_options(step_raw, bars)
-        sinks.write_partitioned(clean, f"{out}/options", ["date", "underlying"],
-                                ["expiry", "cp", "strike"])
-        summary = q.clean_summary(step_raw, step_requested)
-        _clear_emptied(spark, out, summary)
-        summary.repartition("date").write.mode("overwrite") \
+        q.clean_summary(step_raw, step_requested).repartition("date").write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(f"{out}/summary")
-        stored = read_clean_options(spark, out).where(F.col("date").isin(chunk))
-        sinks.merge_manifest(spark, manifest_path,
-                             q.clean_partition_manifest(stored, step_requested),
-                             ["date", "underlying"])
+        _store(q.clean_options(step_raw, bars), out, step_requested)
         steps += 1
     return steps
 
@@ -166,9 +133,15 @@ def resume_clean_options(spark: SparkSession, root: str) -> DataFrame:
     return read_clean_options(spark, out)
 
 
-def read_clean_options(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.read_partitioned(spark, f"{out}/options", schemas.CLEAN_QUOTES,
-                                  schemas.CLEAN_QUOTE_COLUMNS).where("expiry is not null")
+def read_clean_options(spark: SparkSession, out: str, **snapshot) -> DataFrame:
+    """Stored clean quotes, all or those of the given ``date`` and ``underlying``."""
+    return versions.read(spark, f"{out}/options", schemas.CLEAN_QUOTES, **snapshot)
+
+
+def read_clean_manifest(spark: SparkSession, out: str) -> DataFrame:
+    """Rows and columns of every stored clean snapshot, emptied ones included."""
+    return versions.groups(spark, f"{out}/options").select(
+        "date", "underlying", "rows", F.array(*[F.lit(c) for c in schemas.CLEAN_QUOTE_COLUMNS]).alias("cols"))
 
 
 def _clean(spark: SparkSession, root: str) -> DataFrame:

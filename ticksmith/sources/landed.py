@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ticksmith import schemas
 from ticksmith.operators.schema_ops import canonical_bar_name, conform_schema
+from ticksmith.sources import versions
 from ticksmith.sources.feeds import unify_spellings
 from ticksmith.sources.sinks import path_exists
 
@@ -79,13 +80,9 @@ def read_raw_snapshots(spark: SparkSession, path: str) -> DataFrame:
 
 def read_clean_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """Stored clean snapshots; a missing store is an error."""
-    if not path_exists(spark, path):
-        raise FileNotFoundError(f"no clean snapshots at {path}")
-    return spark.read.schema(schemas.CLEAN_QUOTES).parquet(path).select(*schemas.CLEAN_QUOTE_COLUMNS)
+    return versions.read(spark, path, schemas.CLEAN_QUOTES)
 
 
 def read_clean_bars(spark: SparkSession, path: str) -> DataFrame:
     """Stored clean bars; a missing store is an error."""
-    if not path_exists(spark, path):
-        raise FileNotFoundError(f"no clean bars at {path}")
-    return spark.read.schema(schemas.BARS).parquet(path).select(*schemas.BAR_COLUMNS)
+    return versions.read(spark, path, schemas.BARS)

@@ -19,28 +19,33 @@ from pyspark.sql import types as T
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
+def _laid_out(df: DataFrame, keys: list[str], num_partitions: int | None = None) -> DataFrame:
+    """Rows ranged and sorted by ``keys``, so that a hot partition is written by several tasks.
+
+    Without ``num_partitions`` adaptive execution coalesces small ranges and splits large ones.
+    """
+    ranged = df.repartitionByRange(*([num_partitions] if num_partitions else []), *keys)
+    return ranged.sortWithinPartitions(*keys)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
                       sort_cols: list[str] | None = None,
                       num_partitions: int | None = None) -> None:
-    """Replace the partitions of ``path`` that ``df`` has rows for.
-
-    Without ``num_partitions`` the range repartition leaves the count to
-    adaptive execution, which coalesces small ranges and splits large ones.
-    """
-    sort_cols = sort_cols or []
-    keys = partition_cols + sort_cols
-    if num_partitions is None:
-        ranged = df.repartitionByRange(*keys)
-    else:
-        ranged = df.repartitionByRange(num_partitions, *keys)
-    laid_out = ranged.sortWithinPartitions(*keys)
-    (laid_out.write.mode("overwrite")
+    """Replace the partitions of ``path`` that ``df`` has rows for."""
+    (_laid_out(df, partition_cols + (sort_cols or []), num_partitions).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy(*partition_cols)
      .parquet(path))
 
 
+def write_sorted(df: DataFrame, path: str, partition_cols: list[str],
+                 sort_cols: list[str] | None = None) -> None:
+    """Write ``df`` to a new folder, divided by ``partition_cols``; an existing folder is an error."""
+    (_laid_out(df, partition_cols + (sort_cols or [])).write
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*partition_cols).parquet(path))
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType,
                      columns: list[str] | None = None) -> DataFrame:
     """Read a partitioned dataset with a fixed schema (no type inference of
@@ -95,6 +100,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it is missing."""
+    if not path_exists(spark, path):
+        return []
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in fs.listStatus(hadoop_path) if entry.isDirectory()]
+
+
 def write_json_report(df: DataFrame, path: str, by_snapshot: bool = False) -> None:
     """Write a report as JSON lines, one record per row, dates in ISO form.
 
