@@ -8,13 +8,15 @@ import os
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from compare import rows_of_spark
 from ticksmith import schemas
 from ticksmith.operators import quotes as q
 from ticksmith.plans import ingest_jobs, options_jobs
-from ticksmith.sources import tables
+from ticksmith.sources import tables, versions
 from ticksmith.streaming import jobs
 from ticksmith.streaming.sources import stream_table
 
@@ -94,7 +96,6 @@ def test_bar_ingest_stream_keeps_newest_download(spark, workdir):
     got = jobs.read_streamed_bars(spark, out)
 
     from pyspark.sql import Window
-    from pyspark.sql import functions as F
     parsed = ingest_jobs.parse_bar_feed(spark, root)
     newest = Window.partitionBy("underlying").orderBy(
         F.col("pulled_for").desc(), F.col("landed_at").desc(), F.col("batch_id").desc())
@@ -137,7 +138,6 @@ def test_resumed_clean_run_equals_one_run(spark, workdir):
     # its record: the written rows are doubled.
     raw = tables.option_quotes(spark, root)
     pending = sorted(r["date"] for r in raw.select("date").distinct().collect())[3:6]
-    from pyspark.sql import functions as F
     partial = q.clean_options(raw.where(F.col("date").isin(pending)), tables.daily_bars(spark, root))
     from ticksmith.sources import sinks
     sinks.write_sorted(partial.unionAll(partial), f"{out}/options/data/write=stopped", ["date", "underlying"])
@@ -174,3 +174,34 @@ def test_clean_stream_with_processing_time_trigger(spark, workdir):
     finally:
         query.stop()
     assert _same(jobs.read_streamed_clean_options(spark, out), options_jobs.clean_options(spark, root)) > 0
+
+
+def test_one_snapshot_is_read_from_its_own_files_after_many_micro_batches(spark, workdir, monkeypatch):
+    root = sf_dir("sf0.001")
+    raw, bars = tables.option_quotes(spark, root), tables.daily_bars(spark, root)
+    handler = jobs.CleanOptionsUpsert(bars, workdir, compact_every=4)
+    parts = raw.randomSplit([1.0] * 9, seed=1)
+    for number, part in enumerate(parts[:7]):
+        handler(part, number)
+
+    # A stop while the quotes are being merged, after the eighth micro-batch was stored.
+    with monkeypatch.context() as patch:
+        def stopped(*args, **kwargs):
+            raise InterruptedError
+        patch.setattr(versions, "_commit", stopped)
+        with pytest.raises(InterruptedError):
+            handler(parts[7], 7)
+    handler(parts[7], 7)
+    handler(parts[8], 8)
+    expected = options_jobs.clean_options(spark, root)
+    assert _same(jobs.read_streamed_clean_options(spark, workdir), expected) > 0
+    handler.compact(spark)
+    handler(parts[8], 8)  # a replay after the merge
+    assert _same(jobs.read_streamed_clean_options(spark, workdir), expected) > 0
+    some = expected.first()
+    one = jobs.read_streamed_clean_options(spark, workdir, date=some["date"], underlying=some["underlying"])
+    assert _same(one, expected.where((F.col("date") == some["date"]) & (F.col("underlying") == some["underlying"]))) > 0
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan and "Window" not in plan and "/arrived/" not in plan
+    _same(jobs.read_streamed_clean_summary(spark, workdir),
+          options_jobs.clean_summary(spark, root).where("status = 'ok'"))
