@@ -39,12 +39,19 @@ def document_lengths(docs: DataFrame) -> DataFrame:
 
 
 def document_starts(lengths: DataFrame) -> DataFrame:
-    """(doc_id, start): the number before which all earlier documents of the day end."""
-    earlier = Window.partitionBy("trade_date").orderBy("underlying", "captured_at", "doc_id").rowsBetween(
-        Window.unboundedPreceding, -1)
+    """(doc_id, start): the number before which all earlier documents of the day end.
+
+    Symbols take up the day's numbers in order. One task orders a day's symbols, by their
+    sums, and others the documents of single snapshots.
+    """
+    snapshot, rows_before = ["trade_date", "underlying"], (Window.unboundedPreceding, -1)
+    symbols = lengths.groupBy(*snapshot).agg(F.sum("slots").alias("_all")).select(*snapshot, F.coalesce(F.sum(
+        "_all").over(Window.partitionBy("trade_date").orderBy("underlying").rowsBetween(*rows_before)),
+        F.lit(0)).alias("_others"))
+    earlier = Window.partitionBy(*snapshot).orderBy("captured_at", "doc_id").rowsBetween(*rows_before)
     day = F.datediff("trade_date", F.lit("1970-01-01").cast("date")).cast("long")
-    return lengths.select("doc_id", (day * NUMBERS_PER_DAY + F.coalesce(F.sum("slots").over(earlier), F.lit(0)))
-                          .alias("start"))
+    return lengths.withColumn("_own", F.coalesce(F.sum("slots").over(earlier), F.lit(0))).join(
+        symbols, snapshot).select("doc_id", (day * NUMBERS_PER_DAY + F.col("_others") + F.col("_own")).alias("start"))
 
 
 def chain_rows(docs: DataFrame) -> DataFrame:

@@ -15,12 +15,14 @@ from ticksmith.operators import dashboard
 from ticksmith.operators import events as ev
 from ticksmith.operators import forecasting as fc
 from ticksmith.operators import option_analytics as oa
+from ticksmith.operators import quotes as q
 from ticksmith.operators import risk
 from ticksmith.operators import signals as sg
 from ticksmith.operators import volatility as v
-from ticksmith.plans.bars_jobs import clean_bars
-from ticksmith.plans.options_jobs import clean_options_with_spot
-from ticksmith.sources import tables
+from ticksmith.plans.bars_jobs import clean_bars, run_clean_bars
+from ticksmith.plans.options_jobs import clean_options_with_spot, run_clean_options
+from ticksmith.session import new_work_folder
+from ticksmith.sources import landed, tables
 
 
 def _returns(spark: SparkSession, root: str) -> DataFrame:
@@ -126,16 +128,30 @@ def monte_carlo_risk(spark: SparkSession, root: str) -> DataFrame:
     return risk.monte_carlo_risk(ewma_volatility(spark, root))
 
 
-def research_dashboard(spark: SparkSession, root: str, as_of="2025-12-31", index: str = "QIDX") -> DataFrame:
-    """Every symbol's latest estimates up to a day, with its next scheduled event."""
-    bars = clean_bars(spark, root).checkpoint(eager=True)
+def dashboard_of_store(spark: SparkSession, root: str, bars_store: str, options_store: str, as_of="2025-12-31",
+                       index: str = "QIDX") -> DataFrame:
+    """Every symbol's latest estimates up to a day, with its next scheduled event.
+
+    Reads the clean bars and quotes that ``run_clean_bars`` and ``run_clean_options``
+    stored; a missing store is an error. Spot prices and events come from the dataset root.
+    """
+    bars = landed.read_clean_bars(spark, f"{bars_store}/bars")
+    quotes = landed.read_clean_snapshots(spark, f"{options_store}/options")
     returns = c.daily_log_returns(bars).checkpoint(eager=True)
-    spread = oa.iv_rv_spread(oa.atm_term_structure(clean_options_with_spot(spark, root)),
-                             v.historical_volatility(returns))
+    priced = quotes.join(q.spot_by_snapshot(tables.daily_bars(spark, root)), ["underlying", "date"], "left")
+    spread = oa.iv_rv_spread(oa.atm_term_structure(priced), v.historical_volatility(returns))
     events = ev.scheduled_events(tables.event_calendar(spark, root))
     return dashboard.research_dashboard(bars, returns, spread, events, dt.date.fromisoformat(str(as_of)), index)
 
 
+def research_dashboard(spark: SparkSession, root: str, as_of="2025-12-31", index: str = "QIDX") -> DataFrame:
+    """Store the clean tables of a dataset root in a fresh folder and build the dashboard from them."""
+    out = new_work_folder(spark, "research-dashboard")
+    run_clean_bars(spark, root, f"{out}/bars", on_error="quarantine")
+    run_clean_options(spark, root, f"{out}/options")
+    return dashboard_of_store(spark, root, f"{out}/bars", f"{out}/options", as_of, index)
+
+
 def ml_volatility_signals(spark: SparkSession, root: str) -> DataFrame:
     """Train and test scores of the linear volatility signal over every
     symbol-day of the clean tables."""

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ticksmith import schemas
 from ticksmith.operators import ingest as ing
-from ticksmith.operators import quotes as q
 from ticksmith.operators.schema_ops import conform_schema as conform
 from ticksmith.sources import feeds, sinks, tables
 
@@ -32,11 +31,6 @@ def ingest_bars(spark: SparkSession, root: str, as_of="2025-12-31") -> DataFrame
     return ing.ingest_bars(tables.bar_feed(spark, root), tables.exchange_holidays(spark, root), as_of)
 
 
-def daily_market_refresh(spark: SparkSession, root: str, as_of="2025-12-31") -> DataFrame:
-    """Clean quotes of every landed snapshot, priced by the bars landed up to ``as_of``."""
-    return q.clean_options(ingest_options(spark, root), ingest_bars(spark, root, as_of))
-
-
 def conform_schema(spark: SparkSession, root: str) -> DataFrame:
     """Landed bar lines forced onto the raw bar column list: batch columns
     dropped, order fixed, types cast."""

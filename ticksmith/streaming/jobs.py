@@ -30,8 +30,7 @@ from ticksmith.streaming.compaction import StreamedTable
 from ticksmith.streaming.sources import stream_table
 
 _SNAP = schemas.SNAPSHOT_KEY
-
-
+#: Micro-batches between two merges.
 COMPACT_EVERY = 16
 
 
