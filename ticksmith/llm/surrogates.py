@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from ticksmith.llm.shared_store import saved
 
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+#: Small words within surnames.
+PARTICLES = "(?:von|van|vom|zu|zur|de|der|den|del|della|di|da|dos|du|la|las|le|los|ten|ter|y|bin|ibn|al|el)"
 #: Entity types by pattern, the first that matches counts.
 PATTERNS = {
     "email": r"[\p{L}\p{N}_%+-]{1,64}+(?:\.[\p{L}\p{N}_%+-]{1,64}+){0,8}+"
@@ -30,8 +32,9 @@ PATTERNS = {
              r"|(?:\+|00(?=[1-9][0-9]{0,2}[ .-]))[1-9](?:[ .()/-]{0,2}[0-9]){6,14}"
              r"|0[1-9](?:[ .-]?[0-9]{2}){4}|0[1-9][0-9]{1,3}(?:[ .-][0-9]{2}){3,4}|0[1-9][0-9]{1,3}[ /-][0-9]{5,8}"
              r"|[6-9][0-9]{2}(?:[ .-][0-9]{2}){3}|[89][0-9][ .-][0-9]{3}(?:[ .-][0-9]{2}){2})" + _END,
-    "name": r"(?:Mr|Mrs|Ms|Miss|Sir|Madam|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sra?|Господин|Госпожа|Κύριος|Κυρία)"
-            r"\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+){0,2}",
+    "name": r"(?:Mr|Mrs|Ms|Miss|Sir|Madam|Dr|Prof|Professor|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sra?|Don|Doña"
+            r"|Господин|Госпожа|Κύριος|Κυρία)\.? (?:" + PARTICLES + r" )*+\p{Lu}[\p{L}'-]+"
+            r"(?: (?:" + PARTICLES + r" )*+\p{Lu}[\p{L}'-]+)*+",
 }
 ENTITY = _START + "(?:" + "|".join(PATTERNS.values()) + ")"
 FEMALE = r"^(?:Mrs|Ms|Miss|Madam|Frau|Madame|Mme|Señora|Sra|Госпожа|Κυρία)"
@@ -102,7 +105,14 @@ def _core(key: str, kind: Column, identity: Column, script: Column, attempt: Col
         kind == "given", _given_name(identity, script, stream, attempt)).when(kind == "ip", F.concat_ws(
             ".", *(F.pmod(_byte(stream, F.lit(k)), F.lit(254)) + 1 for k in range(4)))).when(
         kind == "ipv6", F.concat_ws(":", *(F.substring(stream, 4 * k + 1, 4) for k in range(8)))).otherwise(
-        _characters_mapped(kind, identity, stream)))
+        _longer(kind, stream, attempt, _characters_mapped(kind, identity, stream))))
+
+
+def _longer(kind: Column, stream: Column, attempt: Column, mapped: Column) -> Column:
+    """From the third attempt on, one more character each, so that short formats never run out of surrogates."""
+    more = F.left(F.translate(stream, "0123456789", "ghijklmnop"), F.greatest(attempt - 2, F.lit(0)))
+    digits = F.left(F.translate(stream, "abcdef", "012345"), F.greatest(attempt - 2, F.lit(0)))
+    return F.when(kind == "email", F.concat(more, mapped)).otherwise(F.concat(mapped, digits))
 
 
 def _surname(script: Column, stream: Column) -> Column:
@@ -151,7 +161,8 @@ def _worn(core: Column, entity: Column, kind: Column, core_of) -> Column:
                        lambda done, mark: F.struct(
                            F.concat(done["text"], F.when(mark["slot"], F.substr(core, done["at"], F.lit(1)))
                                     .otherwise(mark["char"])).alias("text"),
-                           (done["at"] + mark["slot"].cast("int")).alias("at")))["text"]
+                           (done["at"] + mark["slot"].cast("int")).alias("at")),
+                       lambda done: F.concat(done["text"], F.substr(core, done["at"], F.length(core))))
     words = _name_words(entity)
     given = F.transform(F.slice(words, F.lit(1), F.size(words) - 1), lambda word: F.array_join(F.transform(
         F.split(F.substring_index(core_of(_given(entity, word)), "|", 1), "-"), F.initcap), "-"))
@@ -166,6 +177,8 @@ def _collisions(entities: DataFrame, key: str) -> DataFrame:
     """Identities whose first surrogate is taken, with the number of the attempt that is free.
 
     A surrogate is taken if another identity has it or if it is itself found in the corpus.
+    Each attempt after the second has 10 times as many surrogates or more to choose from, so
+    the rounds grow with the logarithm of the number of entities at most.
     """
     every = saved(entities.groupBy("kind", "identity").agg(F.min("script").alias("script")).withColumn(
         "attempt", F.lit(0)), "entities")
