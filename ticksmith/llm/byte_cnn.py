@@ -7,8 +7,11 @@ widths. Each filter's strongest response in the window goes to a softmax over cl
 from __future__ import annotations
 
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, types as T
 
 EMBEDDING = 4
 WIDTHS = (3, 4, 6)
@@ -28,6 +31,33 @@ def windows(data: bytes, length: int, step: int) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(codes, length)[starts]
 
 
+def some_windows(data: bytes, length: int, step: int, most: int) -> np.ndarray:
+    """At most ``most`` windows from all over a text, the same ones whenever the text is equal."""
+    found = windows(data, length, step)
+    if len(found) <= most:
+        return found
+    return found[np.sort(np.random.default_rng(crc32(data)).choice(len(found), most, replace=False))]
+
+
+def sample_windows(texts: DataFrame, length: int, step: int, most: int) -> list[Row]:
+    """Rows of ``texts`` with their column text turned into ``windows``, the bytes of some windows."""
+    at, kept = texts.columns.index("text"), texts.drop("text").schema.fields
+    names = [field.name for field in kept]
+
+    def run(batches):
+        for batch in batches:
+            chosen = [some_windows((text.as_py() or "").encode(), length, step, most).tobytes()
+                      for text in batch.column(at)]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:at], *batch.columns[at + 1:], pa.array(chosen, pa.binary())], [*names, "windows"])
+
+    return texts.mapInArrow(run, T.StructType([*kept, T.StructField("windows", T.BinaryType())])).collect()
+
+
+def unpacked(row: Row, length: int) -> np.ndarray:
+    return np.frombuffer(row.windows, np.uint8).reshape(-1, length)
+
+
 @dataclass
 class ByteCnn:
     embedding: np.ndarray

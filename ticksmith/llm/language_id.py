@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, functions as F
 
-from ticksmith.llm.byte_cnn import ByteCnn, train, windows
+from ticksmith.llm.byte_cnn import ByteCnn, sample_windows, train, unpacked, windows
 
 WINDOW = 256
-_LETTER = re.compile(r"[^\W\d_]")
+#: Windows of a text, from all over it, that are learnt from.
+LEARNT_WINDOWS = 8
+_LETTER = regex.compile(r"\p{L}")
 
 
 def fit(labelled: DataFrame, sample_rows: int = 6000,
@@ -19,9 +20,10 @@ def fit(labelled: DataFrame, sample_rows: int = 6000,
     """Learn the values of ``lang`` from rows (doc_id, text, lang).
 
     About ``sample_rows`` texts are used, chosen by a hash and thus the same ones at each run,
-    each by up to 2,000 of its characters. Each language has its share of them, but about
-    ``least_rows`` or all of its texts at least, so that rare languages are learnt too. Rows without text or language are left out; without
-    any labelled row there is no network, and every text is ``und``.
+    each by up to ``LEARNT_WINDOWS`` windows from all over it. Each language has its share of
+    them, but about ``least_rows`` or all of its texts at least, so that rare languages are
+    learnt too. Rows without text or language are left out; without any labelled row there
+    is no network, and every text is ``und``.
     """
     usable = labelled.where("text <> '' and lang is not null").select("doc_id", "text", "lang")
     counts = usable.groupBy("lang").count().collect()
@@ -30,13 +32,13 @@ def fit(labelled: DataFrame, sample_rows: int = 6000,
         [(row.lang, int(min(1.0, max(share, least_rows / row["count"])) * (1 << 30))) for row in counts],
         "lang string, limit long")
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30))
-    rows = usable.join(F.broadcast(limits), "lang").where(place < F.col("limit")).select(
-        place.alias("place"), F.substring("text", 1, 2000).alias("text"), "lang").collect()
-    rows.sort(key=lambda row: (row.place, row.lang, row.text))
+    rows = sample_windows(usable.join(F.broadcast(limits), "lang").where(place < F.col("limit")).select(
+        place.alias("place"), "text", "lang"), WINDOW, WINDOW, LEARNT_WINDOWS)
+    rows.sort(key=lambda row: (row.place, row.lang, row.windows))
     names = sorted({row.lang for row in rows})
     if not rows:
         return None, names
-    parts = [windows(row.text.encode(), WINDOW, WINDOW) for row in rows]
+    parts = [unpacked(row, WINDOW) for row in rows]
     labels = np.repeat([names.index(row.lang) for row in rows], [len(part) for part in parts])
     return train(np.concatenate(parts), labels, len(names), epochs=4), names
 

@@ -8,10 +8,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from ticksmith.llm.byte_cnn import ByteCnn, train, windows
+from ticksmith.llm.byte_cnn import ByteCnn, sample_windows, train, unpacked, windows
 
 CHUNK = 512
 STEP = 448
+#: Chunks of a text, from all over it, that are learnt from.
+LEARNT_CHUNKS = 7
 
 
 @dataclass
@@ -42,19 +44,18 @@ def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = 8000) -> Qua
     """Learn ``quality`` (1 good, 0 bad) of labels (doc_id, quality) from the texts.
 
     At most ``sample_rows`` labelled documents are used, the same ones at each run, each
-    by up to 3,000 of its characters. A quarter of them calibrates the probability.
+    by up to ``LEARNT_CHUNKS`` chunks from all over it. A quarter of them calibrates the probability.
     Without labels of both kinds there is no model.
     """
     chosen = labels.where("quality in (0, 1) and doc_id is not null").select(
         "doc_id", "quality").distinct().orderBy(F.xxhash64("doc_id"), "quality").limit(sample_rows)
-    rows = documents.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, 3000)
-                            .alias("text")).join(chosen, "doc_id").collect()
-    rows.sort(key=lambda row: (row.doc_id, row.text, row.quality))
+    rows = sample_windows(documents.select("doc_id", "text").join(chosen, "doc_id"), CHUNK, STEP, LEARNT_CHUNKS)
+    rows.sort(key=lambda row: (row.doc_id, row.windows, row.quality))
     if len({row.quality for row in rows}) < 2:
         return None
     random = np.random.default_rng(5)
     held = random.random(len(rows)) < 0.25
-    parts = [windows(row.text.encode(), CHUNK, STEP) for row in rows]
+    parts = [unpacked(row, CHUNK) for row in rows]
     marks = np.array([row.quality for row in rows])
     used = [k for k in range(len(rows)) if not held[k]]
     network = train(np.concatenate([parts[k] for k in used]),
