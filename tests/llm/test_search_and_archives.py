@@ -5,6 +5,7 @@ import gzip
 import hashlib
 
 import numpy as np
+import pytest
 
 from ticksmith.llm import near_dedup, top_k, warc
 from ticksmith.llm.shared_store import new_folder
@@ -129,3 +130,13 @@ def test_small_payloads_stay_responses_and_index_offsets_open_members(spark):
         with open(row.path.removeprefix("file://").removeprefix("file:"), "rb") as file:
             file.seek(row.offset)
             assert gzip.decompress(file.read(row.length)).endswith(b"ab\r\n\r\n")
+
+
+def test_repeated_vectors_count_once_and_long_ones_are_refused(spark):
+    rows = [(k, [k, 1]) for k in range(8)]
+    vectors = spark.createDataFrame(rows + rows[:3] + rows[:1], "vec_id long, vector array<long>")
+    found = top_k.top_k(vectors.where("vec_id = 0"), vectors, 5).collect()
+    assert [(row["rank"], row.vec_id, row.score) for row in sorted(found, key=lambda row: row["rank"])] == [
+        (k, k, 1) for k in range(1, 6)]
+    with pytest.raises(ValueError):
+        top_k.top_k(vectors, spark.createDataFrame([(9, [1 << 31, 1])], vectors.schema), 5)

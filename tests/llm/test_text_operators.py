@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ticksmith.llm import bpe, html_text, language_id, mixing, quality_classifier, quality_rules, surrogates
+from ticksmith.llm.byte_cnn import some_windows, windows
 from ticksmith.llm.queries import rank_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -217,3 +219,58 @@ def test_visible_text_of_a_page(spark):
 
 def test_rank_file_is_a_parameter():
     assert os.path.isfile(rank_path())
+
+
+def _text(page):
+    return html_text.render(html_text.parse(page))
+
+
+def test_hidden_elements_stay_hidden_at_any_depth():
+    page = "<div>" * 300 + "a<div hidden>no<b>no</b></div><i>b</i>c" + "</div>" * 300 + "d"
+    assert "".join(_text(page).split()) == "abcd"
+
+
+def test_cells_keep_to_their_columns():
+    page = ("<div>A<table><tr><th colspan=2>both<th>c<tr><td rowspan=2>tall<td>b</div><td>1<tr><td>long b<td>2"
+            "</table></div>B")
+    assert _text(page) == "A\n\nboth          c\ntall  b       1\n      long b  2\n\nB"
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a x="', "<", "<a b='>", "<!-", "<b></i>"])
+def test_broken_markup_takes_time_in_proportion(part):
+    start = time.process_time()
+    _text(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 20
+
+
+def test_short_addresses_never_run_out_of_surrogates(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    addresses = [f"{a}@{b}.org" for a in letters for b in letters]
+    texts = spark.createDataFrame([(k, address) for k, address in enumerate(addresses)], "doc_id long, text string")
+    found = {row.text for row in surrogates.replace_personal_data(texts, "k").collect()}
+    assert len(found) == len(addresses) and not found & set(addresses)
+
+
+def test_whole_names_are_replaced_however_long(spark):
+    names = ["Señor Juan Carlos García López", "Frau Ursula von der Leyen", "Dr. Smith", "Mr Peter de la Cruz y Soto"]
+    texts = spark.createDataFrame([(k, f"then {name}, again") for k, name in enumerate(names)],
+                                  "doc_id long, text string")
+    for row in surrogates.replace_personal_data(texts, "k").collect():
+        assert row.n_entities == 1 and row.text.startswith("then ") and row.text.endswith(", again")
+        assert not set(names[row.doc_id].split()[1:]) & set(row.text.replace(",", "").split())
+
+
+def test_numbers_are_no_letters(spark, documents):
+    network, known = language_id.fit(spark.createDataFrame(
+        [(k, "some words here", "en") for k in range(9)], "doc_id long, text string, lang string"))
+    texts = spark.createDataFrame([(1, "½ ② Ⅳ _ 12"), (2, "½ é")], "doc_id long, text string")
+    found = {row.doc_id: row.lang_pred for row in language_id.identify(texts, network, known).collect()}
+    assert found == {1: "und", 2: "en"}
+
+
+def test_networks_learn_from_all_over_a_text():
+    text = bytes(range(256)) * 200
+    parts = some_windows(text, 256, 256, 8)
+    whole = windows(text + b"end", 256, 256)
+    assert parts.shape == (8, 256) and (parts == some_windows(text, 256, 256, 8)).all()
+    assert len(some_windows(b"end", 256, 256, 8)) == 1 and len(some_windows(text + b"end", 256, 256, 999)) == len(whole)

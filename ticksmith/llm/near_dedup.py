@@ -12,8 +12,8 @@ searched at greater depth without any setting. Two passes keep the work near lin
    as those of texts around one template, are cut into blocks, and every pair of blocks
    is compared on the full sets.
 
-Elsewhere, two exact bounds (set sizes, parity of hashed counts) drop pairs that can't reach the
-threshold before any full set is read.
+Elsewhere, pairs are dropped before any full set is read: by two exact bounds (set sizes, parity of
+hashed counts), and where so few signature values agree that a link has a chance below 1 in 50,000.
 """
 
 from __future__ import annotations

@@ -33,6 +33,9 @@ def _packed(vectors: DataFrame, rows: int, width: int, name: str) -> DataFrame:
     blocks = max(1, -(-count // rows))
 
     def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        table = table.sort_by([("vec_id", "ascending")])
+        ids = table.column("vec_id").to_numpy()
+        table = table.filter(pa.array(np.append(True, ids[1:] != ids[:-1])[:len(ids)]))
         matrix = np.zeros((table.num_rows, width))
         for k, vector in enumerate(table.column("vector")):
             values = vector.values.to_numpy(zero_copy_only=False)
@@ -42,7 +45,7 @@ def _packed(vectors: DataFrame, rows: int, width: int, name: str) -> DataFrame:
                         pa.schema([("block", pa.int32()), ("ids", pa.list_(pa.int64())),
                                    ("matrix", pa.binary())]))
 
-    spread = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).cast("int"))
+    spread = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
     return saved(spread.groupBy("block").applyInArrow(run, "block int, ids array<long>, matrix binary"),
                  name)
 
@@ -70,7 +73,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
 
     Both tables hold vec_id and an integer vector; a shorter vector counts as filled up
     with zeros. Equal scores go by smaller vec_id, a query's own row is no candidate, and
-    with fewer than k candidates all are returned. Scores are exact below 2**53.
+    with fewer than k candidates all are returned. Repeated rows count once; an id must not
+    have different vectors. Vectors so long that scores could reach 2**53, beyond which
+    doubles aren't exact, raise an error.
     """
     spark = candidates.sparkSession
     bounds = candidates.unionByName(queries).select(
@@ -80,6 +85,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     if not bounds.width:
         return spark.createDataFrame([], result)
     width, reach = bounds.width, int(bounds.most) + 1
+    if reach >= 1 << 53:
+        raise ValueError("vectors are too long for exact scores")
     asked = _packed(queries, QUERY_ROWS, width, "queries")
     pairs = _pairs(asked, _packed(candidates, BLOCK_ROWS, width, "candidates"))
     # Each query's kth score lies in [low, low + span); ``above`` scores lie beyond it.
