@@ -10,26 +10,21 @@ import pytest
 from tokenizers import Tokenizer
 
 from ticksmith.llm import packing
-from ticksmith.llm.queries import TOKENIZER_FILE
+from ticksmith.llm.queries import PACKED_RANK_FILE, rank_path
 
 TEXTS = [None, "", "one", "don't  stop\tme \n\n  now's ", "x\x1cy\x85z\xa0 w. .x 's !'s 't1a", "déjà vu東京。ok " * 90,
          "<|endoftext|> <|endoftext|>x", " " * 3000 + "end", "naïve… “quoted”—dash_under " * 40, "word, " * 20_000, "9" * 5000]
 
 
 @pytest.fixture(scope="module")
-def tokenizer_path():
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-
-
-@pytest.fixture(scope="module")
-def pieces(spark, tokenizer_path):
+def pieces(spark):
     rows = [(k, text, 1) for k, text in enumerate(TEXTS)] + [(2, "one", 1), (None, "no id", 1)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, length int")
-    return packing.cut_documents(documents, tokenizer_path, 64).cache()
+    return packing.cut_documents(documents, rank_path(PACKED_RANK_FILE), 64).cache()
 
 
-def test_pieces_hold_the_tokenizers_ids_of_whole_texts(pieces, tokenizer_path):
-    tokenizer = Tokenizer.from_file(tokenizer_path)
+def test_pieces_hold_the_tokenizers_ids_of_whole_texts(pieces):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
     found = defaultdict(list)
     for row in pieces.collect():

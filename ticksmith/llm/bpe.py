@@ -57,7 +57,7 @@ def _slices(batches, rows: int = 500):
             yield batch.slice(start, rows)
 
 
-def _read_ranks(path: str) -> bytes:
+def read_ranks(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
 
@@ -68,7 +68,7 @@ def encode(texts: DataFrame, rank_path: str, text: str = "text", ids: str = "tok
     Null texts encode as empty ones, and an existing column named ``ids`` is replaced.
     The driver reads the rank file (about 1 MB), so executors need no copy of it.
     """
-    ranks = texts.sparkSession.sparkContext.broadcast(_read_ranks(rank_path))
+    ranks = texts.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
     kept = texts.drop(ids)
 
     def run(batches):
@@ -89,7 +89,7 @@ def decode(tokens: DataFrame, rank_path: str, ids: str = "token_ids",
 
     The result is binary: ids cut anywhere need not end at a character.
     """
-    ranks = tokens.sparkSession.sparkContext.broadcast(_read_ranks(rank_path))
+    ranks = tokens.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
     kept = tokens.drop(decoded)
 
     def run(batches):

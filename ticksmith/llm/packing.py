@@ -2,58 +2,22 @@
 
 from __future__ import annotations
 
-import re
-import struct
 import zlib
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F, types as T
-from tokenizers import Tokenizer
 
+from ticksmith.llm.bpe import encode_text, encoding_of, read_ranks
 from ticksmith.llm.shared_store import saved
 
-#: Character classes: Unicode's white space, ASCII punctuation, letters and digits of Latin script.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_MARKS = r"!-/:-@\[-`{-~"
-_WORD = r"0-9A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
-#: Texts are cut before white space and between a letter or digit and punctuation. No match of
-#: the tokenizer's split pattern crosses such a place, so units can be encoded by themselves.
-_UNIT = re.compile(f"[{_SPACE}]*(?:[{_MARKS}]*[{_WORD}]+(?![^{_SPACE}{_MARKS}])|[^{_SPACE}]+)|[{_SPACE}]+")
-#: Longest unit, in characters, and number of units that a task remembers.
-CACHED_CHARS, CACHED_UNITS = 40, 500_000
 #: Ids that a task holds before it hands its pieces on.
 BATCH_IDS = 1 << 20
 
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, token_ids array<int>")
 
 
-class _UnitIds(dict):
-    """Token ids of text units as little-endian bytes, computed when first asked for."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
-
-    def __missing__(self, unit: str) -> bytes:
-        found = self.tokenizer.encode(unit, add_special_tokens=False).ids
-        ids = struct.pack(f"<{len(found)}I", *found)
-        if len(unit) <= CACHED_CHARS:
-            if len(self) >= CACHED_UNITS:
-                self.clear()
-            self[unit] = ids
-        return ids
-
-
-@lru_cache(maxsize=2)
-def _units_of(definition: bytes) -> _UnitIds:
-    tokenizer = Tokenizer.from_str(definition.decode())
-    tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
-    return _UnitIds(tokenizer)
-
-
 def _piece_bounds(n_ids: int, capacity: int) -> list[tuple[int, int]]:
     """Start and end of each piece: all are full but the first, which may be shorter."""
     first = n_ids % capacity or capacity
@@ -61,22 +25,20 @@ def _piece_bounds(n_ids: int, capacity: int) -> list[tuple[int, int]]:
     return [(max(0, end - capacity) if end > first else 0, end) for end in ends]
 
 
-def cut_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 2048,
+def cut_documents(documents: DataFrame, rank_path: str, capacity: int = 2048,
                   end_id: int = 0) -> DataFrame:
     """Token ids of every whole text, followed by ``end_id``, in pieces of at most ``capacity``.
 
     Reads doc_id and text of ``documents``; a null text counts as an empty one, and repeated
     rows and null ids are documents of their own. Only documents longer than ``capacity``
     are cut. ``start`` counts a document's ids before the piece, and ``ids_crc32`` is the
-    checksum of its ids as little-endian 32-bit numbers. The driver reads the tokenizer's
-    definition (a few MB), so executors need no copy.
+    checksum of its ids as little-endian 32-bit numbers. The driver reads the rank file
+    (about 1 MB), so executors need no copy.
     """
-    with open(tokenizer_path, "rb") as file:
-        definition = documents.sparkSession.sparkContext.broadcast(file.read())
+    ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
 
     def run(batches):
-        units, last = _units_of(definition.value), struct.pack("<I", end_id)
-        rows, held = [], 0
+        encoding, rows, held = encoding_of(ranks.value), [], 0
 
         def handed_on():
             columns = [list(column) for column in zip(*rows)]
@@ -89,10 +51,9 @@ def cut_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 204
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                found = _UNIT.findall(text.as_py() or "")
-                ids = b"".join(map(units.__getitem__, found)) + last
-                for piece, (start, end) in enumerate(_piece_bounds(len(ids) // 4, capacity)):
-                    part = ids[4 * start:4 * end]
+                ids = np.array([*encode_text(encoding, text.as_py() or ""), end_id], "<i4")
+                for piece, (start, end) in enumerate(_piece_bounds(len(ids), capacity)):
+                    part = ids[start:end].tobytes()
                     rows.append((doc_id.as_py(), piece, start, end - start, zlib.crc32(part), part))
                     held += end - start
                     if held >= BATCH_IDS:

@@ -10,12 +10,12 @@ from ticksmith.llm import (bpe, html_text, language_id, mixing, near_dedup, pack
                            quality_rules, resampling, spelling, surrogates, top_k, warc)
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-TOKENIZER_FILE = "byte_bpe_50k.json"
+PACKED_RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
-def rank_path() -> str:
-    """The rank file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
+def rank_path(name: str = RANK_FILE) -> str:
+    """A rank file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def surrogate_key() -> str:
@@ -92,8 +92,7 @@ def private_data_replaced(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Place every document's tokens in as few sequences of 2048 tokens as can be."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = packing.cut_documents(_table(spark, root, "documents"), path, 2048)
+    pieces = packing.cut_documents(_table(spark, root, "documents"), rank_path(PACKED_RANK_FILE), 2048)
     return packing.pack(pieces.drop("token_ids"), 2048)
 
 
