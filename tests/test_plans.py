@@ -41,6 +41,20 @@ def test_bar_pipeline_has_no_single_partition_over_bars(spark):
         assert "SinglePartition" not in plan
 
 
+def test_clean_bars_reads_bars_once_and_shuffles_them_once_by_symbol(spark):
+    plan = _plan(bars_jobs.clean_bars(spark, sf_dir("sf0.001")))
+    details = plan.split("\n\n")
+    assert sum("daily_bars.parquet" in part for part in details) == 1
+    by_symbol = [part for part in details if "Exchange" in part and "hashpartitioning(underlying" in part
+                 and "volume" in part]
+    assert len(by_symbol) == 1
+
+
+def test_missing_prices_come_from_one_alignment(spark):
+    details = _plan(bars_jobs.missing_price_report(spark, sf_dir("sf0.001"))).split("\n\n")
+    assert sum("daily_bars.parquet" in part for part in details) == 2  # the bounds and the bars
+
+
 def test_spot_lookup_scan_reads_only_needed_columns(spark):
     plan = _plan(options_jobs.attach_spot(spark, sf_dir("sf0.001")))
     reads = [line for line in plan.splitlines() if line.startswith("ReadSchema")]

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ticksmith.functions import nan_to_null, safe_ratio
 from ticksmith.operators.calendar import sessions_of
-from ticksmith.operators.samples import first_in_series, or_empty
+from ticksmith.operators.samples import first_in_series, or_empty, series_examples
 from ticksmith.schemas import BAR_COLUMNS, BAR_VALUE_COLUMNS, PRICE_COLUMNS
 
 _BAR_DOUBLES = ["open", "high", "low", "close", "adj_close"]
@@ -86,17 +86,13 @@ def _session_health(bars: DataFrame, days: DataFrame) -> DataFrame:
 def missing_price_report(bars: DataFrame, days: DataFrame) -> DataFrame:
     """Per symbol and price field: sessions lacking that price after alignment,
     with the first 8 such dates."""
-    health = _session_health(bars, days)
-    long = health.unpivot(["underlying", "date"], [f"_null_{c}" for c in PRICE_COLUMNS],
-                          "field", "missing").where(F.col("missing"))
-    long = long.withColumn("field", F.regexp_replace("field", "^_null_", ""))
-    counts = long.groupBy("underlying", "field").agg(F.count(F.lit(1)).alias("n_missing"))
-    window = Window.partitionBy("underlying", "field").orderBy("date")
-    samples = (long.withColumn("_pos", F.row_number().over(window)).where(F.col("_pos") <= 8)
-               .groupBy("underlying", "field")
-               .agg(F.array_sort(F.collect_list("date")).alias("sample_dates")))
-    return counts.join(samples, ["underlying", "field"]).select(
-        "underlying", "field", "n_missing", "sample_dates")
+    found = series_examples(
+        _session_health(bars, days), ["underlying"], ["date"],
+        [(f"_null_{c}", 8, {"date": "date"}, f"_dates_{c}", f"_n_{c}") for c in PRICE_COLUMNS])
+    fields = F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"_n_{c}").alias("n_missing"),
+                                F.col(f"_dates_{c}")["date"].alias("sample_dates")) for c in PRICE_COLUMNS])
+    return found.select("underlying", F.explode(fields).alias("_found")).select("underlying", "_found.*").where(
+        "n_missing > 0")
 
 
 def within_bounds(bars: DataFrame, start=None, end=None) -> DataFrame:
@@ -225,14 +221,19 @@ def adjust_for_splits(bars: DataFrame, splits: DataFrame, mode: str = "backward"
     Split alignment and the running product share one per-symbol timeline
     of bars and splits: one shuffle on the symbol, then two sorts.
     """
+    return _adjusted(_timeline(bars, splits), mode)
+
+
+def _timeline(bars: DataFrame, splits: DataFrame) -> DataFrame:
+    """Bars (``_kind`` 1) and distinct splits (``_kind`` 0) in one table."""
+    split_rows = splits.select("underlying", "date", "ratio").distinct().withColumn("_kind", F.lit(0))
+    return bars.withColumn("_kind", F.lit(1)).unionByName(split_rows, allowMissingColumns=True)
+
+
+def _adjusted(timeline: DataFrame, mode: str) -> DataFrame:
+    """The bars of a timeline with their prices adjusted, as ``adjust_for_splits`` says."""
     if mode not in ("backward", "forward"):
         raise ValueError("mode must be 'backward' or 'forward'")
-    split_rows = splits.select("underlying", "date", "ratio").distinct().select(
-        "underlying", "date", F.lit(0).alias("_kind"), "ratio",
-        *[F.lit(None).cast(bars.schema[c].dataType).alias(c) for c in BAR_VALUE_COLUMNS])
-    bar_rows = bars.select("underlying", "date", F.lit(1).alias("_kind"),
-                           F.lit(None).cast("double").alias("ratio"), *BAR_VALUE_COLUMNS)
-    timeline = bar_rows.unionByName(split_rows)
     is_bar = F.col("_kind") == 1
     # A split on a bar's date sorts first, so that bar is the next one.
     ahead = (Window.partitionBy("underlying").orderBy("date", "_kind")
@@ -261,12 +262,25 @@ def adjust_for_splits(bars: DataFrame, splits: DataFrame, mode: str = "backward"
                             adj_close.alias("adj_close"), "volume")
 
 
-def accepted_session_bars(bars: DataFrame, days: DataFrame, start=None, end=None) -> DataFrame:
-    """Bars of symbols passing every gate, on session dates only."""
-    rejected = bar_quarantine(bars, days, start, end).select("underlying")
-    return (scrub_bars(within_bounds(bars, start, end)).join(rejected, "underlying", "left_anti")
-            .join(F.broadcast(sessions_of(days)), "date", "left_semi")
-            .select(*BAR_COLUMNS))
+def _passing_gates(timeline: DataFrame) -> DataFrame:
+    """The timeline without symbols that ``bar_quarantine`` rejects and without off-session bars.
+
+    Bars carry ``is_session`` and ``sessions_to_date`` of their day. All checks are windows
+    over a symbol's rows, so they share the shuffle of the split adjustment.
+    """
+    is_bar, in_session = F.col("_kind") == 1, F.coalesce("is_session", F.lit(False))
+    entry, symbol = F.struct("_kind", "date"), _by_symbol()
+    repeated = is_bar & (F.lag(entry).over(symbol.orderBy("_kind", "date")) == entry)
+    marked = timeline.withColumn("_repeated", F.coalesce(repeated, F.lit(False)))
+    earlier = F.col("sessions_to_date") - F.col("is_session").cast("int")
+    first = F.min(F.when(is_bar, F.struct("date", earlier.alias("n")))).over(symbol)["n"]
+    last = F.max(F.when(is_bar, F.struct("date", F.col("sessions_to_date").alias("n")))).over(symbol)["n"]
+    null_price = F.greatest(*[F.col(c).isNull() for c in PRICE_COLUMNS])
+    # Sessions within the bounds of which the calendar knows, less those with a bar.
+    missing = F.coalesce(last - first - F.count_if(is_bar & in_session).over(symbol), F.lit(0))
+    failed = F.max(F.col("_repeated") | is_bar & in_session & null_price).over(symbol) | (missing > 0)
+    return marked.withColumn("_failed", failed).where(~F.col("_failed") & (in_session | ~is_bar)).drop(
+        "_repeated", "_failed")
 
 
 def clean_bars(bars: DataFrame, splits: DataFrame, days: DataFrame,
@@ -278,9 +292,18 @@ def clean_bars(bars: DataFrame, splits: DataFrame, days: DataFrame,
     one bar per session within their bounds, so alignment reduces to keeping
     session-dated bars. Explicit ``start`` and ``end`` bound every symbol
     instead of its own first and last bar.
+
+    Gates and split adjustment are windows over one timeline per symbol: one
+    scan of the bars and one shuffle. With explicit bounds, rejected symbols
+    are looked up in the quarantine instead.
     """
-    accepted = accepted_session_bars(bars, days, start, end)
-    return adjust_for_splits(accepted, splits, mode).select(*BAR_COLUMNS)
+    known = scrub_bars(within_bounds(bars, start, end)).join(
+        F.broadcast(days.select("date", "is_session", "sessions_to_date")), "date", "left")
+    if start is None and end is None:
+        return _adjusted(_passing_gates(_timeline(known, splits)), mode).select(*BAR_COLUMNS)
+    rejected = bar_quarantine(bars, days, start, end).select("underlying")
+    accepted = known.where("is_session").join(rejected, "underlying", "left_anti")
+    return adjust_for_splits(accepted.select(*BAR_COLUMNS), splits, mode).select(*BAR_COLUMNS)
 
 
 def bar_manifest(clean: DataFrame) -> DataFrame:

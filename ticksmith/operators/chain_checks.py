@@ -70,9 +70,9 @@ def put_call_parity(clean: DataFrame, band: tuple[float, float] = (0.9, 1.1),
 
     One branch over the clean quotes: a hash aggregation to one row per
     (snapshot, expiry, strike) - pairs and unpaired strikes alike, so every
-    snapshot stays present - then windows and one aggregation that all run
-    on a single shuffle of those strike rows by snapshot. The strike rows of
-    a snapshot are bounded by its listed contracts.
+    snapshot stays present - then the checks per expiry, each of which leaves
+    one row with its first flags, and a last aggregation of these rows by
+    snapshot. No task holds the strikes of a whole snapshot.
     """
     sided = F.col("cp").isin("C", "P") & F.col("mid").isNotNull()
     strikes = clean.groupBy(*_EXPIRY_KEY, "strike").agg(
@@ -80,21 +80,23 @@ def put_call_parity(clean: DataFrame, band: tuple[float, float] = (0.9, 1.1),
         F.max(F.when(sided & (F.col("cp") == "P"), F.col("mid"))).alias("put_mid"),
         F.max("spot").alias("spot"))
     paired = F.col("call_mid").isNotNull() & F.col("put_mid").isNotNull()
-    by_snapshot = strikes.repartition(*SNAPSHOT_KEY)
     median_strike = F.median(F.when(paired, F.col("strike"))).over(Window.partitionBy(*_EXPIRY_KEY))
     atm = F.coalesce(F.col("spot"), median_strike)
-    with_atm = by_snapshot.withColumns({"_paired": paired, "atm": atm})
+    with_atm = strikes.repartition(*_EXPIRY_KEY).withColumns({"_paired": paired, "atm": atm})
     near = (F.col("_paired")
             & F.coalesce(F.try_divide(F.col("strike"), F.col("atm")).between(*band), F.lit(False)))
     residual = F.col("call_mid") - F.col("put_mid") - (F.col("atm") - F.col("strike"))
     scored = with_atm.withColumn("residual", F.when(near, residual)).withColumn(
         "_flagged", F.coalesce(F.abs(F.col("residual")) > tolerance, F.lit(False)))
-    summary = series_examples(
-        scored, SNAPSHOT_KEY, ["expiry", "strike"],
+    per_expiry = series_examples(
+        scored, _EXPIRY_KEY, ["strike"],
         [("_flagged", max_flags, {"expiry": "expiry", "strike": "strike", "call_mid": "call_mid",
                                   "put_mid": "put_mid", "atm": "atm", "residual": "residual"},
           "flags", "n_flags")],
         extra=[F.count_if("_paired").alias("_pairs")])
+    summary = per_expiry.groupBy(*SNAPSHOT_KEY).agg(
+        F.sum("_pairs").alias("_pairs"), F.sum("n_flags").alias("n_flags"),
+        F.slice(F.array_sort(F.flatten(F.collect_list("flags"))), 1, max_flags).alias("flags"))
     has_pairs = F.col("_pairs") > 0
     return summary.select(
         "underlying", "date", has_pairs.alias("checked"),

@@ -225,8 +225,8 @@ _DATED_BARS = T.StructType([*schemas.BARS.fields, T.StructField("pulled_for", T.
 
 def newest_downloads(rows: DataFrame) -> DataFrame:
     """Bars of each symbol's newest download: later ``pulled_for``, then ``landed_at``, then ``batch_id``."""
-    newest = Window.partitionBy("underlying").orderBy(*[F.col(c).desc() for c in _DOWNLOAD])
-    return rows.withColumn("_n", F.rank().over(newest)).where(F.col("_n") == 1).drop("_n")
+    newest = F.max(F.struct(*_DOWNLOAD)).over(Window.partitionBy("underlying"))["batch_id"]
+    return rows.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).drop("_newest")
 
 
 class BarIngestReplace(_StreamHandler):
