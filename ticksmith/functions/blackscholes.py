@@ -88,7 +88,7 @@ def implied_vol(is_call, spot, strike, t, target, lo: float = 1e-4, hi: float =
         a[idx] = np.where(lower, sg, a[idx])
         b[idx] = np.where(lower, b[idx], sg)
         v = vega(s, k, sg, tt)
-        with np.errstate(divide="ignore", invalid="ignore"):
+        with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
             step = sg - diff / v
         mid = 0.5 * (a[idx] + b[idx])
         inside = np.isfinite(step) & (step > a[idx]) & (step < b[idx])
