@@ -1,7 +1,6 @@
 """The corpus pipeline from documents to token ids. All texts here are made up for the tests."""
 
 import numpy as np
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ticksmith.llm import bpe

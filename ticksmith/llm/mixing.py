@@ -95,8 +95,9 @@ def mix(documents: DataFrame, seed: int = 1) -> DataFrame:
     ``size`` is a text's number of words (null: 0) and ``taken`` the words the mix takes
     from the document: its size times ``repeats`` (0 to 3). A source gives each document
     the same whole number of times, and once more a seeded choice that fills its target.
-    Reruns choose alike. Null or shared ids do no harm; rows repeated in full are chosen together. Columns of these names are replaced. The driver sees one row per
-    source, and a task one row per distinct size of a source.
+    Reruns choose alike. Null or shared ids do no harm; rows repeated in full are chosen
+    together. Columns of these names are replaced. The driver sees one row per source, and a
+    task one row per distinct size of a source.
     """
     documents = documents.drop("size", "source_size", "target", "repeats", "taken")
     sized = documents.withColumns({

@@ -213,8 +213,10 @@ def replace_personal_data(documents: DataFrame, key: str, text: str = "text") ->
         "doc_id", "entity", described(F.col("entity")).alias("about"))
     words = _name_words(F.col("entity"))
     given = F.when(F.col("about.kind") == "name", F.transform(
-        F.slice(words, F.lit(1), F.size(words) - 1), lambda word: _given(F.col("entity"), word))).otherwise(F.array_remove(F.array("about"), F.col("about")))
-    mentions = saved(mentions.select("doc_id", F.explode(F.concat(F.array("about"), given)).alias("about")).select("doc_id", "about.*"), "mentions")
+        F.slice(words, F.lit(1), F.size(words) - 1), lambda word: _given(F.col("entity"), word))).otherwise(
+        F.array_remove(F.array("about"), F.col("about")))
+    mentions = saved(mentions.select("doc_id", F.explode(F.concat(F.array("about"), given)).alias("about")).select(
+        "doc_id", "about.*"), "mentions")
     again = saved(_collisions(mentions, key), "collisions")
     attempts = F.lit(None).cast("map<string,int>")
     if not again.isEmpty():
