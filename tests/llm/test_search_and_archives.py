@@ -73,6 +73,32 @@ def test_groups_that_fill_blocks_of_their_own(spark, monkeypatch):
     assert {row.doc_id: row.component_id for row in found} == roots
 
 
+def test_neighbours_are_those_with_the_longest_common_prefix():
+    """Against every pair of rows: who sees whom depends on common leading values alone."""
+    draw = np.random.default_rng(5)
+    forest = near_dedup.Forest(depth=2, neighbours=3)
+    orders = np.repeat([0, 1], 60)
+    signatures = draw.integers(0, 3, (120, near_dedup.SIGNATURE), dtype=np.uint32)
+    signatures[10:20] = signatures[10]
+    ranks = np.lexsort((*signatures.T[::-1], orders))
+    signatures, orders = signatures[ranks], orders[ranks]
+
+    def common(one, other):
+        unlike = np.flatnonzero(signatures[one] != signatures[other])
+        return 0 if orders[one] != orders[other] else int(unlike[0]) if len(unlike) else near_dedup.SIGNATURE
+
+    expected = set()
+    for row in range(120):
+        for way in (-1, 1):
+            near = [common(row, place) for place in range(row + way, 120 if way > 0 else -1, way)]
+            least = near[forest.neighbours - 1] if len(near) >= forest.neighbours else 0
+            seen = [step for step, length in enumerate(near, 1) if length >= max(least, forest.depth)]
+            expected |= {tuple(sorted((row, row + way * step))) for step in seen}
+    found = [pair for left, right in near_dedup.prefix_neighbours(signatures, orders, forest)
+             for pair in zip(left.tolist(), right.tolist())]
+    assert len(found) == len(set(found)) and set(found) == expected
+
+
 def test_no_documents_and_documents_without_id(spark):
     kind = "doc_id long, text string"
     assert near_dedup.near_duplicates(spark.createDataFrame([], kind)).count() == 0

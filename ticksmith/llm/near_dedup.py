@@ -1,19 +1,19 @@
 """Near-duplicate groups by a MinHash LSH forest.
 
 Each text becomes a set of word windows and a MinHash signature. The forest sorts the
-signatures in several orders. Texts that share the first values of an order lie side by
-side there, those with the longest common prefix nearest, so a dense region is
-searched at greater depth without any setting. Two passes keep the work near linear:
-
-1. In each order, every text proposes its most similar neighbour. Links are confirmed on
-   the full sets and joined into groups.
-2. Texts that share a region but are still in different groups are then all compared, so
-   that a text whose best candidates failed keeps its other links. Regions beyond reach, such
-   as those of texts around one template, are cut into blocks, and every pair of blocks
-   is compared on the full sets.
-
-Elsewhere, pairs are dropped before any full set is read: by two exact bounds (set sizes, parity of
-hashed counts), and where so few signature values agree that a link has a chance below 1 in 50,000.
+signatures in several orders, each of which starts at another value. The texts next to a text in an
+order are those with the longest common prefix. Two passes keep the work near linear:
+
+1. In each order, every text looks outwards from its place until it has seen enough texts and the common
+   prefix gets shorter. So the depth adapts to each region: crowded ones are searched at many common
+   values, sparse ones down to ``depth``. The most similar text found is proposed, links are
+   confirmed on the full sets and joined into groups.
+2. Texts that share ``depth`` leading values but are still in different groups are then all compared,
+   in the first order in which they do, so that a text whose best candidates failed keeps its other
+   links. Regions beyond reach, such as those of texts around one template, are cut into blocks,
+   and every pair of blocks is compared on the full sets.
+
+In the second pass only exact bounds (set sizes, parity of hashed counts) drop a pair before its full sets are read.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
@@ -43,6 +42,7 @@ class Forest:
     A pair with similarity s shares a region in some order with probability
     1 - (1 - s**depth)**orders: 0.99998 at 0.75. ``reach`` is how far along an order
     texts are compared; regions with more texts than that are compared in blocks.
+    ``neighbours`` is how many texts on each side of its place a text sees at least.
     """
 
     shingle_words: int = 5
@@ -50,6 +50,7 @@ class Forest:
     orders: int = 20
     depth: int = 3
     reach: int = 1024
+    neighbours: int = 16
 
 
 _FACTORS, _OFFSETS = np.random.default_rng(7).integers(
@@ -104,61 +105,101 @@ def _forest_rows(texts: DataFrame, forest: Forest) -> DataFrame:
             f"substring(signature, {4 * forest.depth} * order + 1, {4 * forest.depth})")))
     placed = placed.select("doc_id", "order", "region")
     shared = placed.groupBy("region").agg(F.count("*").alias("region_size")).where("region_size > 1")
-    return placed.join(shared, "region").join(texts, "doc_id").withColumn(
-        "rank", F.expr(f"substring(signature, {4 * forest.depth} * order + 1, 28)"))
+    return placed.join(shared, "region").join(texts, "doc_id")
 
 
-def _may_link(rows: pd.DataFrame, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
-    """Agreeing signature values of each pair, or -1 where the pair can't be or isn't a link."""
+def _agreeing(rows: dict[str, np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which signature values each pair has in common."""
+    return rows["signature"][left] == rows["signature"][right]
+
+
+def _within_bounds(rows: dict[str, np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """False for pairs that differ in too many shingles to be links."""
     sizes = rows["n_shingles"]
     # With difference d and total size t, similarity is (t - d) / (t + d).
     most = (sizes[left] + sizes[right]) * (100 - percent) / (100 + percent)
     odd = np.bitwise_count(rows["parity"][left] ^ rows["parity"][right]).sum(1, dtype=np.int64)
-    agree = (rows["signature"][left] == rows["signature"][right]).sum(1, dtype=np.int64)
-    share = percent / 100
+    return np.maximum(odd, np.abs(sizes[left] - sizes[right])) <= most
+
+
+def _sliding(batches, columns: tuple[str, ...], reach: int):
+    """Sorted rows as arrays, each batch after the last ``reach`` rows before it, whose number comes along."""
+    kept = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        new = {name: batch.column(name).to_numpy(zero_copy_only=False) for name in columns}
+        for name, kind in (("signature", np.uint32), ("parity", np.uint64)):
+            new[name] = np.frombuffer(b"".join(batch.column(name).to_pylist()), kind).reshape(batch.num_rows, -1)
+        old = len(kept["doc_id"]) if kept else 0
+        rows = {name: np.concatenate([kept[name], new[name]]) for name in new} if kept else new
+        yield rows, old
+        kept = {name: values[-reach:] for name, values in rows.items()}
+
+
+def prefix_neighbours(signatures: np.ndarray, orders: np.ndarray, forest: Forest):
+    """Pairs (left, right) of sorted rows that lie within the depth that one of the two searches.
+
+    A row passes at least ``neighbours`` rows on each side, and then all others with the common prefix
+    of the last one; rows with fewer than ``depth`` common leading values are never paired.
+    """
+    equal = np.append(signatures[1:] == signatures[:-1], np.zeros((len(signatures) - 1, 1), bool), axis=1)
+    common = np.where(orders[1:] == orders[:-1], equal.argmin(axis=1), 0)
+    # prefix[k] is what rows k and k + step have in common, the least of all steps between them.
+    prefix = common
+    rightwards = leftwards = np.ones(len(signatures), bool)
+    for step in range(1, min(forest.reach, len(signatures) - 1) + 1):
+        if step > 1:
+            longer, prefix = prefix, np.minimum(prefix[:-1], common[step - 1:])
+            if step > forest.neighbours:
+                rightwards, leftwards = rightwards.copy(), leftwards.copy()
+                rightwards[:-step] &= prefix == longer[:-1]
+                leftwards[step:] &= prefix == longer[1:]
+        left = np.flatnonzero((prefix >= forest.depth) & (rightwards[:-step] | leftwards[step:]))
+        if not len(left):
+            return
+        yield left, left + step
+
+
+def _nearest(forest: Forest):
+    """Each row's most similar text among those with the longest common prefixes."""
+    share = forest.percent / 100
+    # Less similar texts aren't worth proposing: the second pass compares them.
     least = SIGNATURE * share - 4.5 * np.sqrt(SIGNATURE * share * (1 - share))
-    possible = (np.maximum(odd, np.abs(sizes[left] - sizes[right])) <= most) & (agree >= least)
-    return np.where(possible, agree, -1)
 
+    def run(batches):
+        for rows, _ in _sliding(batches, ("doc_id", "order", "n_shingles"), forest.reach):
+            best = np.full(len(rows["doc_id"]), least)
+            partner = np.full(len(best), -1)
+            for left, right in prefix_neighbours(rows["signature"], rows["order"], forest):
+                agree = _agreeing(rows, left, right).sum(1, dtype=np.int64)
+                agree[~_within_bounds(rows, left, right, forest.percent)] = 0
+                for one, other in ((right, left), (left, right)):
+                    better = agree > best[one]
+                    best[one[better]], partner[one[better]] = agree[better], other[better]
+            found = np.flatnonzero(partner >= 0)
+            yield _pair_batch(rows["doc_id"][found], rows["doc_id"][partner[found]])
+
+    return run
 
-def _neighbours(forest: Forest, every: bool):
-    """Pairs from rows sorted by order: each row's best neighbour, or all across groups."""
 
+def _all_pairs(forest: Forest):
+    """Pairs of different groups within each region, each in the first order in which the two share one."""
     def run(batches):
-        kept = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            new = {name: batch.column(name).to_numpy(zero_copy_only=False)
-                   for name in ("doc_id", "region", "n_shingles", "root")}
-            for name, kind in (("signature", np.uint32), ("parity", np.uint64)):
-                new[name] = np.frombuffer(b"".join(batch.column(name).to_pylist()), kind).reshape(
-                    batch.num_rows, -1)
-            old = len(kept["doc_id"]) if kept else 0
-            rows = {name: np.concatenate([kept[name], new[name]]) for name in new} if kept else new
+        for rows, old in _sliding(batches, ("doc_id", "region", "order", "n_shingles", "root"), forest.reach):
             count = len(rows["doc_id"])
-            best = np.zeros(count, np.int64)
-            partner = np.full(count, -1)
             for step in range(1, min(forest.reach, count - 1) + 1):
                 right = np.arange(max(step, old), count)
-                same = rows["region"][right] == rows["region"][right - step]
-                right = right[same]
+                right = right[rows["region"][right] == rows["region"][right - step]]
                 if not len(right):
                     break
                 right = right[rows["root"][right] != rows["root"][right - step]]
-                if not len(right):
-                    continue
-                agree = _may_link(rows, right, right - step, forest.percent)
-                right, agree = right[agree >= 0], agree[agree >= 0]
-                if every:
+                right = right[_within_bounds(rows, right, right - step, forest.percent)]
+                if len(right):
+                    prefixes = _agreeing(rows, right, right - step)[:, :forest.orders * forest.depth]
+                    first = prefixes.reshape(len(right), forest.orders, forest.depth).all(2).argmax(1)
+                    right = right[first == rows["order"][right]]
                     yield _pair_batch(rows["doc_id"][right], rows["doc_id"][right - step])
-                    continue
-                for one, other in ((right, right - step), (right - step, right)):
-                    better = agree > best[one]
-                    best[one[better]], partner[one[better]] = agree[better], other[better]
-            found = np.flatnonzero(partner >= 0)
-            yield _pair_batch(rows["doc_id"][found], rows["doc_id"][partner[found]])
-            kept = {name: values[-forest.reach:] for name, values in rows.items()}
 
     return run
 
@@ -168,14 +209,20 @@ def _pair_batch(one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
                                        pa.array(np.minimum(one, other), pa.int64())], ["a", "b"])
 
 
-def _candidates(rows: DataFrame, forest: Forest, every: bool) -> DataFrame:
-    if every:
-        ordered = rows.repartition("region").sortWithinPartitions("region", "doc_id")
-    else:
-        ordered = rows.repartitionByRange("order", "rank", "doc_id").sortWithinPartitions(
-            "order", "rank", "doc_id")
-    return ordered.select("doc_id", "region", "n_shingles", "root", "signature", "parity").mapInArrow(
-        _neighbours(forest, every), "a long, b long").where("a <> b").distinct()
+def _proposed(rows: DataFrame, forest: Forest) -> DataFrame:
+    """Pairs found in the sorted orders; order k starts at the first value of its regions."""
+    start = 4 * forest.depth
+    turned = F.expr(f"concat(substring(signature, {start} * order + 1), substring(signature, 1, {start} * order))")
+    ordered = rows.select("doc_id", "order", "n_shingles", turned.alias("signature"), "parity")
+    return ordered.repartitionByRange("order", "signature", "doc_id").sortWithinPartitions(
+        "order", "signature", "doc_id").mapInArrow(_nearest(forest), "a long, b long").where("a <> b").distinct()
+
+
+def _remaining(rows: DataFrame, forest: Forest) -> DataFrame:
+    """All pairs of different groups that share a region within reach."""
+    return rows.select("doc_id", "region", "order", "n_shingles", "root", "signature", "parity").repartition(
+        "region").sortWithinPartitions("region", "doc_id").mapInArrow(
+        _all_pairs(forest), "a long, b long").where("a <> b").distinct()
 
 
 def _full_sets(documents: DataFrame, wanted: DataFrame, forest: Forest) -> DataFrame:
@@ -303,13 +350,13 @@ def near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFram
         "digest", "first.*"), "texts")
     rows = saved(_forest_rows(texts.drop("digest"), forest), "forest")
     known = documents.join(texts.select("doc_id"), "doc_id", "left_semi")
-    tried = saved(_candidates(rows.withColumn("root", F.col("doc_id")), forest, False), "nearest")
+    tried = saved(_proposed(rows, forest), "nearest")
     links = saved(_confirmed(tried, known, forest), "links")
     groups = components(links)
     placed = rows.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "root", F.coalesce("root", "doc_id"))
     crowded = F.col("region_size") > forest.reach + 1
-    rest = saved(_candidates(placed.where(~crowded), forest, True).join(tried, ["a", "b"], "left_anti"), "others")
+    rest = saved(_remaining(placed.where(~crowded), forest).join(tried, ["a", "b"], "left_anti"), "others")
     more = saved(_confirmed(rest, known, forest), "links")
     if not rows.where(crowded).isEmpty():
         more = more.unionByName(saved(_crowded_links(placed.where(crowded), known, forest), "links"))
