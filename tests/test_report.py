@@ -43,6 +43,31 @@ def test_reports_cover_all_snapshots_and_name_what_is_missing(spark):
     assert documents[key]["options_counts"]["total_rows"] == sizes[key]
 
 
+def test_only_changed_snapshots_are_audited_again(spark, workdir):
+    root, out = sf_dir("sf0.001"), f"{workdir}/reports"
+    symbols = F.col("underlying").isin([r.underlying for r in tables.option_quotes(spark, root).groupBy(
+        "underlying").count().orderBy("count", "underlying").limit(3).collect()])
+    quotes = tables.option_quotes(spark, root).where(symbols).checkpoint()
+    bars, splits = tables.daily_bars(spark, root).where(symbols), tables.stock_splits(spark, root)
+    holidays = tables.exchange_holidays(spark, root)
+    every = quotes.select("date", "underlying").distinct().count()
+    assert report_jobs.refresh_sanity_reports(quotes, bars, splits, holidays, out) == every > 2
+    before = {(r.date, r.underlying): r.json for r in report_jobs.read_sanity_reports(spark, out).collect()}
+    assert len(before) == every
+    # Another order of rows changes nothing; then one snapshot loses its open interest and one all of its quotes.
+    assert report_jobs.refresh_sanity_reports(quotes.orderBy(F.desc("source_seq")), bars, splits, holidays, out) == 0
+    changed, gone = sorted(before)[:2]
+
+    def at(key):
+        return (F.col("date") == key[0]) & (F.col("underlying") == key[1])
+
+    quotes = quotes.where(~at(gone)).withColumn("open_interest", F.when(~at(changed), F.col("open_interest")))
+    assert report_jobs.refresh_sanity_reports(quotes, bars, splits, holidays, out) == 1
+    after = {(r.date, r.underlying): r.json for r in report_jobs.read_sanity_reports(spark, out).collect()}
+    assert before.keys() - after.keys() == {gone}
+    assert {key for key in after if after[key] != before[key]} == {changed}
+
+
 def test_variance_premium_uses_later_returns(spark):
     day = dt.date(2024, 1, 1)
     returns = spark.createDataFrame([("AAA", day + dt.timedelta(days=i), 0.01 * i) for i in range(5)],

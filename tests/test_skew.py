@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
+from pyspark.sql import Window, functions as F
 
 from ticksmith import schemas
 from ticksmith.operators import quotes as q
@@ -59,18 +59,18 @@ def test_expiry_ranks_are_exact_and_chunked(spark):
         members = sorted([k for k in got if k[0] == expiry],
                          key=lambda k: (k[2], k[1] is None, k[1] or ""))
         assert [got[k] for k in members] == [(i + 1, len(members)) for i in range(len(members))]
-    per_strike = df.groupBy("underlying", "date", "expiry", "strike").count()
-    cuts = per_strike.groupBy("expiry").agg(
-        F.percentile_approx("strike", [i / 64 for i in range(1, 64)], 640).alias("c"))
-    hot_cuts = [r.c for r in cuts.collect() if r.expiry == hot][0]
-    assert len(set(hot_cuts)) > 32
+    sizes = [r["count"] for r in df.groupBy("expiry", cc._strike_band()).count().collect()]
+    assert len(sizes) > 32 and max(sizes) < len(rows) / 8
 
 
-def test_skew_safe_buckets_equal_window_buckets(spark):
+def test_buckets_equal_one_window_per_expiry(spark):
     from conftest import sf_dir
     from ticksmith.operators import chain_checks as cc
     from ticksmith.plans import options_jobs
-    clean = options_jobs.clean_options_with_spot(spark, sf_dir("sf0.001"))
-    plain = sorted(map(tuple, cc.strike_buckets(clean).collect()), key=str)
-    safe = sorted(map(tuple, cc.strike_buckets(clean, skew_safe=True).collect()), key=str)
-    assert plain == safe and len(plain) > 0
+    clean = options_jobs.clean_options_with_spot(spark, sf_dir("sf0.001")).checkpoint()
+    chain = Window.partitionBy("underlying", "date", "expiry")
+    whole = clean.withColumns({"_n": F.count("*").over(chain), "_r": F.row_number().over(
+        chain.orderBy("strike", F.col("cp").asc_nulls_last())).cast("long")})
+    columns = ["underlying", "date", "expiry", "cp", "strike", "_r", "_n"]
+    expected = sorted(map(tuple, whole.select(columns).collect()), key=str)
+    assert expected and sorted(map(tuple, cc.ranks_within_expiry(clean).select(columns).collect()), key=str) == expected

@@ -9,7 +9,7 @@ expiry of one day's chain, bounded by the number of listed strikes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -176,54 +176,40 @@ def top_expiries(clean: DataFrame, k: int = TOP_EXPIRIES) -> DataFrame:
         "underlying", "date", F.col("rank").cast("int").alias("rank"), "expiry", "n")
 
 
-RANK_CHUNKS = 64
+def _strike_band() -> Column:
+    """A number that grows with the strike, equal for strikes about 6 % apart."""
+    strike = F.col("strike")
+    return (F.signum(strike) * F.floor(16 * F.log1p(F.abs(strike)))).cast("int")
 
 
-def ranks_within_expiry(rows: DataFrame, chunks: int = RANK_CHUNKS) -> DataFrame:
-    """Add ``_r`` (1..n, by strike then side with NULL last) and ``_n`` (rows
-    in the expiry) to rows that are unique per (snapshot, expiry, cp, strike).
-
-    The rank is the number of rows at lower strikes plus the row's place
-    among the sides quoted at its own strike. Lower-strike counts come from
-    a distributed prefix sum: each expiry's distinct strikes are cut into up
-    to ``chunks`` contiguous ranges at approximate quantiles, each range sums
-    its strikes in order, and range offsets come from a per-expiry window
-    over at most ``chunks`` totals. Ranks are exact, and no task holds a
-    whole expiry, however many rows it has.
-    """
-    per_strike = rows.groupBy(*_EXPIRY_KEY, "strike").agg(F.count(F.lit(1)).alias("_at"))
-    cuts = per_strike.groupBy(*_EXPIRY_KEY).agg(
-        F.percentile_approx("strike", [i / chunks for i in range(1, chunks)], 10 * chunks).alias("_cuts"),
-        F.sum("_at").alias("_n"))
-    chunked = per_strike.join(cuts, _EXPIRY_KEY).withColumn(
-        "_chunk", F.size(F.filter("_cuts", lambda c: c < F.col("strike"))))
-    in_chunk = (Window.partitionBy(*_EXPIRY_KEY, "_chunk").orderBy("strike")
-                .rowsBetween(Window.unboundedPreceding, -1))
-    local = chunked.withColumn("_below", F.coalesce(F.sum("_at").over(in_chunk), F.lit(0)))
-    totals = chunked.groupBy(*_EXPIRY_KEY, "_chunk").agg(F.sum("_at").alias("_size"))
-    earlier = (Window.partitionBy(*_EXPIRY_KEY).orderBy("_chunk")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
-    strikes = local.join(offsets.select(*_EXPIRY_KEY, "_chunk", "_offset"), _EXPIRY_KEY + ["_chunk"]) \
-        .select(*_EXPIRY_KEY, "strike", "_n", (F.col("_offset") + F.col("_below")).alias("_lower"))
-    at_strike = Window.partitionBy(*_EXPIRY_KEY, "strike").orderBy(F.col("cp").asc_nulls_last())
-    placed = rows.withColumn("_place", F.row_number().over(at_strike))
-    return placed.join(strikes, _EXPIRY_KEY + ["strike"]).withColumn(
-        "_r", (F.col("_lower") + F.col("_place")).cast("long")).drop("_lower", "_place")
-
-
-def _window_ranks(rows: DataFrame) -> DataFrame:
-    """``_r`` and ``_n`` from one window per (snapshot, expiry): the group is
-    one expiry of one day's chain, bounded by its listed strikes."""
+def strike_bands(rows: DataFrame) -> DataFrame:
+    """Per expiry and band of strikes, the rows in lower bands (``_lower``) and in the whole expiry (``_n``)."""
+    counts = rows.groupBy(*_EXPIRY_KEY, _strike_band().alias("_band")).agg(F.count(F.lit(1)).alias("_in"))
     chain = Window.partitionBy(*_EXPIRY_KEY)
-    rank = F.row_number().over(chain.orderBy(F.col("strike").asc(), F.col("cp").asc_nulls_last()))
-    return rows.withColumns({"_r": rank, "_n": F.count(F.lit(1)).over(chain)})
+    earlier = chain.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    return counts.withColumns({"_lower": F.coalesce(F.sum("_in").over(earlier), F.lit(0)),
+                               "_n": F.sum("_in").over(chain)}).drop("_in")
+
 
+def ranks_within_expiry(rows: DataFrame, bands: DataFrame | None = None) -> DataFrame:
+    """Add ``_r`` (1..n, by strike then side with NULL last) and ``_n`` (rows in the expiry).
 
-def _bucketed(clean: DataFrame, k: int, buckets: int, skew_safe: bool = False) -> DataFrame:
-    top = top_expiries(clean, k).select(*_EXPIRY_KEY)
-    rows = clean.join(top, _EXPIRY_KEY, "left_semi")
-    ranked = ranks_within_expiry(rows) if skew_safe else _window_ranks(rows)
+    Rows are ordered within their band of strikes, and the rows of lower bands are added.
+    So ranks are exact, while no task orders a whole expiry. Only expiries in ``bands``
+    (default: all) are kept.
+    """
+    bands = strike_bands(rows) if bands is None else bands
+    key = _EXPIRY_KEY + ["_band"]
+    place = F.row_number().over(Window.partitionBy(*key).orderBy("strike", F.col("cp").asc_nulls_last()))
+    return rows.withColumn("_band", _strike_band()).join(bands, key).withColumn(
+        "_r", (F.col("_lower") + place).cast("long")).drop("_lower", "_band")
+
+
+def _bucketed(clean: DataFrame, k: int, buckets: int) -> DataFrame:
+    # The order of top_expiries, in which all bands of an expiry share one rank.
+    order = Window.partitionBy(*SNAPSHOT_KEY).orderBy(F.col("_n").desc(), F.col("expiry").asc())
+    top = strike_bands(clean).withColumn("_top", F.dense_rank().over(order)).where(F.col("_top") <= k).drop("_top")
+    ranked = ranks_within_expiry(clean, top)
     # Rank-based cut into quantile buckets: not ntile, which fills buckets
     # 1..n when a chain has fewer rows than buckets.
     spread = F.floor((F.lit(buckets) * (F.col("_r") - 1) + F.col("_n") - 2) / (F.col("_n") - 1))
@@ -231,23 +217,15 @@ def _bucketed(clean: DataFrame, k: int, buckets: int, skew_safe: bool = False) -
     return ranked.withColumn("bucket", bucket.cast("int"))
 
 
-def strike_buckets(clean: DataFrame, k: int = TOP_EXPIRIES, buckets: int = STRIKE_BUCKETS,
-                   skew_safe: bool = False) -> DataFrame:
-    """Rows of each top expiry cut into ``buckets`` rank-based strike buckets.
-
-    ``skew_safe`` ranks with the chunked prefix sum of
-    ``ranks_within_expiry`` instead of one window per expiry: slower on
-    ordinary chains, but no task ever holds a whole expiry.
-    """
-    return _bucketed(clean, k, buckets, skew_safe).select("underlying", "date", "expiry", "cp", "strike", "bucket")
+def strike_buckets(clean: DataFrame, k: int = TOP_EXPIRIES, buckets: int = STRIKE_BUCKETS) -> DataFrame:
+    """Rows of each top expiry cut into ``buckets`` rank-based strike buckets."""
+    return _bucketed(clean, k, buckets).select("underlying", "date", "expiry", "cp", "strike", "bucket")
 
 
-def missing_mid_matrix(clean: DataFrame, k: int = TOP_EXPIRIES,
-                       buckets: int = STRIKE_BUCKETS, skew_safe: bool = False) -> DataFrame:
+def missing_mid_matrix(clean: DataFrame, k: int = TOP_EXPIRIES, buckets: int = STRIKE_BUCKETS) -> DataFrame:
     """Share of NULL mids per top expiry and strike bucket; every bucket
-    present, with a NULL share where it holds no rows. ``skew_safe`` as in
-    ``strike_buckets``."""
-    bucketed = _bucketed(clean, k, buckets, skew_safe)
+    present, with a NULL share where it holds no rows."""
+    bucketed = _bucketed(clean, k, buckets)
     agg = bucketed.groupBy(*_EXPIRY_KEY, "bucket").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("mid").isNull()).alias("_null_mids"))
     packed = agg.groupBy(*_EXPIRY_KEY).agg(F.map_from_entries(F.collect_list(
