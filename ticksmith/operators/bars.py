@@ -339,3 +339,20 @@ def returns_frame(clean: DataFrame) -> DataFrame:
 def simple_return() -> Column:
     """close / previous close - 1; NULL when either is NULL or the previous is 0."""
     return F.try_divide(F.col("close"), F.col("prev_close")) - 1
+
+
+def total_return_bars(clean: DataFrame, rounding: float = 1e-4) -> DataFrame:
+    """Clean bars scaled to the adjusted close, with the cash dividends that it contains.
+
+    A dividend, in the clean prices' unit, is what the adjusted return since the last usable
+    row earns beyond the price move; less than ``rounding`` of the price counts as 0. Rows whose
+    clean or adjusted close isn't positive keep their volume alone.
+    """
+    usable = (F.col("close") > 0) & (F.col("adj_close") > 0)
+    before = Window.partitionBy("underlying").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    rows = clean.withColumn("_last", F.last(F.when(usable, F.struct("close", "adj_close")), ignorenulls=True).over(before))
+    paid = F.col("_last.close") * F.col("adj_close") / F.col("_last.adj_close") - F.col("close")
+    dividend = F.when(paid >= rounding * F.col("_last.close"), paid).otherwise(0.0)
+    scaled = [F.when(usable, F.col(c) * F.col("adj_close") / F.col("close")).alias(c) for c in ("open", "high", "low")]
+    return rows.select("underlying", "date", *scaled, F.when(usable, F.col("adj_close")).alias("close"), "volume",
+                       F.when(usable, dividend).alias("dividend"))

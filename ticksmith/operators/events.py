@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -110,3 +110,59 @@ def event_reactions(impact: DataFrame, returns: DataFrame, days: int = 5) -> Dat
         F.avg("_delay").alias("mean_delay"))
     return means.withColumn("magnitude_rank", F.rank().over(
         Window.partitionBy("kind").orderBy(F.desc("mean_magnitude"))).cast("long"))
+
+
+def _nearest_bars(days: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each (underlying, day) with the last bar up to that day and the first one from it on."""
+    bar = F.struct("date", "close", F.lag("close").over(
+        Window.partitionBy("underlying").orderBy("date")).alias("previous"))
+    placed = bars.select("underlying", F.col("date").alias("day"), bar.alias("bar"))
+    wanted = days.select("underlying", "day").distinct().withColumn("_asked", F.lit(True))
+    symbol = Window.partitionBy("underlying")
+    until, back = (symbol.orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+                   for order in (F.asc("day"), F.desc("day")))
+    return placed.unionByName(wanted, allowMissingColumns=True).withColumns({
+        "before": F.last("bar", ignorenulls=True).over(until),
+        "after": F.last("bar", ignorenulls=True).over(back)}).where("_asked").drop("bar", "_asked")
+
+
+def _move(later: Column, earlier: Column) -> Column:
+    return F.when((later > 0) & (earlier > 0), F.abs(later / earlier - 1))
+
+
+def event_implied_move(events: DataFrame, bars: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per event and symbol, the move that a straddle priced in beforehand and the moves that followed.
+
+    ``events`` come from ``scheduled_events``; those without a symbol concern every symbol with
+    clean ``bars``. The straddle is that of the last snapshot before the event's first session
+    which lists a call and a put of one strike expiring no earlier: the first such expiry, the
+    strike nearest spot. ``expiry_move`` runs from the snapshot to that expiry.
+    """
+    symbols = bars.select("underlying").distinct()
+    dated = events.select("kind", F.col("date").alias("event_date"), "underlying")
+    # Every market event has a row per symbol in the result; the calendar bounds their number.
+    market = dated.where("underlying is null").drop("underlying").distinct().join(symbols)
+    concerned = dated.where("underlying is not null").unionByName(market).distinct().withColumn("day", F.col("event_date"))
+    first = F.col("after.date").alias("day0")
+    placed = concerned.join(_nearest_bars(concerned, bars), ["underlying", "day"]).where("after is not null").select(
+        "kind", "event_date", "underlying", first, _move(F.col("after.close"), F.col("after.previous")).alias("event_move"))
+
+    mid = (F.col("bid") + F.col("ask")) / 2
+    pairs = clean.where((F.col("spot") > 0) & F.col("cp").isin("C", "P")).groupBy(
+        "underlying", "date", "expiry", "strike").agg(
+        F.max("spot").alias("spot"), (F.max(F.when(F.col("cp") == "C", mid)) + F.max(
+            F.when(F.col("cp") == "P", mid))).alias("cost")).where("cost is not null")
+    straddles = pairs.groupBy("underlying", F.col("date").alias("snapshot_date"), "expiry").agg(F.min(F.struct(
+        F.abs(F.col("strike") - F.col("spot")), "strike", (F.col("cost") / F.col("spot")).alias("implied_move"))).alias("best"))
+    days = placed.select("underlying", "day0").distinct()
+    chosen = straddles.join(days, "underlying").where("snapshot_date < day0 and expiry >= day0").groupBy(
+        "underlying", "day0").agg(F.min(F.struct((-F.unix_date("snapshot_date")).alias("age"), "expiry", "snapshot_date",
+                                                 "best.strike", "best.implied_move")).alias("s")).select(
+        "underlying", "day0", "s.snapshot_date", "s.expiry", "s.strike", "s.implied_move")
+    at_expiry = _nearest_bars(chosen.withColumn("day", F.col("expiry")), bars).where("after is not null").select(
+        "underlying", F.col("day").alias("expiry"), F.col("before.close").alias("_last"))
+    at_snapshot = bars.select("underlying", F.col("date").alias("snapshot_date"), F.col("close").alias("_first"))
+    return placed.join(chosen, ["underlying", "day0"]).join(at_expiry, ["underlying", "expiry"], "left").join(
+        at_snapshot, ["underlying", "snapshot_date"], "left").select(
+        "kind", "event_date", "underlying", "day0", "snapshot_date", "expiry", "strike", "implied_move", "event_move",
+        _move(F.col("_last"), F.col("_first")).alias("expiry_move"))

@@ -19,6 +19,7 @@ from ticksmith.operators import quotes as q
 from ticksmith.operators import risk
 from ticksmith.operators import signals as sg
 from ticksmith.operators import volatility as v
+from ticksmith.operators import volatility_index as vi
 from ticksmith.plans.bars_jobs import clean_bars, run_clean_bars
 from ticksmith.plans.options_jobs import clean_options_with_spot, run_clean_options
 from ticksmith.session import new_work_folder
@@ -118,6 +119,17 @@ def event_reaction_comparison(spark: SparkSession, root: str, index: str = "QIDX
     return ev.event_reactions(_impact(spark, root, returns, index), returns)
 
 
+def event_implied_move(spark: SparkSession, root: str) -> DataFrame:
+    """The move that options implied before each scheduled event, beside the move that followed."""
+    return ev.event_implied_move(ev.scheduled_events(tables.event_calendar(spark, root)),
+                                 clean_bars(spark, root).checkpoint(eager=True), clean_options_with_spot(spark, root))
+
+
+def implied_volatility_index(spark: SparkSession, root: str) -> DataFrame:
+    """A 30-day volatility index per snapshot from option prices alone."""
+    return vi.implied_volatility_index(clean_options_with_spot(spark, root))
+
+
 def option_stress_test(spark: SparkSession, root: str) -> DataFrame:
     """Value changes of every snapshot's open interest under shocks to spot and volatility."""
     return risk.option_stress_test(clean_options_with_spot(spark, root))

@@ -57,6 +57,11 @@ def bar_manifest(spark: SparkSession, root: str) -> DataFrame:
     return b.bar_manifest(clean_bars(spark, root))
 
 
+def total_return_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Clean bars on a total-return basis, with the dividends that their adjusted closes contain."""
+    return b.total_return_bars(clean_bars(spark, root))
+
+
 def session_gaps(spark: SparkSession, root: str) -> DataFrame:
     return b.session_gaps(tables.daily_bars(spark, root), _calendar(spark, root))
 
