@@ -181,6 +181,21 @@ def test_people_who_share_a_surname_stay_different(spark):
     assert len({text.split()[-1] for text in found.values()}) == 1
 
 
+def test_later_mentions_without_a_title_agree(spark):
+    # Made-up people; the third text names nobody with a title.
+    rows = [(1, "Mrs. Anna Miller came. Miller said so. Anna Miller's friend, Mr O'Brien, left. O'Brien and Bob: a@b.org."),
+            (2, "Said Miller to Dr. Miller: millers Mill"), (3, "Miller and Anna, a@b.org")]
+    found = {row.doc_id: row for row in surrogates.replace_personal_data(
+        spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
+    match = re.fullmatch(r"Mrs\. (\w+) (\w+) came\. (\w+) said so\. (\w+) (\w+)'s friend, Mr (\w+), left\. "
+                         r"(\w+) and Bob: \w@\w\.org\.", found[1].text)
+    anna, miller, again, anna_again, third, brien, brien_again = match.groups()
+    assert miller == again == third != "Miller" and anna == anna_again != "Anna" and brien == brien_again
+    assert found[1].n_entities == 3
+    assert found[2].text == f"Said {miller} to Dr. {miller}: millers Mill"
+    assert found[3].text.startswith("Miller and Anna, ")
+
+
 def test_formats_of_phone_numbers_and_addresses(spark):
     # All numbers and addresses are made up for the test.
     private = ["+14155550123", "06 12 34 56 78", "+33 6 12 34 56 78", "0612345678", "0033 6 12 34 56 78",

@@ -39,6 +39,8 @@ PATTERNS = {
 ENTITY = _START + "(?:" + "|".join(PATTERNS.values()) + ")"
 FEMALE = r"^(?:Mrs|Ms|Miss|Madam|Frau|Madame|Mme|Señora|Sra|Госпожа|Κυρία)"
 TITLE = r"^[\p{L}]+\.? "
+#: A capitalised word, without a following 's.
+CAPITALISED = _START + r"\p{Lu}[\p{L}-]*+(?:'\p{Lu}[\p{L}-]*+)*+"
 #: Given names that surrogates use, by script and gender; once taken, a built part is added.
 GIVEN_NAMES = {
     ("Latin", "female"): ["Alma", "Clara", "Eva", "Ida", "Laura", "Maria", "Nora", "Sara"],
@@ -173,6 +175,25 @@ def _worn(core: Column, entity: Column, kind: Column, core_of) -> Column:
     return F.when(kind == "name", name).when(upper, F.upper(spaced)).otherwise(spaced)
 
 
+def _renamed_words(entities: Column, surrogates: Column) -> Column:
+    """The words of every person's name with those of its surrogate, titles left out."""
+    words = F.zip_with(entities, surrogates, lambda entity, new: F.when(
+        entity.rlike("^(?:" + PATTERNS["name"] + ")$"), F.zip_with(
+            _name_words(entity), _name_words(new), lambda old, other: F.struct(old.alias("old"), other.alias("new")))))
+    return F.array_distinct(F.flatten(F.filter(words, lambda pairs: pairs.isNotNull())))
+
+
+def _mentions_renamed(part: Column, renamed: Column) -> Column:
+    """Text between entities, with the surrogates of people whom it mentions without a title."""
+    def new_word(word: Column) -> Column:
+        known = F.filter(renamed, lambda pair: pair["old"] == word)
+        return F.coalesce(F.get(known, F.lit(0))["new"], word)
+
+    return F.when(F.size(renamed) == 0, part).otherwise(F.array_join(F.zip_with(
+        F.split(part, CAPITALISED, -1), F.transform(F.regexp_extract_all(part, F.lit(CAPITALISED), F.lit(0)), new_word),
+        lambda before, new: F.concat(before, F.coalesce(new, F.lit("")))), ""))
+
+
 def _collisions(entities: DataFrame, key: str) -> DataFrame:
     """Identities whose first surrogate is taken, with the number of the attempt that is free.
 
@@ -201,6 +222,8 @@ def _collisions(entities: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(documents: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Put a surrogate in the place of every entity of PATTERNS, and add their number, n_entities.
 
+    Where a document names a person with a title, capitalised words equal to a part of that
+    name take the same surrogate in the rest of the document, without counting as entities.
     All other text and columns stay as they are; null texts stay null and have no entities. A
     column n_entities is replaced. ``key`` must stay secret: with it, surrogates can be
     recomputed from guessed originals.
@@ -236,11 +259,14 @@ def replace_personal_data(documents: DataFrame, key: str, text: str = "text") ->
         return _let(described(entity), lambda about: _let(
             core_of(about), lambda core: _worn(core, entity, about["kind"], core_of)))
 
+    def put_together(entities: Column, new: Column) -> Column:
+        return _let(_renamed_words(entities, new), lambda renamed: F.array_join(F.zip_with(
+            F.split(text, ENTITY, -1), new, lambda before, after: F.concat(
+                _mentions_renamed(before, renamed), F.coalesce(after, F.lit("")))), ""))
+
     rewritten = _let(found, lambda entities: F.struct(
-        F.when(F.size(entities) > 0, F.array_join(F.zip_with(
-            F.split(text, ENTITY, -1), F.transform(entities, surrogate),
-            lambda before, new: F.concat(before, F.coalesce(new, F.lit("")))), "")).otherwise(F.col(text))
-        .alias("text"), F.greatest(F.size(entities), F.lit(0)).alias("n")))
+        F.when(F.size(entities) > 0, _let(F.transform(entities, surrogate), lambda new: put_together(entities, new)))
+        .otherwise(F.col(text)).alias("text"), F.greatest(F.size(entities), F.lit(0)).alias("n")))
     names = [name for name in documents.columns if name not in ("__doc", "__attempts")]
     return documents.withColumn("__new", rewritten).select(
         *(F.col("__new.text").alias(name) if name == text else name for name in names),
