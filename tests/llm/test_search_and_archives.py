@@ -124,6 +124,15 @@ def test_nearest_vectors_equal_a_full_sort(spark):
     assert len(found) == len(wanted) and {tuple(row) for row in found} == wanted
 
 
+def test_repeated_blocks_of_queries_are_not_broadcast(spark):
+    """However small the queries are, repeated for all candidates they must not pass through the driver."""
+    blocks = top_k.saved(spark.createDataFrame([(0, [1, 2], b"")], "block int, ids array<long>, matrix binary"), "blocks")
+    state = top_k.saved(spark.createDataFrame([(1, 0), (2, 0)], "query_id long, low long"), "bounds")
+    plan = top_k._pairs(blocks, state, blocks, 8)._jdf.queryExecution().sparkPlan().toString()
+    above = plan[:plan.index("Generate explode")]
+    assert "SortMergeJoin [block" in above and "Broadcast" not in above
+
+
 def test_search_with_few_or_no_candidates(spark):
     table = spark.createDataFrame([(0, [1, 2]), (1, [3]), (2, [-9, -9])], "vec_id long, vector array<long>")
     found = {tuple(row) for row in top_k.top_k(table.where("vec_id = 0"), table, 5).collect()}

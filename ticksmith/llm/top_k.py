@@ -15,8 +15,12 @@ from pyspark.sql import DataFrame, Window, functions as F
 from ticksmith.llm.shared_store import saved
 
 BINS = 4096
-BLOCK_ROWS = 8192
 QUERY_ROWS = 512
+#: Most bytes of one block's matrix. Candidates lie in up to 64 blocks of 1,024 rows or more,
+#: and in more only where blocks would grow beyond that size.
+BLOCK_BYTES = 1 << 24
+#: Most scores that a task holds at a time.
+SCORES = 1 << 22
 
 
 def quantised(vectors: DataFrame, vector: str = "embedding") -> DataFrame:
@@ -27,16 +31,14 @@ def quantised(vectors: DataFrame, vector: str = "embedding") -> DataFrame:
         F.col("vec_id").cast("long"), whole.alias("vector"))
 
 
-def _packed(vectors: DataFrame, rows: int, width: int, name: str) -> DataFrame:
-    """Blocks of about ``rows`` vectors: block number, ids and one matrix of doubles."""
-    count = vectors.count()
-    blocks = max(1, -(-count // rows))
+def _packed(vectors: DataFrame, blocks: int, width: int, kind: type, name: str) -> DataFrame:
+    """Vectors dealt to blocks: block number, ids and one matrix."""
 
     def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         table = table.sort_by([("vec_id", "ascending")])
         ids = table.column("vec_id").to_numpy()
         table = table.filter(pa.array(np.append(True, ids[1:] != ids[:-1])[:len(ids)]))
-        matrix = np.zeros((table.num_rows, width))
+        matrix = np.zeros((table.num_rows, width), kind)
         for k, vector in enumerate(table.column("vector")):
             values = vector.values.to_numpy(zero_copy_only=False)
             matrix[k, :len(values)] = values
@@ -50,22 +52,47 @@ def _packed(vectors: DataFrame, rows: int, width: int, name: str) -> DataFrame:
                  name)
 
 
-def _pairs(queries: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each block of queries beside each block of candidates."""
-    places = [row.block for row in candidates.select("block").collect()]
-    asked = queries.withColumnRenamed("block", "part").withColumn(
-        "block", F.explode(F.array(*map(F.lit, places))))
-    return asked.join(candidates.select("block", F.col("ids").alias("found_ids"),
-                                        F.col("matrix").alias("found_matrix")), "block")
+def _pairs(asked: DataFrame, state: DataFrame, candidates: DataFrame, blocks: int) -> DataFrame:
+    """Each block of queries, with their present bounds, beside each of the ``blocks`` of candidates.
+
+    Blocks of queries are repeated for every block of candidates, and Spark judges their size
+    by that before the repetition. So they are shuffled: a broadcast would take them all
+    through the driver.
+    """
+    bounds = asked.select("block", F.explode("ids").alias("query_id")).join(state, "query_id").groupBy(
+        "block").agg(F.collect_list(F.struct("query_id", "low")).alias("bounds"))
+    repeated = asked.join(bounds, "block").select(
+        "ids", "matrix", F.col("bounds.query_id").alias("queries"), F.col("bounds.low").alias("lows"),
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    return repeated.join(candidates.select("block", F.col("ids").alias("found_ids"),
+                                           F.col("matrix").alias("found_matrix")).hint("merge"), "block")
 
 
-def _scored(batch: pa.RecordBatch, row: int, width: int):
-    """Query ids, candidate ids and their scores, with each query's own row left out."""
-    read = lambda name: np.frombuffer(batch.column(name)[row].as_buffer(), np.float64).reshape(-1, width)
-    asked = np.array(batch.column("ids")[row].as_py())
-    found = np.array(batch.column("found_ids")[row].as_py())
-    scores = read("matrix") @ read("found_matrix").T
-    return asked, found, np.where(asked[:, None] == found, -np.inf, scores)
+def _scored(batch: pa.RecordBatch, width: int, kind: type, exact: type):
+    """For some queries at a time: their ids and bounds, the candidates' ids and all scores.
+
+    A query's own row scores minus infinity.
+    """
+    for row in range(batch.num_rows):
+        read = lambda name: np.frombuffer(batch.column(name)[row].as_buffer(), kind).reshape(-1, width).astype(exact)
+        asked, found = (batch.column(name)[row].values.to_numpy() for name in ("ids", "found_ids"))
+        lows = dict(zip(batch.column("queries")[row].as_py(), batch.column("lows")[row].as_py()))
+        low = np.array([lows[x] for x in asked.tolist()], np.float64)
+        questions, answers = read("matrix"), read("found_matrix").T
+        step = max(1, SCORES // len(found))
+        for start in range(0, len(asked), step):
+            part = slice(start, start + step)
+            scores = questions[part] @ answers
+            scores[asked[part, None] == found] = -np.inf
+            yield asked[part], low[part], found, scores
+
+
+def _reached(scores: np.ndarray, k: int) -> np.ndarray:
+    """A score per row that at least k of its scores reach: the kth, or in long rows that of groups' maxima."""
+    groups = scores.shape[1] // 64
+    if groups >= 8 * k:
+        scores = scores[:, :64 * groups].reshape(len(scores), 64, groups).max(axis=1)
+    return np.partition(scores, -k, axis=1)[:, -k]
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
@@ -87,8 +114,13 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     width, reach = bounds.width, int(bounds.most) + 1
     if reach >= 1 << 53:
         raise ValueError("vectors are too long for exact scores")
-    asked = _packed(queries, QUERY_ROWS, width, "queries")
-    pairs = _pairs(asked, _packed(candidates, BLOCK_ROWS, width, "candidates"))
+    # No partial sum of a score exceeds ``reach``, so short vectors are exact in half the bytes.
+    kind, exact = (np.int16, np.float32) if reach < 1 << 24 else (np.float64, np.float64)
+    rows = max(1, BLOCK_BYTES // (width * np.dtype(kind).itemsize))
+    count = candidates.count()
+    blocks = max(1, -(-count // rows), min(64, count // 1024))
+    asked = _packed(queries, max(1, -(-queries.count() // min(rows, QUERY_ROWS))), width, kind, "queries")
+    found = _packed(candidates, blocks, width, kind, "candidates")
     # Each query's kth score lies in [low, low + span); ``above`` scores lie beyond it.
     span = 1 << (2 * reach).bit_length()
     state = asked.select("block", F.explode("ids").alias("query_id")).select(
@@ -98,23 +130,18 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
 
         def histogram(batches, span=span, step=step):
             for batch in batches:
-                for row in range(batch.num_rows):
-                    ids, _, scores = _scored(batch, row, width)
-                    lows = dict(zip(batch.column("queries")[row].as_py(), batch.column("lows")[row].as_py()))
-                    low = np.array([lows[x] for x in ids.tolist()])
-                    place = np.floor((scores - low[:, None]) / step)
-                    place[(place < 0) | (place >= span // step)] = -1
+                for ids, low, _, scores in _scored(batch, width, kind, exact):
                     # Below its own kth score a block can't hold the kth of all blocks.
-                    if place.shape[1] > k:
-                        place[place < np.partition(place, -k, axis=1)[:, -k, None]] = -1
-                    asks, at = np.nonzero(place >= 0)
-                    keys, counts = np.unique(asks * BINS * 2 + place[asks, at].astype(np.int64),
-                                             return_counts=True)
+                    least = low if scores.shape[1] <= k else np.maximum(low, _reached(scores, k))
+                    asks, at = np.nonzero(scores >= least[:, None])
+                    place = np.floor((scores[asks, at] - low[asks]) / step).astype(np.int64)
+                    inside = place < span // step
+                    keys, counts = np.unique(asks[inside] * BINS * 2 + place[inside], return_counts=True)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(ids[keys // (BINS * 2)]), pa.array(keys % (BINS * 2)), pa.array(counts)],
                         ["query_id", "bin", "n"])
 
-        counts = _with_state(pairs, asked, state, "low").mapInArrow(
+        counts = _pairs(asked, state, found, blocks).mapInArrow(
             histogram, "query_id long, bin long, n long").groupBy("query_id", "bin").agg(
             F.sum("n").alias("n"))
         downward = Window.partitionBy("query_id").orderBy(F.desc("bin"))
@@ -129,32 +156,19 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
 
     def reaching(batches):
         for batch in batches:
-            for row in range(batch.num_rows):
-                ids, found, scores = _scored(batch, row, width)
-                lows = dict(zip(batch.column("queries")[row].as_py(), batch.column("lows")[row].as_py()))
+            for ids, low, found_ids, scores in _scored(batch, width, kind, exact):
                 best = []
-                for place in [x for x, query in enumerate(ids.tolist()) if query in lows]:
-                    hit = np.flatnonzero(scores[place] >= lows[int(ids[place])])
+                for place in range(len(ids)):
+                    hit = np.flatnonzero(scores[place] >= low[place])
                     # A block needs at most k of the ties at the kth score.
-                    hit = hit[np.lexsort((found[hit], -scores[place][hit]))[:k]]
-                    best.append((np.full(len(hit), ids[place]), found[hit], scores[place][hit]))
-                if best:
-                    asks, hits, values = map(np.concatenate, zip(*best))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(asks), pa.array(hits), pa.array(values.astype(np.int64))],
-                        ["query_id", "vec_id", "score"])
-
-    best = _with_state(pairs, asked, state, "low").mapInArrow(
-        reaching, "query_id long, vec_id long, score long")
+                    hit = hit[np.lexsort((found_ids[hit], -scores[place][hit]))[:k]]
+                    best.append((np.full(len(hit), ids[place]), found_ids[hit], scores[place][hit]))
+                asks, hits, values = map(np.concatenate, zip(*best))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(asks), pa.array(hits), pa.array(values.astype(np.int64))],
+                    ["query_id", "vec_id", "score"])
+
+    best = _pairs(asked, state, found, blocks).mapInArrow(reaching, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
-
-
-def _with_state(pairs: DataFrame, asked: DataFrame, state: DataFrame, value: str) -> DataFrame:
-    """Pairs of blocks with the queries' present bounds."""
-    packed = asked.select(F.col("block").alias("part"), F.explode("ids").alias("query_id")).join(
-        state, "query_id").groupBy("part").agg(
-        F.collect_list(F.struct("query_id", value)).alias("bounds")).select(
-        "part", F.col("bounds.query_id").alias("queries"), F.col(f"bounds.{value}").alias("lows"))
-    return pairs.join(packed, "part")
