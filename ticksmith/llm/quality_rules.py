@@ -78,75 +78,123 @@ class IsolationForest:
     depth: np.ndarray
     levels: int
 
-    def path_lengths(self, rows: np.ndarray) -> np.ndarray:
-        """Mean number of random splits that isolate each row; anomalies need few."""
-        total = np.zeros(len(rows))
+    def leaves(self, rows: np.ndarray):
+        """The leaf of each row, tree by tree."""
         every = np.arange(len(rows))
-        for feature, split, depth in zip(self.feature, self.split, self.depth):
+        for feature, split in zip(self.feature, self.split):
             node = np.zeros(len(rows), np.int64)
             for _ in range(self.levels):
                 inner = feature[node] >= 0
                 below = rows[every, feature[node]] >= split[node]
                 node = np.where(inner, 2 * node + 1 + below, node)
+            yield node
+
+    def path_lengths(self, rows: np.ndarray) -> np.ndarray:
+        """Mean number of random splits that isolate each row; anomalies need few."""
+        total = np.zeros(len(rows))
+        for depth, node in zip(self.depth, self.leaves(rows)):
             total += depth[node]
         return total / len(self.feature)
 
 
-def _expected_depth(count: int) -> float:
+def _expected_depth(count: np.ndarray) -> np.ndarray:
     """Mean depth at which a random tree would isolate one of ``count`` remaining rows."""
-    return 0.0 if count < 2 else 2 * (np.log(count - 1) + 0.5772156649) - 2 * (count - 1) / count
-
+    several = np.maximum(count, 2)
+    return np.where(count < 2, 0.0, 2 * (np.log(several - 1 + 1e-9) + 0.5772156649) - 2 * (several - 1) / several)
 
-def grow(rows: np.ndarray, low: np.ndarray, high: np.ndarray, trees: int = 100, sample: int = 256,
-         levels: int = 9, seed: int = 3) -> IsolationForest:
-    """Split random samples at random places of the whole range from ``low`` to ``high``.
 
-    Splits aren't bound to the sample's own range, so a text outside it is cut off early.
-    """
+def grow(low: np.ndarray, high: np.ndarray, trees: int = 100, levels: int = 9, seed: int = 3) -> IsolationForest:
+    """Split the whole range from ``low`` to ``high`` at random places, down to the last level."""
     random = np.random.default_rng(seed)
-    nodes = 2 ** (levels + 1) - 1
-    forest = IsolationForest(np.full((trees, nodes), -1), np.zeros((trees, nodes)),
-                             np.zeros((trees, nodes)), levels)
+    nodes, inner = 2 ** (levels + 1) - 1, 2 ** levels - 1
+    forest = IsolationForest(np.full((trees, nodes), -1), np.zeros((trees, nodes)), np.zeros((trees, nodes)), levels)
     for tree in range(trees):
-        chosen = rows[random.choice(len(rows), min(sample, len(rows)), replace=False)]
-        waiting = [(0, 0, chosen, low.copy(), high.copy())]
-        while waiting:
-            node, depth, inside, bottom, top = waiting.pop()
-            if depth == levels or len(inside) < 2:
-                forest.depth[tree, node] = depth + _expected_depth(len(inside))
-                continue
-            feature = random.integers(rows.shape[1])
-            split = random.uniform(bottom[feature], top[feature])
+        bottom, top = np.tile(low, (nodes, 1)), np.tile(high, (nodes, 1))
+        for node in range(inner):
+            feature = random.integers(len(low))
+            split = random.uniform(bottom[node, feature], top[node, feature])
             forest.feature[tree, node], forest.split[tree, node] = feature, split
-            above = inside[:, feature] >= split
-            lower, upper = top.copy(), bottom.copy()
-            lower[feature] = upper[feature] = split
-            waiting += [(2 * node + 1, depth + 1, inside[~above], bottom, lower),
-                        (2 * node + 2, depth + 1, inside[above], upper, top)]
+            for child in (2 * node + 1, 2 * node + 2):
+                bottom[child], top[child] = bottom[node], top[node]
+            top[2 * node + 1, feature] = bottom[2 * node + 2, feature] = split
     return forest
 
 
-def fit(statistics: DataFrame, labels: DataFrame, sample_rows: int = 20_000
-        ) -> tuple[IsolationForest, float] | None:
-    """Grow the forest on texts labelled good and choose the path length that parts them from bad.
+def weigh(forest: IsolationForest, counts: np.ndarray, size: int = 256) -> IsolationForest:
+    """End branches where fewer than 2 of ``size`` rows are left, by the ``counts`` of all rows per tree and leaf.
 
-    Uses at most ``sample_rows`` labelled documents, the same ones at each run. The threshold
-    has the best mean of both classes' accuracy. Without labels of both kinds: None.
+    So every row counts, and path lengths don't grow with the number of rows.
     """
-    chosen = labels.where("quality in (0, 1) and doc_id is not null").select(
-        "doc_id", "quality").distinct().orderBy(F.xxhash64("doc_id"), "quality").limit(sample_rows)
-    rows = statistics.where("n_words >= 50").join(chosen, "doc_id").toPandas().sort_values(
-        ["doc_id", "quality"])
-    good = rows["quality"].to_numpy() == 1
-    if good.all() or not good.any():
+    held = counts.astype(np.float64)
+    for node in range(2 ** forest.levels - 2, -1, -1):
+        held[:, node] = held[:, 2 * node + 1] + held[:, 2 * node + 2]
+    held *= np.minimum(1, size / held[:, :1])
+    level = np.floor(np.log2(np.arange(1, held.shape[1] + 1)))
+    return IsolationForest(np.where(held < 2, -1, forest.feature), forest.split, level + _expected_depth(held),
+                           forest.levels)
+
+
+#: Steps of path length by which thresholds are tried.
+STEPS = 256
+
+
+def fit(statistics: DataFrame, labels: DataFrame) -> tuple[IsolationForest, float] | None:
+    """Weigh the forest by all texts labelled good and choose the path length that parts them from bad.
+
+    Every labelled document counts. The driver sees sums alone: the features' ranges, one
+    count per tree and leaf, and one per step of path length. The threshold has the best
+    mean of both classes' accuracy. Without labels of both kinds: None.
+    """
+    chosen = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality").distinct()
+    rows = saved(statistics.where("n_words >= 50").join(chosen, "doc_id"), "labelled-statistics")
+    names = [f"f{k}" for k in range(FEATURES)]
+
+    def ranges(batches):
+        for batch in batches:
+            if batch.num_rows:
+                points = features(batch)
+                for edge in (points.min(axis=0), points.max(axis=0)):
+                    yield pa.RecordBatch.from_arrays([pa.array([value]) for value in edge], names)
+
+    edges = rows.mapInArrow(ranges, ", ".join(f"{name} double" for name in names)).agg(
+        *[F.min(name) for name in names], *[F.max(name) for name in names]).first()
+    if edges[0] is None:
+        return None
+    grown = grow(np.array(edges[:FEATURES]), np.array(edges[FEATURES:]) + 1e-9)
+
+    def held(batches):
+        counts = np.zeros(grown.feature.shape, np.int64)
+        for batch in batches:
+            for tree, leaves in enumerate(grown.leaves(features(batch))):
+                counts[tree] += np.bincount(leaves, minlength=counts.shape[1])
+        tree, leaf = np.nonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(tree), pa.array(leaf), pa.array(counts[tree, leaf])],
+                                         ["tree", "leaf", "n"])
+
+    counts = np.zeros(grown.feature.shape, np.int64)
+    for row in rows.where("quality = 1").mapInArrow(held, "tree long, leaf long, n long").groupBy(
+            "tree", "leaf").agg(F.sum("n").alias("n")).collect():
+        counts[row.tree, row.leaf] = row.n
+    if not counts.any():
+        return None
+    forest = weigh(grown, counts)
+
+    def steps(batches):
+        for batch in batches:
+            place = np.floor(forest.path_lengths(features(batch)) * STEPS).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(place), batch.column("quality").cast(pa.int64())],
+                                             ["step", "quality"])
+
+    found = rows.mapInArrow(steps, "step long, quality long").groupBy("step").agg(
+        F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad")).orderBy("step").collect()
+    good, bad = (np.array([row[name] for row in found], np.float64) for name in ("good", "bad"))
+    if not bad.any():
         return None
-    points = features(rows)
-    forest = grow(points[good], points.min(axis=0), points.max(axis=0) + 1e-9)
-    lengths = forest.path_lengths(points)
-    places = np.quantile(lengths, np.linspace(0, 1, 401))
-    scores = [(lengths[good] >= place).mean() + (lengths[~good] < place).mean() for place in places]
-    best = np.flatnonzero(np.isclose(scores, max(scores)))
-    return forest, float(places[best].mean())
+    # With a threshold at the start of a step, good texts from there on and bad ones before it are right.
+    scores = good[::-1].cumsum()[::-1] / good.sum() + (bad.cumsum() - bad) / bad.sum()
+    best = int(scores.argmax())
+    before = found[best - 1].step + 1 if best else found[best].step
+    return forest, (before + found[best].step) / 2 / STEPS
 
 
 def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
