@@ -51,6 +51,22 @@ def test_a_failing_day_is_reported_and_repeated_alone(spark, workdir, at_once):
     assert refresh_jobs.run_record(spark, workdir).where("run > 2").count() == 0
 
 
+def test_days_that_fail_at_once_cost_no_reading(spark, workdir, monkeypatch):
+    root = sf_dir("sf0.001")
+    chains, bars = tables.chain_feed(spark, root, schemas.CHAIN_VALUES), tables.daily_bars(spark, root)
+    days = refresh_jobs.landed_days(chains)
+    ingested, ingest = [], refresh_jobs._ingest
+    monkeypatch.setattr(refresh_jobs, "_ingest", lambda *given: ingested.append(ingest(*given)))
+
+    def broken(some):
+        if set(days[::3]) & set(some):
+            raise OSError("no such file")
+        return chains.where(F.col("trade_date").isin(some))
+
+    assert refresh_jobs.refresh_options(spark, broken, days, bars, workdir) == 2 * len(days[::3])
+    assert len(ingested) == 1
+
+
 def test_market_refresh_stores_every_table_and_a_second_run_changes_nothing(spark, workdir):
     root = sf_dir("sf0.001")
     assert refresh_jobs.run_market_refresh(spark, root, workdir) == 0
