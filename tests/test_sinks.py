@@ -29,16 +29,14 @@ def test_clean_options_store_is_partitioned_ordered_and_rerunnable(spark, workdi
     data = os.path.join(out, "options", "data")
     write = os.path.join(data, os.listdir(data)[0])
     day_dirs = [d for d in os.listdir(write) if d.startswith("date=")]
-    assert day_dirs and all(
-        n.startswith("underlying=") for d in day_dirs
-        for n in os.listdir(os.path.join(write, d)) if not n.startswith((".", "_")))
-    # Files inside a partition are ordered by expiry, side and strike.
-    some_dir = os.path.join(write, day_dirs[0])
-    part = os.path.join(some_dir, sorted(os.listdir(some_dir))[0])
-    for name in os.listdir(part):
-        if name.endswith(".parquet"):
-            t = pq.read_table(os.path.join(part, name)).to_pandas()
-            keys = list(zip(t.expiry, t.cp.fillna("~"), t.strike))
+    # Days hold files alone, however many symbols they have, ordered by symbol, expiry, side and strike.
+    assert len(day_dirs) == options_jobs.read_clean_options(spark, out).select("date").distinct().count() > 0
+    for day in day_dirs:
+        names = [name for name in os.listdir(os.path.join(write, day)) if not name.startswith((".", "_"))]
+        assert names and all(name.endswith(".parquet") for name in names)
+        for name in names:
+            t = pq.ParquetFile(os.path.join(write, day, name)).read().to_pandas()
+            keys = list(zip(t.underlying, t.expiry, t.cp.fillna(""), t.strike))  # missing sides come first
             assert keys == sorted(keys)
     options_jobs.run_clean_options(spark, root, out)
     assert _sorted_rows(options_jobs.read_clean_options(spark, out)) == first
@@ -50,6 +48,25 @@ def test_clean_options_store_is_partitioned_ordered_and_rerunnable(spark, workdi
         .select("date", "underlying").distinct().count()
 
 
+def test_files_do_not_grow_with_the_number_of_symbols(spark, workdir):
+    """The symbols and quotes are made up for the test."""
+    quotes = spark.range(400).selectExpr(
+        "id as source_seq", "concat('S', id div 2) as underlying", "date'2025-03-03' as date",
+        "date'2025-04-17' as expiry", "100D as strike", "if(id % 2 = 0, 'C', 'P') as cp",
+        "if(id % 2 = 0, 1D, 0D) as bid", "2D as ask", "1.5D as mid", "5L as volume", "7L as open_interest",
+        "0.2D as implied_vol")
+    bars = spark.createDataFrame([], schemas.BARS)
+    options_jobs.store_clean_options(spark, quotes, bars, workdir)
+    one = quotes.where("underlying = 'S7'").withColumn("bid", F.lit(1.0))
+    options_jobs.store_clean_options(spark, one, bars, workdir)
+    assert sum(name.endswith((".parquet", ".json")) for _, _, names in os.walk(workdir) for name in names) < 100
+    assert options_jobs.read_clean_options(spark, workdir).count() == 201
+    rejected = options_jobs.read_rejected_quotes(spark, workdir)
+    assert rejected.count() == 199 and rejected.where("underlying = 'S7'").count() == 0
+    summary = spark.read.json(os.path.join(workdir, "summary"))
+    assert summary.count() == 200 and summary.where("rows_out = 2").first()["underlying"] == "S7"
+
+
 def test_rerun_of_some_snapshots_leaves_the_rest(spark, workdir):
     root = sf_dir("sf0.001")
     out = os.path.join(workdir, "store")
