@@ -12,7 +12,7 @@ from conftest import sf_dir
 from compare import rows_of_spark
 from ticksmith import schemas
 from ticksmith.plans import bars_jobs, ingest_jobs, options_jobs
-from ticksmith.sources import landed
+from ticksmith.sources import landed, versions
 
 
 def _sorted_rows(df):
@@ -28,15 +28,16 @@ def test_clean_options_store_is_partitioned_ordered_and_rerunnable(spark, workdi
     assert first == _sorted_rows(options_jobs.clean_options(spark, root))
     data = os.path.join(out, "options", "data")
     write = os.path.join(data, os.listdir(data)[0])
-    day_dirs = [d for d in os.listdir(write) if d.startswith("date=")]
-    # Days hold files alone, however many symbols they have, ordered by symbol, expiry, side and strike.
-    assert len(day_dirs) == options_jobs.read_clean_options(spark, out).select("date").distinct().count() > 0
-    for day in day_dirs:
-        names = [name for name in os.listdir(os.path.join(write, day)) if not name.startswith((".", "_"))]
+    month_dirs = [d for d in os.listdir(write) if d.startswith("date_month=")]
+    # Months hold files alone, however many days and symbols they have, ordered by day, symbol, expiry, side and strike.
+    months = options_jobs.read_clean_options(spark, out).select(F.trunc("date", "month")).distinct().collect()
+    assert sorted(month_dirs) == sorted(f"date_month={month}" for month, in months) != []
+    for month in month_dirs:
+        names = [name for name in os.listdir(os.path.join(write, month)) if not name.startswith((".", "_"))]
         assert names and all(name.endswith(".parquet") for name in names)
         for name in names:
-            t = pq.ParquetFile(os.path.join(write, day, name)).read().to_pandas()
-            keys = list(zip(t.underlying, t.expiry, t.cp.fillna(""), t.strike))  # missing sides come first
+            t = pq.ParquetFile(os.path.join(write, month, name)).read().to_pandas()
+            keys = list(zip(t.date, t.underlying, t.expiry, t.cp.fillna(""), t.strike))  # missing sides come first
             assert keys == sorted(keys)
     options_jobs.run_clean_options(spark, root, out)
     assert _sorted_rows(options_jobs.read_clean_options(spark, out)) == first
@@ -67,6 +68,16 @@ def test_files_do_not_grow_with_the_number_of_symbols(spark, workdir):
     assert summary.count() == 200 and summary.where("rows_out = 2").first()["underlying"] == "S7"
 
 
+def test_files_do_not_grow_with_the_number_of_days(spark, workdir):
+    """The days are made up for the test."""
+    days = spark.range(300).selectExpr("date_add(date'2024-01-01', int(id)) as date", "'ABC' as underlying", "id as v")
+    versions.replace(days, workdir, ["date", "underlying"])
+    assert sum(name.endswith(".parquet") for _, _, names in os.walk(f"{workdir}/data") for name in names) <= 40
+    some = [row["date"] for row in days.where("v in (3, 40, 41)").select("date").collect()]
+    assert {row["v"] for row in versions.read(spark, workdir, days.schema, date=some).collect()} == {3, 40, 41}
+    assert [row["v"] for row in versions.read(spark, workdir, days.schema, date="2024-02-10").collect()] == [40]
+
+
 def test_rerun_of_some_snapshots_leaves_the_rest(spark, workdir):
     root = sf_dir("sf0.001")
     out = os.path.join(workdir, "store")

@@ -52,11 +52,11 @@ class StreamedTable:
         if not waiting:
             return
         arrived = self._arrived(spark, waiting)
-        groups, stored = arrived.select(*self.keys).distinct(), self._compacted(spark)
-        for name in self.keys:
-            if isinstance(self.schema[name].dataType, T.DateType):  # prunes the scan; the calendar bounds the dates
-                stored = stored.where(F.col(name).isin([row[0] for row in groups.select(name).distinct().collect()]))
-        concerned = stored.join(groups, self.keys, "left_semi").select(*self.schema.fieldNames())
+        groups = arrived.select(*self.keys).distinct()
+        # Dates prune the scan; the calendar bounds their number.
+        dates = {name: [row[0] for row in groups.select(name).where(F.col(name).isNotNull()).distinct().collect()] for name in self.keys
+                 if isinstance(self.schema[name].dataType, T.DateType)}
+        concerned = self._compacted(spark, **dates).join(groups, self.keys, "left_semi").select(*self.schema.fieldNames())
         versions.replace(self.choose(concerned.unionByName(arrived)).select(*self.schema.fieldNames()),
                          f"{self.path}/table", self.keys, self.sort_by, groups, waiting[-1])
 
