@@ -40,6 +40,15 @@ def test_hot_snapshot_spreads_over_dedupe_partitions(spark):
         spark.conf.set("spark.sql.adaptive.enabled", previous)
 
 
+def test_quotes_are_sorted_only_after_they_are_divided_by_contract(spark):
+    """Else each task sorts all that it reads, in memory that grows with the files."""
+    deduped = q.dedupe_highest_open_interest(spark.createDataFrame([], schemas.RAW_QUOTES).union(
+        spark.range(9).selectExpr(*[f"cast(null as {field.dataType.simpleString()}) as {field.name}"
+                                    for field in schemas.RAW_QUOTES.fields])))
+    plan = deduped._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and plan.count("Sort [") == 1 and plan.index("Sort [") < plan.index("Exchange hash")
+
+
 def test_expiry_ranks_are_exact_and_chunked(spark):
     from ticksmith.operators import chain_checks as cc
     # Made-up hot expiry: 5,000 strikes with one or two sides each, plus a small expiry.
