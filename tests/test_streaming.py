@@ -205,3 +205,16 @@ def test_one_snapshot_is_read_from_its_own_files_after_many_micro_batches(spark,
     assert "PartitionFilters: [isnotnull(date" in plan and "Window" not in plan and "/arrived/" not in plan
     _same(jobs.read_streamed_clean_summary(spark, workdir),
           options_jobs.clean_summary(spark, root).where("status = 'ok'"))
+
+
+def test_each_step_of_a_resumable_run_reads_its_own_quotes_alone(spark, workdir, monkeypatch):
+    root, clean, read = sf_dir("sf0.001"), q.clean_options, []
+
+    def counted(quotes, bars):
+        read.append(spark.read.parquet(*quotes.inputFiles()).count())
+        return clean(quotes, bars)
+
+    monkeypatch.setattr(q, "clean_options", counted)
+    assert options_jobs.run_clean_options_resumable(spark, root, workdir, days_per_step=8) == len(read) > 1
+    assert sum(read) == tables.option_quotes(spark, root).count()
+    assert sorted(os.listdir(workdir)) == ["options", "summary"]

@@ -81,3 +81,14 @@ def test_numbers_only_rise_and_a_missing_table_is_an_error(spark, workdir, first
     assert versions.last_number(spark, f"{workdir}/t") == 5 and _stored(spark, f"{workdir}/t") == sorted(first)
     with pytest.raises(FileNotFoundError):
         _stored(spark, f"{workdir}/none")
+
+
+def test_report_gets_the_rows_of_each_group_before_they_are_current(spark, workdir):
+    rows = spark.createDataFrame([("A", 1), ("A", 2), ("B", 3)], "underlying string, v int")
+    asked, seen = spark.createDataFrame([("A",), ("C",)], "underlying string"), []
+
+    def report(stored):
+        seen.append(({row["underlying"]: row["rows"] for row in stored.collect()}, versions.last_number(spark, workdir)))
+
+    versions.replace(rows.where("underlying = 'A'"), workdir, ["underlying"], replaced=asked, report=report)
+    assert seen == [({"A": 2, "C": 0}, -1)] and versions.last_number(spark, workdir) == 0
