@@ -11,6 +11,7 @@ import os
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
+from ticksmith.functions import text_to_number
 from ticksmith.plans import bars_jobs, options_jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -70,3 +71,12 @@ def test_stored_snapshots_prune_partitions(spark, workdir):
     pruned = options_jobs.read_clean_options(spark, out).where(F.col("date") == F.lit(day))
     plan = _plan(pruned)
     assert "PartitionFilters: [" in plan and "date" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_numbers_are_read_from_text_by_one_pattern_alone(spark):
+    """The texts are made up for the test."""
+    texts = spark.createDataFrame([(text,) for text in (" 1.5\t", "\n-.5", "2e3 ", "1 2", "nan", "1,000", " ", None)],
+                                  "t string")
+    numbers = texts.select(text_to_number("t").alias("n"))
+    assert [row["n"] for row in numbers.collect()] == [1.5, -0.5, 2000.0, None, None, None, None, None]
+    assert "regexp_replace" not in _plan(numbers)
