@@ -18,6 +18,7 @@ from ticksmith.operators import quotes as q
 from ticksmith.plans import ingest_jobs, options_jobs
 from ticksmith.sources import tables, versions
 from ticksmith.streaming import jobs
+from ticksmith.streaming.compaction import StreamedTable
 from ticksmith.streaming.sources import stream_table
 
 
@@ -218,3 +219,21 @@ def test_each_step_of_a_resumable_run_reads_its_own_quotes_alone(spark, workdir,
     assert options_jobs.run_clean_options_resumable(spark, root, workdir, days_per_step=8) == len(read) > 1
     assert sum(read) == tables.option_quotes(spark, root).count()
     assert sorted(os.listdir(workdir)) == ["options", "summary"]
+
+
+def test_first_micro_batch_of_a_table_is_not_chosen_again(spark, workdir):
+    """The rows are made up for the test."""
+    chosen = []
+
+    def choose(rows):
+        chosen.append(1)
+        return rows.groupBy("k").agg(F.max("v").alias("v"))
+
+    rows = spark.createDataFrame([(1, 5), (2, 7)], "k int, v int")
+    table = StreamedTable(workdir, rows.schema, ["k"], choose)
+    table.add(rows, 0)
+    table.compact(spark)
+    assert not chosen and _same(table.read(spark), rows) == 2
+    table.add(spark.createDataFrame([(1, 4), (2, 9)], rows.schema), 1)
+    table.compact(spark)
+    assert chosen and {tuple(row) for row in table.read(spark).collect()} == {(1, 5), (2, 9)}

@@ -13,11 +13,12 @@ class StreamedTable:
     """Rows arriving in micro-batches, of which ``choose`` says what counts.
 
     ``choose`` takes any rows and returns those that count, such as each contract's best
-    quote. It must give the same result for parts chosen before. New rows lie under their
-    micro-batch's id. ``compact`` merges them into the groups (rows with equal ``keys``)
-    that they concern and replaces these in a versioned table, whose record is numbered by
-    the last micro-batch in it. That record is the switch: before it readers take the
-    micro-batches, after it the table. So a stop loses and repeats nothing.
+    quote. It must give the same result for parts chosen before; micro-batches are added
+    chosen. New rows lie under their micro-batch's id. ``compact`` merges them into the
+    groups (rows with equal ``keys``) that they concern and replaces these in a versioned
+    table, whose record is numbered by the last micro-batch in it. That record is the
+    switch: before it readers take the micro-batches, after it the table. So a stop loses
+    and repeats nothing.
     """
 
     def __init__(self, path: str, schema: T.StructType, keys: list[str],
@@ -25,7 +26,7 @@ class StreamedTable:
         self.path, self.schema, self.keys, self.choose, self.sort_by = path, schema, keys, choose, sort_by
 
     def add(self, rows: DataFrame, micro_batch: int) -> None:
-        """Store the rows of a micro-batch; a replay replaces its own rows only."""
+        """Store the chosen rows of a micro-batch; a replay replaces its own rows only."""
         rows.select(*self.schema.fieldNames(), F.lit(micro_batch).cast("long").alias("micro_batch")).write.mode(
             "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("micro_batch").parquet(
             f"{self.path}/arrived")
@@ -53,6 +54,10 @@ class StreamedTable:
             return
         arrived = self._arrived(spark, waiting)
         groups = arrived.select(*self.keys).distinct()
+        if len(waiting) == 1 and versions.last_number(spark, f"{self.path}/table") < 0:
+            # The first rows of a table, such as a backlog landed at once, are chosen already.
+            versions.replace(arrived, f"{self.path}/table", self.keys, self.sort_by, groups, waiting[-1])
+            return
         # Dates prune the scan; the calendar bounds their number.
         dates = {name: [row[0] for row in groups.select(name).where(F.col(name).isNotNull()).distinct().collect()] for name in self.keys
                  if isinstance(self.schema[name].dataType, T.DateType)}

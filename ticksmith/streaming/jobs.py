@@ -41,7 +41,7 @@ class _StreamHandler:
         self.tables, self.compact_every = tables_, compact_every
 
     def rows(self, batch: DataFrame) -> dict[str, DataFrame]:
-        """A micro-batch's rows for each table."""
+        """What counts of a micro-batch's rows for each table."""
         raise NotImplementedError
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -188,7 +188,8 @@ class ChainIngestUpsert(_StreamHandler):
     def rows(self, batch: DataFrame) -> dict[str, DataFrame]:
         gate = feeds.current_snapshot_gate(batch)
         docs = ing.current_documents(batch)
-        return {"rows": ing.first_arrivals(ing.chain_rows(docs)), "docs": ing.document_lengths(docs),
+        return {"rows": ing.first_arrivals(ing.chain_rows(docs)),
+                "docs": ing.document_lengths(docs).dropDuplicates(["doc_id"]),
                 "stale": gate.where(~F.col("is_current")).groupBy("underlying", "trade_date").agg(
                     F.count(F.lit(1)).alias("stale_documents"))}
 
@@ -237,7 +238,7 @@ class BarIngestReplace(_StreamHandler):
                                                 ["date"])}, compact_every)
 
     def rows(self, batch: DataFrame) -> dict[str, DataFrame]:
-        return {"bars": feeds.parse_bar_feed(batch)}
+        return {"bars": newest_downloads(feeds.parse_bar_feed(batch))}
 
 
 def start_bar_ingest_stream(feed_stream: DataFrame, out: str, checkpoint: str,
