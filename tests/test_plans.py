@@ -80,3 +80,17 @@ def test_numbers_are_read_from_text_by_one_pattern_alone(spark):
     numbers = texts.select(text_to_number("t").alias("n"))
     assert [row["n"] for row in numbers.collect()] == [1.5, -0.5, 2000.0, None, None, None, None, None]
     assert "regexp_replace" not in _plan(numbers)
+
+
+def test_no_window_of_clean_bars_shrinks_from_row_to_row(spark):
+    """Spark aggregates such a frame anew for every row, so a long series would take the square of its length."""
+    root = sf_dir("sf0.001")
+    for query in (bars_jobs.clean_bars, bars_jobs.align_splits):
+        plan = query(spark, root)._jdf.queryExecution().executedPlan().toString()
+        assert "Window" in plan and "currentrow$(), unboundedfollowing$()" not in plan
+
+
+def test_only_quotes_that_pass_the_rules_are_divided_to_find_rejected_ones(spark):
+    plan = options_jobs.rejected_quotes(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    divided = plan[plan.index("Exchange hash"):]
+    assert plan.index("Union") < plan.index("Exchange hash") and "(bid#" in divided and "bid_le_zero" not in divided

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from conftest import sf_dir
 from ticksmith import schemas
 from ticksmith.operators import calendar as cal
 from ticksmith.operators import quotes as q
+from ticksmith.operators import volatility as v
 from ticksmith.plans import analytics_jobs, bars_jobs, ingest_jobs, options_jobs, refresh_jobs
 from ticksmith.sources import landed, tables, versions
 
@@ -124,3 +127,28 @@ def test_dashboard_reads_stored_tables_and_fails_without_them(spark, workdir):
         F.max("date"), F.max_by("close", "date")).collect()
     assert result and {tuple(row)[:3] for row in result} == {tuple(row) for row in clean}
     assert any(row["spread"] is not None for row in result)
+
+
+def test_estimates_of_one_day_per_symbol_equal_those_of_the_whole_series(spark):
+    # Made-up returns: B lacks some, and C is shorter than any window.
+    start = dt.date(2024, 1, 1)
+    rows = [(symbol, start + dt.timedelta(days=i), None if symbol == "B" and i % 9 == 4 else ((i * 37 + shift) % 23 - 11) / 500)
+            for symbol, shift, length in (("QIDX", 0, 120), ("A", 5, 120), ("B", 8, 120), ("C", 2, 9)) for i in range(length)]
+    returns = spark.createDataFrame(rows, "underlying string, date date, ret double")
+    days = spark.createDataFrame([("QIDX", start + dt.timedelta(days=100)), ("A", start + dt.timedelta(days=80)),
+                                  ("B", start + dt.timedelta(days=111)), ("C", start + dt.timedelta(days=8)),
+                                  ("D", start)], "underlying string, date date")
+    for estimate in (lambda **only: v.historical_volatility(returns, (21, 63), **only),
+                     lambda **only: v.rolling_correlation_to_index(returns, **only)):
+        whole = estimate().join(days, ["underlying", "date"], "left_semi")
+        assert _rows(estimate(days=days)) == _rows(whole) and whole.count() >= 3
+
+
+def test_dashboard_shows_the_last_gap_of_the_whole_series(spark):
+    root = sf_dir("sf0.001")
+    gaps = analytics_jobs.iv_rv_spread(spark, root).where("date <= '2025-12-31'").groupBy("underlying").agg(
+        F.max_by(F.struct("date", "atm_iv_30", "spread"), "date").alias("gap")).select("underlying", "gap.*").collect()
+    shown = analytics_jobs.research_dashboard(spark, root).where("iv_date is not null").select(
+        "underlying", "iv_date", "atm_iv_30", "spread").collect()
+    symbols = {row["underlying"] for row in shown}
+    assert shown and {tuple(row) for row in shown} == {tuple(row) for row in gaps if row["underlying"] in symbols}

@@ -40,9 +40,9 @@ def research_dashboard(bars: DataFrame, returns: DataFrame, spread: DataFrame, e
         F.struct(F.col("date").alias("iv_date"), "atm_iv_30", "spread"), "date").alias("_iv")).select(
         "underlying", "_iv.*")
     day = ["underlying", "date"]
-    return (last.join(v.historical_volatility(returns, (21, 63)), day, "left")
+    return (last.join(v.historical_volatility(returns, (21, 63), last), day, "left")
             .join(v.ewma_volatility(returns), day, "left")
-            .join(v.rolling_correlation_to_index(returns, index), day, "left")
+            .join(v.rolling_correlation_to_index(returns, index, days=last), day, "left")
             .join(fc.volatility_regimes(returns, index).select("date", "vol_regime"), "date", "left")
             .join(implied, "underlying", "left")
             .join(next_events(last, events, as_of), "underlying", "left")

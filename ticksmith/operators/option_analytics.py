@@ -8,6 +8,8 @@ joins to realised volatility - is built-in Spark.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -139,6 +141,17 @@ def atm_term_structure(clean: DataFrame) -> DataFrame:
         "underlying", "date", "expiry", F.col("days").cast("int").alias("days"), "atm_strike", "atm_iv")
 
 
+def latest_snapshots(clean: DataFrame, spot: DataFrame, until: dt.date) -> DataFrame:
+    """Each symbol's last (underlying, date) up to ``until`` that has a term structure.
+
+    Such a snapshot has a ``spot``, given by snapshot, and an unexpired expiry.
+    """
+    listed = clean.where((F.col("date") <= F.lit(until)) & (F.col("expiry") > F.col("date"))).select(
+        "underlying", "date").distinct()
+    return listed.join(spot.where(F.col("spot").isNotNull()), ["underlying", "date"], "left_semi").groupBy(
+        "underlying").agg(F.max("date").alias("date"))
+
+
 def one_month_atm_iv(term: DataFrame, min_days: int = 30) -> DataFrame:
     """Per snapshot: ``atm_iv`` of the nearest expiry at least ``min_days``
     out (NULL when there is none)."""
